@@ -20,7 +20,7 @@ from saleslens.functions.categories import amenity_tier, booking_flag, nri_flag,
 from saleslens.functions.numeric import nan_to_null, plain_number, price_number_text, round_half_even
 from saleslens.functions.text import canonical_configuration, canonical_label, null_if_token
 from saleslens.operators.fill import GroupFill, apply_group_fills, group_medians
-from saleslens.sources.schema import CURATED_NAMES, RAW_NAMES, RAW_SCHEMA, RENAMES, conform
+from saleslens.sources.schema import CURATED_NAMES, FEATURE_COLUMNS, RAW_NAMES, RAW_SCHEMA, RENAMES, conform
 
 # The three fills, named as in the audit table of medians.
 PRICE_FILL = GroupFill("price_by_raw_market", "Ticket_Price_Cr", "Micro_Market", 4)
@@ -181,3 +181,119 @@ def imputation_medians(raw: DataFrame, median_method: str = "exact") -> DataFram
     )
     fills = [replace(PRICE_FILL, key=_RAW_MARKET), SIZE_FILL, AMENITY_FILL]
     return group_medians(prepared, fills, median_method)
+
+
+
+def _curation_ctes() -> str:
+    """Common table expressions of the reference SQL: each stage of the curation as a view."""
+    from saleslens.plans.sqltext import NULL_TOKENS_SQL, WS, round_even_sql, strip_sql, title_sql
+
+    std_cols = []
+    for f in RAW_SCHEMA.fields:
+        n, t = f.name, f.dataType.simpleString()
+        if t == "string":
+            std_cols.append(f"CASE WHEN {n} IN {NULL_TOKENS_SQL} THEN NULL ELSE {n} END AS {n}")
+        elif t == "double":
+            std_cols.append(f"CASE WHEN isnan({n}) THEN NULL ELSE {n} END AS {n}")
+        else:
+            std_cols.append(n)
+    price_text = strip_sql(
+        f"regexp_replace(regexp_replace({strip_sql('Ticket_Price_Cr')}, '[₹,]', '', 'g'), '(?i){WS}*cr{WS}*', '', 'g')"
+    )
+    cats = ",\n    ".join(f"coalesce({title_sql(strip_sql(c))}, 'Nan') AS n_{c}" for c in CATEGORICAL_COLUMNS)
+    return f"""std AS (
+  SELECT {", ".join(std_cols)} FROM housing_sales_raw
+),
+parsed AS (
+  SELECT *, {price_text} AS price_text FROM std
+),
+prep AS (
+  SELECT *,
+    {title_sql(strip_sql('Micro_Market'))} AS n_Micro_Market,
+    regexp_replace(replace(upper({strip_sql('Configuration')}), ' ', ''), '5BHK\\+?', '5BHK+', 'g') AS n_Configuration,
+    CASE WHEN regexp_full_match(price_text, '[+-]?([0-9]+\\.?[0-9]*|\\.[0-9]+)([eE][+-]?[0-9]+)?')
+         AND NOT isinf(TRY_CAST(price_text AS DOUBLE)) THEN TRY_CAST(price_text AS DOUBLE) END AS price,
+    {cats}
+  FROM parsed
+),
+long_values AS (
+  SELECT 'price_by_raw_market' AS target, Micro_Market AS g, price AS v FROM prep
+  UNION ALL SELECT 'size_by_configuration', n_Configuration, Unit_Size_Sqft FROM prep
+  UNION ALL SELECT 'amenity_by_market', n_Micro_Market, Amenity_Score FROM prep
+),
+ranked AS (
+  SELECT target, g, v,
+    row_number() OVER (PARTITION BY target, g ORDER BY v) AS rn,
+    count(*) OVER (PARTITION BY target, g) AS n
+  FROM long_values WHERE g IS NOT NULL AND v IS NOT NULL
+),
+med AS (
+  SELECT target, g,
+    (max(CASE WHEN rn = (n + 1) // 2 THEN v END) + max(CASE WHEN rn = n // 2 + 1 THEN v END)) / 2.0 AS m
+  FROM ranked GROUP BY target, g
+),
+filled AS (
+  SELECT p.*,
+    {round_even_sql('coalesce(p.price, mp.m)', 4)} AS price_f,
+    {round_even_sql('coalesce(p.Unit_Size_Sqft, ms.m)', 0)} AS size_f,
+    {round_even_sql('coalesce(p.Amenity_Score, ma.m)', 4)} AS amenity_f,
+    CASE WHEN regexp_full_match(p.Purchase_Quarter, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}')
+         THEN CAST(try_strptime(p.Purchase_Quarter, '%Y-%m-%d') AS DATE) END AS sale_date
+  FROM prep p
+  LEFT JOIN med mp ON mp.target = 'price_by_raw_market' AND mp.g = p.Micro_Market
+  LEFT JOIN med ms ON ms.target = 'size_by_configuration' AND ms.g = p.n_Configuration
+  LEFT JOIN med ma ON ma.target = 'amenity_by_market' AND ma.g = p.n_Micro_Market
+),
+featured AS (
+  SELECT *,
+    CASE WHEN size_f <> 0 THEN {round_even_sql('price_f * 100.0 / size_f', 4)} END AS Price_Per_Sqft_L,
+    CAST(year(sale_date) AS INTEGER) AS Year,
+    CAST(quarter(sale_date) AS INTEGER) AS Quarter_Number,
+    'Q' || coalesce(CAST(quarter(sale_date) AS VARCHAR), '<NA>') || '-'
+        || coalesce(CAST(year(sale_date) AS VARCHAR), '<NA>') AS Quarter_Label,
+    CASE WHEN lower(n_Transaction_Type) = 'primary' THEN 1 ELSE 0 END AS Booking_Flag,
+    CASE WHEN lower(NRI_Buyer) = 'yes' THEN 1 ELSE 0 END AS NRI_Buyer_Flag,
+    CASE WHEN amenity_f >= 8 THEN 'Premium' WHEN amenity_f >= 5 THEN 'Standard' ELSE 'Basic' END AS Amenity_Tier,
+    CASE WHEN price_f >= 15 THEN 'Ultra Luxury (15Cr+)' WHEN price_f >= 10 THEN 'Luxury (10-15Cr)'
+         WHEN price_f >= 5 THEN 'Premium (5-10Cr)' ELSE 'Affordable (<5Cr)' END AS Price_Segment
+  FROM filled
+)"""
+
+
+def _step_sql(columns: dict[str, str], source: str = "featured") -> str:
+    select = ",\n  ".join(f"{expr} AS {name}" for name, expr in columns.items())
+    return f"WITH {_curation_ctes()}\nSELECT\n  {select}\nFROM {source}"
+
+
+_RAW_AFTER_PRICE = {n: n for n in RAW_NAMES} | {"Ticket_Price_Cr": "price_f"}
+_RAW_AFTER_TEXT = _RAW_AFTER_PRICE | {
+    "Micro_Market": "n_Micro_Market",
+    "Configuration": "n_Configuration",
+    **{c: f"n_{c}" for c in CATEGORICAL_COLUMNS},
+}
+_RAW_AFTER_NULLS = _RAW_AFTER_TEXT | {
+    "Unit_Size_Sqft": "size_f",
+    "Amenity_Score": "amenity_f",
+    "Buyer_Comments": "coalesce(Buyer_Comments, 'No Comment')",
+}
+_FEATURES = {n: n for n, _ in FEATURE_COLUMNS}
+_FEATURE_STEP = {n: (_RAW_AFTER_NULLS | {"Purchase_Quarter": "sale_date"} | _FEATURES)[n] for n in FEATURE_STEP_NAMES}
+_CURATED = {RENAMES.get(n, n): (_RAW_AFTER_NULLS | {"Purchase_Quarter": "sale_date"})[n] for n in RAW_NAMES} | _FEATURES
+
+# Reference SQL (DuckDB) over a ``housing_sales_raw`` view: each curation stage's output.
+CLEAN_TICKET_PRICE_SQL = _step_sql(_RAW_AFTER_PRICE)
+NORMALIZE_TEXT_FIELDS_SQL = _step_sql(_RAW_AFTER_TEXT)
+HANDLE_NULLS_SQL = _step_sql(_RAW_AFTER_NULLS)
+ENGINEER_FEATURES_SQL = _step_sql(_FEATURE_STEP)
+CURATED_SALES_SQL = _step_sql(_CURATED)
+IMPUTATION_MEDIANS_SQL = f"""WITH {_curation_ctes()}
+SELECT l.target AS target, l.g AS group_value, count(*) AS row_count, count(l.v) AS value_count,
+  any_value(m.m) AS median
+FROM long_values l LEFT JOIN med m ON m.target = l.target AND m.g = l.g
+WHERE l.g IS NOT NULL
+GROUP BY l.target, l.g"""
+
+
+def with_curated(select_sql: str) -> str:
+    """Reference SQL over a ``curated`` common table expression built from the raw export."""
+    return f"WITH curated AS ({CURATED_SALES_SQL})\n{select_sql}"

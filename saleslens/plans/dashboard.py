@@ -10,6 +10,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from saleslens.plans.curation import with_curated
+from saleslens.plans.sqltext import mean_half_up_sql as _mean
+from saleslens.plans.sqltext import pct_half_up_sql as _pct
+from saleslens.plans.sqltext import sum_half_up_sql as _sum
 from saleslens.operators.measures import (
     PRICE,
     all_pairs,
@@ -251,3 +255,86 @@ def amenity_scatter(t: DataFrame) -> DataFrame:
         )
         .orderBy(F.col("Amenity_Score_Bucket").asc_nulls_last())
     )
+
+
+# Reference SQL (DuckDB) for each dataset, over the raw export; the tests compare the jobs with it.
+
+_P = "Ticket_Price_Cr"
+_FLAGS = "CAST(sum(Booking_Flag) AS BIGINT)"
+_RATE1 = _pct("sum(Booking_Flag)", "count(*)", 1)
+
+KPI_SUMMARY_SQL = with_curated(
+    f"SELECT count(*) AS total_units, {_sum(_P, 0)} AS total_revenue, {_mean(_P, 2)} AS avg_price, "
+    f"{_FLAGS} AS primary_sales, {_RATE1} AS conv_rate, {_mean('Amenity_Score', 1)} AS avg_amenity, "
+    "count(DISTINCT Builder) AS builders, count(DISTINCT Micro_Market) AS markets FROM curated"
+)
+QUARTERLY_TREND_SQL = with_curated(
+    f"SELECT Quarter_Label, Year, Quarter_Number, count(*) AS Bookings, {_sum(_P, 0)} AS Revenue, "
+    f"{_FLAGS} AS PrimaryCount, {_RATE1} AS Primary_Pct FROM curated GROUP BY ALL"
+)
+MARKET_SHARE_SQL = with_curated(
+    f"SELECT Micro_Market, count(*) AS Total, "
+    f"{_pct('count(*)', '(SELECT count(*) FROM curated)', 1)} AS Share_Pct, {_FLAGS} AS PrimaryCount, "
+    f"{_RATE1} AS ConvPct, {_sum(_P, 0)} AS Revenue FROM curated GROUP BY Micro_Market"
+)
+BUILDER_SCORECARD_SQL = with_curated(
+    f"SELECT Builder, count(*) AS Units, {_sum(_P, 0)} AS Revenue, {_mean(_P, 2)} AS AvgPrice, "
+    f"{_FLAGS} AS PrimaryCount, {_RATE1} AS ConvPct FROM curated GROUP BY Builder"
+)
+AMENITY_TIER_SUMMARY_SQL = with_curated(
+    f"SELECT Amenity_Tier, {_mean('Amenity_Score', 2)} AS AvgScore, count(*) AS Total, {_FLAGS} AS PrimaryCount, "
+    f"{_pct('sum(Booking_Flag)', 'count(*)', 2)} AS ConvPct FROM curated GROUP BY Amenity_Tier"
+)
+BUILDER_AMENITY_SQL = with_curated(
+    f"SELECT Builder, {_mean('Amenity_Score', 2)} AS Avg_Amenity_Score FROM curated GROUP BY Builder"
+)
+MARKET_STATUS_SPLIT_SQL = with_curated(
+    f"SELECT Micro_Market, {_FLAGS} AS \"Primary\", CAST(count(*) - sum(Booking_Flag) AS BIGINT) AS Secondary, "
+    f"{_pct('sum(Booking_Flag)', 'count(*)', 1)} AS Primary_Pct, "
+    f"{_pct('(count(*) - sum(Booking_Flag))', 'count(*)', 1)} AS Secondary_Pct FROM curated GROUP BY Micro_Market"
+)
+TOP_BUILDER_CONVERSION_SQL = with_curated(
+    f"SELECT Builder, {_sum(_P, 0)} AS Revenue, {_RATE1} AS ConvPct FROM curated GROUP BY Builder "
+    f"ORDER BY sum(CAST({_P} AS DECIMAL(18,4))) DESC NULLS LAST, Builder ASC NULLS LAST LIMIT 5"
+)
+BUYER_DISTRIBUTION_SQL = with_curated(
+    f"SELECT Buyer_Type, count(*) AS Units, {_sum(_P, 0)} AS Revenue FROM curated GROUP BY Buyer_Type"
+)
+CONFIGURATION_SUMMARY_SQL = with_curated(
+    f"SELECT Configuration, count(*) AS Count, {_mean(_P, 2)} AS AvgPrice FROM curated GROUP BY Configuration"
+)
+CHANNEL_STATUS_SPLIT_SQL = with_curated(
+    "SELECT ch.Sales_Channel, st.Booking_Status, coalesce(c.n, 0) AS Count, "
+    f"{_pct('coalesce(c.n, 0)', 'ch.rows', 1)} AS Pct_Of_Channel "
+    "FROM (SELECT Sales_Channel, count(*) AS rows FROM curated GROUP BY Sales_Channel) ch "
+    "CROSS JOIN (SELECT DISTINCT Booking_Status FROM curated) st "
+    "LEFT JOIN (SELECT Sales_Channel, Booking_Status, count(*) AS n FROM curated GROUP BY ALL) c "
+    "ON c.Sales_Channel = ch.Sales_Channel AND c.Booking_Status = st.Booking_Status"
+)
+CHANNEL_SHARE_SQL = with_curated(
+    f"SELECT Sales_Channel, count(*) AS Units, {_pct('count(*)', '(SELECT count(*) FROM curated)', 1)} AS Share_Pct "
+    "FROM curated GROUP BY Sales_Channel"
+)
+CHANNEL_NRI_SPLIT_SQL = with_curated(
+    "SELECT Sales_Channel, CAST(sum(NRI_Buyer_Flag) AS BIGINT) AS NRI, "
+    "CAST(count(*) - sum(NRI_Buyer_Flag) AS BIGINT) AS Resident FROM curated GROUP BY Sales_Channel"
+)
+POSSESSION_BUYER_MATRIX_SQL = with_curated(
+    "SELECT b.Buyer_Type, p.Possession_Status, coalesce(c.n, 0) AS Count, "
+    "CASE WHEN c.n IS NULL THEN 0.0 ELSE c.revenue END AS Revenue "
+    "FROM (SELECT DISTINCT Buyer_Type FROM curated) b CROSS JOIN (SELECT DISTINCT Possession_Status FROM curated) p "
+    f"LEFT JOIN (SELECT Buyer_Type, Possession_Status, count(*) AS n, {_sum(_P, 0)} AS revenue FROM curated GROUP BY ALL) c "
+    "ON c.Buyer_Type = b.Buyer_Type AND c.Possession_Status = p.Possession_Status"
+)
+POSSESSION_STATUS_SPLIT_SQL = with_curated(
+    f"SELECT Possession_Status, {_FLAGS} AS \"Primary\", CAST(count(*) - sum(Booking_Flag) AS BIGINT) AS Secondary "
+    "FROM curated GROUP BY Possession_Status"
+)
+POSSESSION_REVENUE_SQL = with_curated(
+    f"SELECT Possession_Status, {_sum(_P, 0)} AS Revenue FROM curated GROUP BY Possession_Status"
+)
+AMENITY_SCATTER_SQL = with_curated(
+    "SELECT CAST(round(CAST(Amenity_Score AS DECIMAL(18,4)), 1) AS DOUBLE) AS Amenity_Score_Bucket, "
+    "CASE WHEN sum(Booking_Flag) > 0 THEN CAST(sum(Booking_Flag) AS DOUBLE) / count(*) END AS Conversion_Rate, "
+    "count(DISTINCT Project_Name) AS Project_Count, count(*) AS Units FROM curated GROUP BY 1"
+)

@@ -14,6 +14,7 @@ from saleslens.operators.selection import (
     cell_key,
     match_selections,
 )
+from saleslens.plans.curation import with_curated
 from saleslens.plans.measures import year_over_year
 
 
@@ -139,3 +140,47 @@ def _spread_to_filters(filter_ids: DataFrame, totals: DataFrame) -> DataFrame:
     """
     packed = totals.agg(F.collect_list(F.struct("Year", "Quarter_Number", "_cell_revenue"))).scalar()
     return filter_ids.select("filter_id", F.inline(packed))
+
+
+def _selected_sql(f: str, c: str, lists: tuple[tuple[str, str], ...]) -> str:
+    return " AND ".join(
+        f"(coalesce(len({f}.{name}), 0) = 0 OR coalesce(list_contains({f}.{name}, {c}.{col}), false))"
+        for name, col in lists
+    )
+
+
+_FOUR = (("builders", "Builder"), ("markets", "Micro_Market"), ("quarters", "Quarter_Label"), ("configurations", "Configuration"))
+_THREE = (("builders", "Builder"), ("markets", "Micro_Market"), ("configurations", "Configuration"))
+
+# Reference SQL (DuckDB), over the raw export and the saved selections.
+SLICE_SALES_SQL = with_curated("SELECT * FROM curated")
+SLICER_VALUES_SQL = with_curated(
+    " UNION ".join(
+        f"SELECT '{c}' AS dimension, {c} AS value FROM curated WHERE {c} IS NOT NULL"
+        for c in ("Builder", "Micro_Market", "Quarter_Label", "Configuration")
+    )
+)
+SLICED_KPIS_SQL = with_curated(
+    "SELECT f.filter_id, count(c.Booking_Flag) AS units, "
+    "CAST(sum(CAST(c.Ticket_Price_Cr AS DECIMAL(18,4))) AS DOUBLE) AS revenue, "
+    "CASE WHEN sum(c.Booking_Flag) > 0 THEN CAST(sum(c.Booking_Flag) AS DOUBLE) / count(c.Booking_Flag) END "
+    "AS conversion_rate, "
+    "CAST(sum(CAST(c.Price_Per_Sqft_L AS DECIMAL(18,4))) AS DOUBLE) / nullif(count(c.Price_Per_Sqft_L), 0) "
+    "AS avg_price_per_sqft "
+    f"FROM report_filters f LEFT JOIN curated c ON {_selected_sql('f', 'c', _FOUR)} GROUP BY f.filter_id"
+)
+SLICED_YOY_GROWTH_SQL = with_curated(
+    "SELECT cur.filter_id, cur.Year, cur.Quarter_Number, CAST(cur.r AS DOUBLE) AS Revenue_Cr, "
+    "CAST(pri.r AS DOUBLE) AS Prior_Year_Revenue_Cr, "
+    "CASE WHEN pri.r <> 0 THEN CAST(cur.r - pri.r AS DOUBLE) / CAST(pri.r AS DOUBLE) END AS YoY_Growth "
+    "FROM (SELECT f.filter_id, c.Year, c.Quarter_Number, sum(CAST(c.Ticket_Price_Cr AS DECIMAL(18,4))) AS r "
+    f"      FROM report_filters f JOIN curated c ON {_selected_sql('f', 'c', _THREE)} AND c.Year IS NOT NULL "
+    "      GROUP BY ALL) cur "
+    "LEFT JOIN (SELECT f.filter_id, c.Year, c.Quarter_Number, sum(CAST(c.Ticket_Price_Cr AS DECIMAL(18,4))) AS r "
+    f"      FROM report_filters f JOIN curated c ON {_selected_sql('f', 'c', _THREE)} AND c.Year IS NOT NULL "
+    "      GROUP BY ALL) pri "
+    "ON pri.filter_id = cur.filter_id AND pri.Quarter_Number = cur.Quarter_Number AND pri.Year = cur.Year - 1 "
+    "JOIN report_filters q ON q.filter_id = cur.filter_id "
+    "WHERE coalesce(len(q.quarters), 0) = 0 "
+    "OR list_contains(q.quarters, 'Q' || CAST(cur.Quarter_Number AS VARCHAR) || '-' || CAST(cur.Year AS VARCHAR))"
+)

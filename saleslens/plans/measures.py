@@ -13,6 +13,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from saleslens.operators.measures import PRICE, conversion_fraction, exact_sum, unrounded_mean, unrounded_sum
+from saleslens.plans.curation import with_curated
+from saleslens.plans.sqltext import exact_sum_sql
 
 
 def measure_conversion_rate(t: DataFrame, by: Sequence[str] = ("Micro_Market", "Quarter_Label")) -> DataFrame:
@@ -60,9 +62,8 @@ def year_over_year(revenue: DataFrame, by: Sequence[str]) -> DataFrame:
     joined = current.join(prior, on=cond, how="left").select(
         *[F.col(f"cur.{k}").alias(k) for k in keys], F.col("cur._revenue"), F.col("pri._prior")
     )
-    growth = F.when(
-        F.col("_prior") != F.lit(0), F.try_divide(F.col("_revenue") - F.col("_prior"), F.col("_prior"))
-    )
+    change = (F.col("_revenue") - F.col("_prior")).cast("double")
+    growth = F.when(F.col("_prior") != F.lit(0), change / F.col("_prior").cast("double"))
     return joined.select(
         *keys,
         F.col("_revenue").cast("double").alias("Revenue_Cr"),
@@ -87,3 +88,32 @@ def measure_high_amenity_conversion(t: DataFrame, by: Sequence[str] = ("Builder"
     premium_primary = F.count_if(premium & (F.col("Booking_Flag") == F.lit(1)))
     value = F.when(premium_primary > 0, premium_primary.cast("double") / premium_rows.cast("double"))
     return t.groupBy(*by).agg(value.alias("High_Amenity_Conversion"))
+
+
+# Reference SQL (DuckDB) for each measure at its default grain, over the raw export.
+MEASURE_CONVERSION_RATE_SQL = with_curated(
+    "SELECT Micro_Market, Quarter_Label, CASE WHEN sum(Booking_Flag) > 0 "
+    "THEN CAST(sum(Booking_Flag) AS DOUBLE) / count(*) END AS Conversion_Rate FROM curated GROUP BY ALL"
+)
+MEASURE_TOTAL_REVENUE_SQL = with_curated(
+    f"SELECT Builder, Year, {exact_sum_sql('Ticket_Price_Cr')} AS Total_Revenue FROM curated GROUP BY ALL"
+)
+MEASURE_AVG_PRICE_PER_SQFT_SQL = with_curated(
+    "SELECT Micro_Market, Configuration, CAST(sum(CAST(Price_Per_Sqft_L AS DECIMAL(18,4))) AS DOUBLE) "
+    "/ count(Price_Per_Sqft_L) AS Avg_Price_Per_Sqft FROM curated GROUP BY ALL"
+)
+MEASURE_YOY_GROWTH_SQL = with_curated(
+    "SELECT c.Builder, c.Year, c.Quarter_Number, CAST(c.r AS DOUBLE) AS Revenue_Cr, "
+    "CAST(p.r AS DOUBLE) AS Prior_Year_Revenue_Cr, "
+    "CASE WHEN p.r <> 0 THEN CAST(c.r - p.r AS DOUBLE) / CAST(p.r AS DOUBLE) END AS YoY_Growth "
+    "FROM (SELECT Builder, Year, Quarter_Number, sum(CAST(Ticket_Price_Cr AS DECIMAL(18,4))) AS r "
+    "      FROM curated WHERE Year IS NOT NULL GROUP BY ALL) c "
+    "LEFT JOIN (SELECT Builder, Year, Quarter_Number, sum(CAST(Ticket_Price_Cr AS DECIMAL(18,4))) AS r "
+    "      FROM curated WHERE Year IS NOT NULL GROUP BY ALL) p "
+    "ON p.Builder IS NOT DISTINCT FROM c.Builder AND p.Quarter_Number = c.Quarter_Number AND p.Year = c.Year - 1"
+)
+MEASURE_HIGH_AMENITY_CONVERSION_SQL = with_curated(
+    "SELECT Builder, CASE WHEN count_if(Amenity_Tier = 'Premium' AND Booking_Flag = 1) > 0 "
+    "THEN CAST(count_if(Amenity_Tier = 'Premium' AND Booking_Flag = 1) AS DOUBLE) "
+    "/ count_if(Amenity_Tier = 'Premium') END AS High_Amenity_Conversion FROM curated GROUP BY Builder"
+)

@@ -10,6 +10,9 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from saleslens.plans.curation import HANDLE_NULLS_SQL, with_curated
+from saleslens.plans.sqltext import mean_half_up_sql, pct_half_up_sql, sum_half_up_sql
+from saleslens.sources.schema import CURATED_NAMES, RAW_NAMES
 from saleslens.operators.measures import PRICE, primary_count, rate_pct, rounded_mean, rounded_sum, rows, top_k, with_share
 
 
@@ -152,3 +155,80 @@ def post_load_checks(t: DataFrame) -> DataFrame:
     )
     return total.unionByName(shares).unionByName(builders).unionByName(null_counts).unionByName(markets)
 
+
+
+# Reference SQL (DuckDB) for each check, over the raw export.
+_P = "Ticket_Price_Cr"
+_RATE2 = pct_half_up_sql("sum(Booking_Flag)", "count(*)", 2)
+TOTAL_RECORDS_SQL = with_curated("SELECT count(*) AS Total_Records FROM curated")
+STATUS_COUNTS_SQL = with_curated("SELECT Booking_Status, count(*) AS Count FROM curated GROUP BY Booking_Status")
+BUILDER_AVG_PRICE_SQL = with_curated(
+    f"SELECT Builder, {mean_half_up_sql(_P, 2)} AS Avg_Price_Cr, count(*) AS Total_Units FROM curated GROUP BY Builder"
+)
+STATUS_SHARE_SQL = with_curated(
+    "SELECT Booking_Status, count(*) AS count, "
+    f"{pct_half_up_sql('count(*)', '(SELECT count(*) FROM curated)', 2)} AS pct FROM curated GROUP BY Booking_Status"
+)
+BUILDER_PRICE_CHECK_SQL = with_curated(
+    f"SELECT Builder, {mean_half_up_sql(_P, 3)} AS avg_price_cr, {sum_half_up_sql(_P, 2)} AS total_revenue_cr, "
+    "count(*) AS units FROM curated GROUP BY Builder"
+)
+KEY_NULL_CHECK_SQL = with_curated(
+    "SELECT CAST(sum(CASE WHEN Ticket_Price_Cr IS NULL THEN 1 ELSE 0 END) AS BIGINT) AS null_price, "
+    "CAST(sum(CASE WHEN Amenity_Score IS NULL THEN 1 ELSE 0 END) AS BIGINT) AS null_amenity, "
+    "CAST(sum(CASE WHEN Unit_Size_Sqft IS NULL THEN 1 ELSE 0 END) AS BIGINT) AS null_size, "
+    "CAST(sum(CASE WHEN Buyer_Comments IS NULL THEN 1 ELSE 0 END) AS BIGINT) AS null_comments FROM curated"
+)
+TOP_MARKETS_BY_CONVERSION_SQL = with_curated(
+    "SELECT Micro_Market, count(*) AS total_units, CAST(sum(Booking_Flag) AS BIGINT) AS primary_bookings, "
+    f"{_RATE2} AS conversion_pct FROM curated GROUP BY Micro_Market "
+    "ORDER BY conversion_pct DESC NULLS LAST, Micro_Market ASC NULLS LAST LIMIT 5"
+)
+NULL_PROFILE_SQL = (
+    "WITH filled AS (" + HANDLE_NULLS_SQL + "),\n"
+    "counts AS (SELECT " + ", ".join(f"count_if({c} IS NULL) AS {c}" for c in RAW_NAMES) + " FROM filled)\n"
+    "SELECT column_name, null_count FROM (UNPIVOT counts ON COLUMNS(*) INTO NAME column_name VALUE null_count) "
+    "WHERE null_count > 0"
+)
+
+
+def _sorted_distinct_sql(c: str) -> str:
+    return f"list_sort(list_distinct(list({c}) FILTER (WHERE {c} IS NOT NULL)))"
+
+
+DATASET_SUMMARY_SQL = with_curated(
+    "SELECT count(*) AS rows, CAST(26 AS INTEGER) AS columns, "
+    "CAST(" + " + ".join(f"count_if({c} IS NULL)" for c in CURATED_NAMES) + " AS BIGINT) AS null_cells, "
+    "count(DISTINCT Builder) AS distinct_builders, count(DISTINCT Micro_Market) AS distinct_markets, "
+    f"{_sorted_distinct_sql('Builder')} AS builders, {_sorted_distinct_sql('Micro_Market')} AS markets, "
+    f"{_sorted_distinct_sql('Configuration')} AS configurations, {_sorted_distinct_sql('Booking_Status')} AS statuses, "
+    f"{_sorted_distinct_sql('Quarter_Label')} AS quarter_labels, min(Year) AS min_year, max(Year) AS max_year "
+    "FROM curated"
+)
+CONSTRAINT_VIOLATIONS_SQL = with_curated(
+    "SELECT 'duplicate_id' AS violation, Project_ID, count(*) AS row_count FROM curated "
+    "WHERE Project_ID IS NOT NULL GROUP BY Project_ID HAVING count(*) > 1 "
+    "UNION ALL SELECT 'null_id', NULL, count_if(Project_ID IS NULL) FROM curated "
+    "UNION ALL SELECT 'null_market', NULL, count_if(Micro_Market IS NULL) FROM curated "
+    "UNION ALL SELECT 'null_builder', NULL, count_if(Builder IS NULL) FROM curated"
+)
+POST_LOAD_CHECKS_SQL = with_curated(
+    "SELECT 'total_rows' AS \"check\", CAST(NULL AS VARCHAR) AS group_key, 'count' AS metric, "
+    "CAST(count(*) AS DOUBLE) AS value FROM curated "
+    "UNION ALL SELECT 'status_share', Booking_Status, 'count', CAST(count(*) AS DOUBLE) FROM curated GROUP BY Booking_Status "
+    "UNION ALL SELECT 'status_share', Booking_Status, 'pct', "
+    f"{pct_half_up_sql('count(*)', '(SELECT count(*) FROM curated)', 2)} FROM curated GROUP BY Booking_Status "
+    f"UNION ALL SELECT 'builder_price', Builder, 'avg_price_cr', {mean_half_up_sql(_P, 3)} FROM curated GROUP BY Builder "
+    f"UNION ALL SELECT 'builder_price', Builder, 'total_revenue_cr', {sum_half_up_sql(_P, 2)} FROM curated GROUP BY Builder "
+    "UNION ALL SELECT 'builder_price', Builder, 'units', CAST(count(*) AS DOUBLE) FROM curated GROUP BY Builder "
+    "UNION ALL SELECT 'null_check', NULL, 'null_price', CAST(count_if(Ticket_Price_Cr IS NULL) AS DOUBLE) FROM curated "
+    "UNION ALL SELECT 'null_check', NULL, 'null_amenity', CAST(count_if(Amenity_Score IS NULL) AS DOUBLE) FROM curated "
+    "UNION ALL SELECT 'null_check', NULL, 'null_size', CAST(count_if(Unit_Size_Sqft IS NULL) AS DOUBLE) FROM curated "
+    "UNION ALL SELECT 'null_check', NULL, 'null_comments', CAST(count_if(Buyer_Comments IS NULL) AS DOUBLE) FROM curated "
+    "UNION ALL SELECT 'market_conversion', Micro_Market, m.metric, m.value FROM ("
+    "  SELECT Micro_Market, count(*) AS total_units, sum(Booking_Flag) AS primary_bookings, "
+    f"  {_RATE2} AS conversion_pct FROM curated GROUP BY Micro_Market "
+    "  ORDER BY conversion_pct DESC NULLS LAST, Micro_Market ASC NULLS LAST LIMIT 5) t, "
+    "  LATERAL (VALUES ('total_units', CAST(t.total_units AS DOUBLE)), "
+    "  ('primary_bookings', CAST(t.primary_bookings AS DOUBLE)), ('conversion_pct', t.conversion_pct)) m(metric, value)"
+)

@@ -10,6 +10,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from saleslens.plans.curation import with_curated
+from saleslens.plans.sqltext import mean_half_up_sql as _mean
+from saleslens.plans.sqltext import pct_half_up_sql as _pct
+from saleslens.plans.sqltext import sum_half_up_sql as _sum
 from saleslens.operators.measures import (
     PRICE,
     amenity_bucket,
@@ -174,3 +178,60 @@ def nri_breakdown(t: DataFrame) -> DataFrame:
         .agg(rows().alias("Count"), rounded_mean(PRICE, 2).alias("Avg_Price_Cr"))
         .orderBy(F.col("Buyer_Type").asc_nulls_last(), F.col("NRI_Buyer").asc_nulls_last())
     )
+
+
+# Reference SQL (DuckDB) for each report, over the raw export; the tests compare the jobs with it.
+
+_P = "Ticket_Price_Cr"
+_FLAGS = "CAST(sum(Booking_Flag) AS BIGINT)"
+
+QUARTERLY_MARKET_BOOKINGS_SQL = with_curated(
+    f"SELECT Quarter_Label, Micro_Market, count(*) AS Booking_Count, {_FLAGS} AS Primary_Bookings "
+    "FROM curated GROUP BY Quarter_Label, Micro_Market"
+)
+BUILDER_PERFORMANCE_SQL = with_curated(
+    f"SELECT Builder, {_sum(_P, 2)} AS Total_Revenue_Cr, {_mean(_P, 2)} AS Avg_Ticket_Size_Cr, "
+    "count(*) AS Units_Sold FROM curated GROUP BY Builder"
+)
+AMENITY_BUCKET_CONVERSION_SQL = with_curated(
+    "SELECT CAST(round(CAST(Amenity_Score AS DECIMAL(18,4)), 1) AS DOUBLE) AS Amenity_Score_Bucket, "
+    f"count(*) AS Total_Units, {_FLAGS} AS Primary_Bookings, "
+    f"{_pct('sum(Booking_Flag)', 'count(*)', 2)} AS Conversion_Rate_Pct FROM curated GROUP BY 1"
+)
+MARKET_CONVERSION_SQL = with_curated(
+    f"SELECT Micro_Market, count(*) AS Total_Inquiries, {_FLAGS} AS Booked, "
+    f"{_pct('sum(Booking_Flag)', 'count(*)', 2)} AS Conversion_Rate_Pct FROM curated GROUP BY Micro_Market"
+)
+CONFIGURATION_DEMAND_SQL = with_curated(
+    f"SELECT Configuration, count(*) AS Total_Units, {_FLAGS} AS Bookings, "
+    f"{_pct('sum(Booking_Flag)', 'count(*)', 2)} AS Booking_Rate_Pct FROM curated GROUP BY Configuration"
+)
+CHANNEL_EFFICIENCY_SQL = with_curated(
+    f"SELECT Sales_Channel, count(*) AS Total_Leads, {_FLAGS} AS Conversions, "
+    f"{_pct('sum(Booking_Flag)', 'count(*)', 2)} AS Conversion_Rate_Pct FROM curated GROUP BY Sales_Channel"
+)
+BUILDER_QUARTER_REVENUE_SQL = with_curated(
+    f"SELECT Builder, Quarter_Label, {_sum(_P, 2)} AS Revenue_Cr FROM curated GROUP BY Builder, Quarter_Label"
+)
+POSSESSION_BUYER_STATUS_SQL = with_curated(
+    "SELECT Possession_Status, Buyer_Type, Booking_Status, count(*) AS Count FROM curated GROUP BY ALL"
+)
+MARKET_CONCENTRATION_SQL = with_curated(
+    "SELECT Micro_Market, count(DISTINCT Project_Name) AS Project_Count, count(*) AS Unit_Count, "
+    f"{_mean(_P, 2)} AS Avg_Price_Cr FROM curated GROUP BY Micro_Market"
+)
+TOP_BUILDERS_SQL = with_curated(
+    f"SELECT Builder, {_sum(_P, 2)} AS Total_Revenue_Cr, "
+    f"{_pct('sum(Booking_Flag)', 'count(*)', 2)} AS Booking_Success_Pct, count(*) AS Total_Units "
+    "FROM curated GROUP BY Builder ORDER BY Total_Revenue_Cr DESC NULLS FIRST, Builder ASC NULLS LAST LIMIT 5"
+)
+MARKET_PRICE_PER_SQFT_SQL = with_curated(
+    f"SELECT Micro_Market, {_mean('Price_Per_Sqft_L', 2)} AS Avg_Price_Per_Sqft_L, "
+    "CAST(round(CAST(min(Ticket_Price_Cr) AS DECIMAL(18,4)), 2) AS DOUBLE) AS Min_Price_Cr, "
+    "CAST(round(CAST(max(Ticket_Price_Cr) AS DECIMAL(18,4)), 2) AS DOUBLE) AS Max_Price_Cr "
+    "FROM curated GROUP BY Micro_Market"
+)
+NRI_BREAKDOWN_SQL = with_curated(
+    f"SELECT Buyer_Type, NRI_Buyer, count(*) AS Count, {_mean(_P, 2)} AS Avg_Price_Cr "
+    "FROM curated GROUP BY Buyer_Type, NRI_Buyer"
+)
