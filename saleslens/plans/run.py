@@ -9,8 +9,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from saleslens.plans import curation, dashboard, filters, measures, quality, reports
-from saleslens.sources.tables import read_raw_sales, read_report_filters
+from saleslens.plans import curation, dashboard, feed, filters, measures, quality, reports
+from saleslens.session import shared_output_dir
+from saleslens.sources import catalog, clustered, csv_files
+from saleslens.sources.tables import read_feed_files, read_raw_sales, read_report_filters
 
 
 def curated(spark: SparkSession, tables_dir: str, median_method: str = "exact") -> DataFrame:
@@ -260,3 +262,47 @@ def constraint_violations(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def post_load_checks(spark: SparkSession, tables_dir: str) -> DataFrame:
     return quality.post_load_checks(curated(spark, tables_dir))
+
+
+# The CSV sale feed.
+def read_sale_feed_csv(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return feed.read_sale_feed_csv(read_feed_files(spark, tables_dir))
+
+
+def validate_feed_files(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return feed.validate_feed_files(read_feed_files(spark, tables_dir))
+
+
+def upsert_feed_into_curated(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return feed.upsert_feed_into_curated(read_raw_sales(spark, tables_dir), read_feed_files(spark, tables_dir))
+
+
+# Sinks: each writes to a new folder or table and returns what was stored, read back.
+def write_curated_csv(spark: SparkSession, tables_dir: str) -> DataFrame:
+    path = shared_output_dir(spark, "curated-csv")
+    csv_files.write_curated_csv(curated(spark, tables_dir), path)
+    return csv_files.read_curated_csv(spark, path)
+
+
+def write_clustered(spark: SparkSession, tables_dir: str) -> DataFrame:
+    path = shared_output_dir(spark, "curated-clustered")
+    clustered.write_clustered(curated(spark, tables_dir), path)
+    return clustered.read_clustered(spark, path)
+
+
+def _new_table_name(prefix: str) -> str:
+    import uuid
+
+    return f"{prefix}_{uuid.uuid4().hex[:12]}"
+
+
+def load_curated_table(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Replace-load the curated rows into a new catalog table and read it back."""
+    table = _new_table_name("curated_sales")
+    catalog.load_table(curated(spark, tables_dir), table, mode="replace")
+    return catalog.read_table(spark, table)
+
+
+def read_curated_table(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The curated table as loaded into the catalog, read back whole."""
+    return load_curated_table(spark, tables_dir)
