@@ -13,6 +13,8 @@ operator here never does that:
    hold the middle ranks.
 4. Only the values inside those buckets are ranked by a running sum, then the middle pair is
    averaged.
+
+The (group, value) counts are materialised once, so the input is read a single time.
 """
 
 from __future__ import annotations
@@ -23,6 +25,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from saleslens.session import materialize
+
 _MANTISSA_BITS = 12
 _EXPONENT_OFFSET = 1100  # keeps bucket ids of all positive doubles (subnormals included) above 0
 
@@ -65,7 +69,10 @@ def exact_group_medians(df: DataFrame, keys: Sequence[str], value: str) -> DataF
     """
     keys = list(keys)
     rows = df.where(_all_keys_present(keys))
-    counts = _value_counts(rows, keys, value)
+    # The counts feed three branches below. They are written once: otherwise the null filters
+    # that joins infer are pushed under the aggregate, the branches stop sharing one shuffle,
+    # and the input would be read and parsed once per branch.
+    counts = materialize(_value_counts(rows, keys, value))
     sizes = _group_sizes(counts, keys, value)
 
     present = counts.where(F.col(value).isNotNull()).withColumn("_bucket", order_bucket(F.col(value)))

@@ -306,3 +306,13 @@ def load_curated_table(spark: SparkSession, tables_dir: str) -> DataFrame:
 def read_curated_table(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The curated table as loaded into the catalog, read back whole."""
     return load_curated_table(spark, tables_dir)
+
+
+# Reference SQL (DuckDB) for the jobs above whose result is fixed by another statement.
+CURATE_SALES_SQL = curation.CURATED_SALES_SQL
+WRITE_CLUSTERED_SQL = curation.CURATED_SALES_SQL
+LOAD_CURATED_TABLE_SQL = curation.CURATED_SALES_SQL
+READ_CURATED_TABLE_SQL = curation.CURATED_SALES_SQL
+WRITE_CURATED_CSV_SQL = curation.with_curated(
+    "SELECT * REPLACE (strftime(Purchase_Quarter, '%Y-%m-%d') AS Purchase_Quarter) FROM curated"
+)

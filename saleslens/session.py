@@ -29,12 +29,30 @@ def materialize(df: DataFrame) -> DataFrame:
     from lineage.
     """
     if checkpoint_dir(df.sparkSession) is not None:
-        return df.checkpoint(eager=True)
+        # Persist first: writing a checkpoint otherwise computes the frame a second time.
+        df.persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            return df.checkpoint(eager=True)
+        finally:
+            df.unpersist()
     stored = df.persist(StorageLevel.MEMORY_AND_DISK)
     stored.count()
     return stored
 
 
+def balance_small_input(df: DataFrame) -> DataFrame:
+    """Spread a scan over the cluster's cores when it arrives in fewer splits than that.
+
+    A small file with one row group is read by one task, which would then run all the
+    per-row text and price parsing alone. Large inputs already come in many splits, and are
+    returned unchanged, so no shuffle is added at scale.
+    """
+    parallelism = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < parallelism:
+        return df.repartition(parallelism)
+    return df
+
+
 def shared_output_dir(spark: SparkSession, purpose: str) -> str:
     """A new, unique folder for job output under the shared checkpoint or warehouse folder."""
     base = checkpoint_dir(spark) or spark.conf.get("spark.sql.warehouse.dir")

@@ -6,6 +6,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
+from saleslens.session import balance_small_input
 from saleslens.sources.schema import RAW_SCHEMA, conform
 
 
@@ -19,8 +20,12 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
 
 
 def read_raw_sales(spark: SparkSession, tables_dir: str, name: str = "housing_sales_raw") -> DataFrame:
-    """The raw sale export, bound by column name to the declared 18-column schema."""
-    return conform(read_table(spark, tables_dir, name), RAW_SCHEMA)
+    """The raw sale export, bound by column name to the declared 18-column schema.
+
+    A scan that comes in fewer splits than the cluster has cores is spread out first, since
+    every row then goes through regular-expression cleaning.
+    """
+    return balance_small_input(conform(read_table(spark, tables_dir, name), RAW_SCHEMA))
 
 
 def read_feed_files(spark: SparkSession, tables_dir: str, name: str = "sale_feed_files") -> DataFrame:
