@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from saleslens.plans import curation, dashboard, feed, filters, measures, quality, reports
+from saleslens.plans import curation, dashboard, feed, filters, measures, quality, refresh, reports
 from saleslens.session import shared_output_dir
 from saleslens.sources import catalog, clustered, csv_files
 from saleslens.sources.tables import read_feed_files, read_raw_sales, read_report_filters
@@ -308,6 +308,12 @@ def read_curated_table(spark: SparkSession, tables_dir: str) -> DataFrame:
     return load_curated_table(spark, tables_dir)
 
 
+
+def dashboard_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rebuild all dashboard datasets and measures into a new folder; list what was written."""
+    return refresh.dashboard_refresh(curated(spark, tables_dir), shared_output_dir(spark, "dashboard"))
+
+
 # Reference SQL (DuckDB) for the jobs above whose result is fixed by another statement.
 CURATE_SALES_SQL = curation.CURATED_SALES_SQL
 WRITE_CLUSTERED_SQL = curation.CURATED_SALES_SQL
