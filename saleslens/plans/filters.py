@@ -16,6 +16,7 @@ from saleslens.operators.selection import (
 )
 from saleslens.plans.curation import with_curated
 from saleslens.plans.measures import year_over_year
+from saleslens.session import materialize
 
 
 def slice_sales(
@@ -30,15 +31,21 @@ def slice_sales(
 
 
 def slicer_values(t: DataFrame) -> DataFrame:
-    """The distinct non-null options of the four slicers, as (dimension, value) rows."""
-    parts = [
-        t.where(F.col(column).isNotNull()).select(F.lit(column).alias("dimension"), F.col(column).alias("value"))
+    """The distinct non-null options of the four slicers, as (dimension, value) rows.
+
+    Each row yields one (dimension, value) entry per slicer, so a single pass and one
+    map-side combined aggregate serve all four.
+    """
+    entries = [
+        F.struct(F.lit(column).alias("dimension"), F.col(column).cast("string").alias("value"))
         for _, column in SLICER_DIMENSIONS
     ]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out.distinct().orderBy("dimension", "value")
+    return (
+        t.select(F.inline(F.array(*entries)))
+        .where(F.col("value").isNotNull())
+        .distinct()
+        .orderBy("dimension", "value")
+    )
 
 
 def _kpi_parts() -> list:
@@ -78,11 +85,15 @@ def sliced_kpis(t: DataFrame, filters: DataFrame) -> DataFrame:
     0 units when it selects nothing.
     """
     dims = [column for _, column in SLICER_DIMENSIONS]
-    cells = t.groupBy(*dims).agg(*_kpi_parts()).withColumn("_cell", cell_key(dims))
+    # The cells feed three branches that read different columns; they are written once (they
+    # are small) so that the sales are aggregated in a single pass.
+    cells = materialize(t.groupBy(*dims).agg(*_kpi_parts()).withColumn("_cell", cell_key(dims)))
     pairs, unconstrained = match_selections(cells, filters, SLICER_DIMENSIONS)
     matched = pairs.join(cells, on="_cell").groupBy("filter_id").agg(*[F.sum(c).alias(c) for c in _PART_NAMES])
 
-    overall = t.agg(F.struct(*_kpi_parts()).alias("parts")).scalar()
+    # The parts are additive, so the overall totals are rolled up from the cells rather than
+    # computed by a second pass over the sales.
+    overall = cells.agg(F.struct(*[F.sum(c).alias(c) for c in _PART_NAMES]).alias("parts")).scalar()
     whole = unconstrained.select("filter_id", *[overall[c].alias(c) for c in _PART_NAMES])
 
     parts = matched.unionByName(whole)
@@ -104,14 +115,15 @@ def sliced_yoy_growth(t: DataFrame, filters: DataFrame) -> DataFrame:
     dims3 = [d for d in SLICER_DIMENSIONS if d[0] != "quarters"]
     cell_cols = [column for _, column in dims3] + ["Year", "Quarter_Number"]
     dated = t.where(F.col("Year").isNotNull())
-    cells = (
+    cells = materialize(
         dated.groupBy(*cell_cols)
         .agg(exact_sum(PRICE).alias("_cell_revenue"))
         .withColumn("_cell", cell_key(cell_cols))
     )
     pairs, unconstrained = match_selections(cells, filters, dims3)
     matched = pairs.join(cells, on="_cell").select("filter_id", "Year", "Quarter_Number", "_cell_revenue")
-    totals = dated.groupBy("Year", "Quarter_Number").agg(exact_sum(PRICE).alias("_cell_revenue"))
+    # Quarterly totals rolled up from the cells: one pass over the sales feeds both.
+    totals = cells.groupBy("Year", "Quarter_Number").agg(F.sum("_cell_revenue").alias("_cell_revenue"))
     whole = _spread_to_filters(unconstrained, totals)
     revenue = (
         matched.unionByName(whole)

@@ -10,10 +10,22 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from saleslens.functions.numeric import percent_half_up, ratio_half_up, round_half_up
+from saleslens.operators.measures import (
+    PRICE,
+    exact_sum,
+    primary_count,
+    rate_pct,
+    rounded_mean,
+    rounded_sum,
+    rows,
+    top_k,
+    with_share,
+)
 from saleslens.plans.curation import HANDLE_NULLS_SQL, with_curated
 from saleslens.plans.sqltext import mean_half_up_sql, pct_half_up_sql, sum_half_up_sql
+from saleslens.session import materialize
 from saleslens.sources.schema import CURATED_NAMES, RAW_NAMES
-from saleslens.operators.measures import PRICE, primary_count, rate_pct, rounded_mean, rounded_sum, rows, top_k, with_share
 
 
 def total_records(t: DataFrame) -> DataFrame:
@@ -131,8 +143,43 @@ def constraint_violations(t: DataFrame) -> DataFrame:
     return duplicates.unionByName(missing)
 
 
+def check_cells(t: DataFrame) -> DataFrame:
+    """Additive parts of every post-load check per (booking status, builder, locality) cell.
+
+    The cells grow with the number of combinations of the three dimensions, not with sales,
+    and every check is a roll-up of them, so the checks share one pass over the table.
+    """
+
+    def nulls(c: str):
+        return F.count_if(F.col(c).isNull())
+
+    return t.groupBy("Booking_Status", "Builder", "Micro_Market").agg(
+        rows().alias("_rows"),
+        primary_count().alias("_primary"),
+        exact_sum(PRICE).alias("_price_sum"),
+        F.count(PRICE).alias("_price_n"),
+        nulls(PRICE).alias("_null_price"),
+        nulls("Amenity_Score").alias("_null_amenity"),
+        nulls("Unit_Size_Sqft").alias("_null_size"),
+        nulls("Buyer_Comments").alias("_null_comments"),
+    )
+
+
+def _total(c: str):
+    return F.sum(F.col(c))
+
+
+def _price_sum():
+    # Sums of the cells' exact sums, at the precision of a direct sum of the prices.
+    return _total("_price_sum").cast("decimal(28,4)")
+
+
 def post_load_checks(t: DataFrame) -> DataFrame:
-    """The five checks that follow every load, as one long table (check, group_key, metric, value)."""
+    """The five checks that follow every load, as one long table (check, group_key, metric, value).
+
+    Each check equals its own job (``total_records``, ``status_share``, ``builder_price_check``,
+    ``key_null_check``, ``top_markets_by_conversion``), rolled up from :func:`check_cells`.
+    """
 
     def long(df: DataFrame, check: str, key: str | None, metrics: list[str]) -> DataFrame:
         group_key = F.col(key).cast("string") if key else F.lit(None).cast("string")
@@ -144,17 +191,39 @@ def post_load_checks(t: DataFrame) -> DataFrame:
         )
         return stacked.select(F.lit(check).alias("check"), "group_key", "metric", "value")
 
-    total = long(t.agg(rows().alias("count")), "total_rows", None, ["count"])
-    shares = long(status_share(t), "status_share", "Booking_Status", ["count", "pct"])
-    builders = long(builder_price_check(t), "builder_price", "Builder", ["avg_price_cr", "total_revenue_cr", "units"])
-    null_counts = long(
-        key_null_check(t), "null_check", None, ["null_price", "null_amenity", "null_size", "null_comments"]
+    # Each check reads different parts, so unwritten cells would be pruned differently per
+    # check and recomputed from the sales by each. They are written once instead (they are small).
+    cells = materialize(check_cells(t))
+    count = cells.agg(F.coalesce(_total("_rows"), F.lit(0).cast("long")).alias("count"))
+    per_status = cells.groupBy("Booking_Status").agg(_total("_rows").alias("count"))
+    shares = with_share(per_status, "count", "pct", 2)
+    per_builder = cells.groupBy("Builder").agg(
+        ratio_half_up(_price_sum(), _total("_price_n"), 3, numerator_scale=4).alias("avg_price_cr"),
+        round_half_up(_price_sum(), 2).alias("total_revenue_cr"),
+        _total("_rows").alias("units"),
     )
-    markets = long(
-        top_markets_by_conversion(t), "market_conversion", "Micro_Market", ["total_units", "primary_bookings", "conversion_pct"]
+    null_counts = cells.agg(
+        *[
+            F.coalesce(_total(f"_null_{m}"), F.lit(0).cast("long")).alias(f"null_{m}")
+            for m in ("price", "amenity", "size", "comments")
+        ]
+    )
+    per_market = cells.groupBy("Micro_Market").agg(
+        _total("_rows").alias("total_units"), _total("_primary").alias("primary_bookings")
+    )
+    per_market = per_market.withColumn(
+        "conversion_pct", percent_half_up(F.col("primary_bookings"), F.col("total_units"), 2)
+    )
+    markets = top_k(per_market, 5, [F.col("conversion_pct").desc_nulls_last(), F.col("Micro_Market").asc_nulls_last()])
+    return (
+        long(count, "total_rows", None, ["count"])
+        .unionByName(long(shares, "status_share", "Booking_Status", ["count", "pct"]))
+        .unionByName(long(per_builder, "builder_price", "Builder", ["avg_price_cr", "total_revenue_cr", "units"]))
+        .unionByName(
+            long(null_counts, "null_check", None, ["null_price", "null_amenity", "null_size", "null_comments"])
+        )
+        .unionByName(long(markets, "market_conversion", "Micro_Market", ["total_units", "primary_bookings", "conversion_pct"]))
     )
-    return total.unionByName(shares).unionByName(builders).unionByName(null_counts).unionByName(markets)
-
 
 
 # Reference SQL (DuckDB) for each check, over the raw export.
