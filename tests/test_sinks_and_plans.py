@@ -57,3 +57,19 @@ def test_report_scan_reads_only_needed_columns(spark, sf001):
     df = reports.channel_efficiency(run.curated(spark, sf001))
     plan = df._jdf.queryExecution().executedPlan().toString()
     assert "Buyer_Comments" not in plan.split("ReadSchema")[-1].split("\n")[0]
+
+
+def _raw_scans_in_final_plan(df) -> int:
+    """Scans of the raw export in the executed (final adaptive) plan of ``df``."""
+    qe = df._jdf.queryExecution()
+    df._jdf.collect()
+    final = qe.executedPlan().toString().split("== Initial Plan ==")[0]
+    return sum(1 for line in final.splitlines() if "FileScan parquet" in line and "housing_sales_raw" in line)
+
+
+def test_multi_part_reports_read_the_sales_once(spark, sf001):
+    # Reports with several parts roll them up from one aggregate; the cell tables they write
+    # are small, so the final plans read no sales at all, and the slicer options one scan.
+    for job in (run.post_load_checks, run.sliced_kpis, run.sliced_yoy_growth):
+        assert _raw_scans_in_final_plan(job(spark, sf001)) == 0
+    assert _raw_scans_in_final_plan(run.slicer_values(spark, sf001)) == 1
