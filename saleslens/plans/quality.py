@@ -124,23 +124,38 @@ def dataset_summary(t: DataFrame) -> DataFrame:
 
 def constraint_violations(t: DataFrame) -> DataFrame:
     """Breaches of the declared table rules: repeated or missing Project_ID, missing locality
-    or builder. Repeated IDs are listed one row each; the three null checks always report."""
-    duplicates = (
-        t.where(F.col("Project_ID").isNotNull())
-        .groupBy("Project_ID")
-        .agg(rows().alias("row_count"))
-        .where(F.col("row_count") > 1)
-        .select(F.lit("duplicate_id").alias("violation"), "Project_ID", "row_count")
-    )
-    nulls = t.agg(
-        F.count_if(F.col("Project_ID").isNull()).alias("null_id"),
-        F.count_if(F.col("Micro_Market").isNull()).alias("null_market"),
-        F.count_if(F.col("Builder").isNull()).alias("null_builder"),
+    or builder. Repeated IDs are listed one row each; the three null checks always report.
+
+    One pass over the table: rows are counted per Project_ID (the null ID included) together
+    with their missing localities and builders. Each ID group then yields its entries, and only
+    duplicates and non-zero null counts go on to a second, small aggregate, which folds the null
+    counts into one row per check. A zero entry per check keeps that row when nothing is missing.
+    """
+    per_id = t.groupBy("Project_ID").agg(
+        rows().alias("_rows"),
+        F.count_if(F.col("Micro_Market").isNull()).alias("_null_market"),
+        F.count_if(F.col("Builder").isNull()).alias("_null_builder"),
     )
-    missing = nulls.unpivot([], ["null_id", "null_market", "null_builder"], "violation", "row_count").select(
-        "violation", F.lit(None).cast("string").alias("Project_ID"), "row_count"
+    no_id = F.lit(None).cast("string")
+
+    def entry(violation: str, project_id, row_count):
+        return F.struct(F.lit(violation).alias("violation"), project_id.alias("Project_ID"), row_count.alias("row_count"))
+
+    has_id = F.col("Project_ID").isNotNull()
+    entries = per_id.select(
+        F.inline(
+            F.array(
+                entry("duplicate_id", F.col("Project_ID"), F.when(has_id & (F.col("_rows") > 1), F.col("_rows"))),
+                entry("null_id", no_id, F.when(~has_id, F.col("_rows"))),
+                entry("null_market", no_id, F.when(F.col("_null_market") > 0, F.col("_null_market"))),
+                entry("null_builder", no_id, F.when(F.col("_null_builder") > 0, F.col("_null_builder"))),
+            )
+        )
+    ).where(F.col("row_count").isNotNull())
+    zeros = t.sparkSession.range(1).select(
+        F.inline(F.array(*[entry(v, no_id, F.lit(0).cast("long")) for v in ("null_id", "null_market", "null_builder")]))
     )
-    return duplicates.unionByName(missing)
+    return entries.unionByName(zeros).groupBy("violation", "Project_ID").agg(F.sum("row_count").alias("row_count"))
 
 
 def check_cells(t: DataFrame) -> DataFrame:
