@@ -9,7 +9,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from saleslens.plans import dashboard, measures
-from saleslens.session import materialize
 
 # The eighteen chart datasets and five measures, in dashboard order.
 DATASETS: tuple[tuple[str, Callable[[DataFrame], DataFrame]], ...] = (
@@ -42,10 +41,13 @@ DATASETS: tuple[tuple[str, Callable[[DataFrame], DataFrame]], ...] = (
 def dashboard_refresh(t: DataFrame, output_dir: str) -> DataFrame:
     """Write every dashboard dataset and measure under ``output_dir/<name>`` and list them.
 
-    The curated table is materialised once, so the 23 aggregations read it instead of redoing
-    the curation. Returns one row per dataset: ``dataset``, ``rows`` and ``path``.
+    The curated table is written once as Parquet under ``output_dir/curated_sales`` and read
+    back, so the 23 aggregations neither redo the curation nor read more than the columns each
+    one uses. Returns one row per dataset: ``dataset``, ``rows`` and ``path``.
     """
-    stored = materialize(t)
+    curated_path = os.path.join(output_dir, "curated_sales")
+    t.write.mode("overwrite").parquet(curated_path)
+    stored = t.sparkSession.read.parquet(curated_path)
     listing = None
     for name, build in DATASETS:
         path = os.path.join(output_dir, name)
