@@ -14,7 +14,7 @@ first did not join, so no link between components is missed.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import partial
 
 import numpy as np
@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 
 from saleslens.llm.components import connected_components
 from saleslens.llm.storage import stored
-from saleslens.llm.words import NOT_SPACE, WordHasher, ngrams, text_chunks
+from saleslens.llm.words import NOT_SPACE, WordHasher, mixed, ngrams, text_chunks
 from saleslens.sources.tables import read_table
 
 # An n-gram's code: number of documents (capped), fragment, number within the fragment. Codes
@@ -34,8 +34,10 @@ FRAGMENT_BITS, NUMBER_BITS = 23, 22
 MOST_DOCS = (1 << 18) - 1
 COMMON_FRAGMENT = (1 << FRAGMENT_BITS) - 1
 
-PACKS = "fragment int, doc_ids binary, counts binary, grams binary, sizes binary"
-SHARED = "doc_id bigint, size bigint, grams array<bigint>"
+PACKS = "part int, doc_ids binary, counts binary, grams binary, sizes binary"
+SETS = "doc_id bigint, size bigint, shared int, typical double, grams array<bigint>, spread array<int>"
+# Parts of the n-gram order for which each document's number of n-grams is kept.
+SPREAD = 64
 
 
 def _gram_sets(batch: pa.RecordBatch, hasher: WordHasher, n: int) -> Iterator[tuple[np.ndarray, list[np.ndarray]]]:
@@ -52,6 +54,18 @@ def _list_grams(batches: Iterator[pa.RecordBatch], n: int) -> Iterator[pa.Record
             yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(sets).view(np.int64))], names=["gram"])
 
 
+def _packs(rows: list[tuple[int, np.ndarray, np.ndarray, np.ndarray, np.ndarray]]) -> dict[str, pa.Array]:
+    """Rows of (part, doc ids, n-grams per document, n-grams, set sizes) with the arrays as bytes."""
+    columns = {"part": pa.array([r[0] for r in rows], pa.int32())}
+    for k, (name, kind) in enumerate((("doc_ids", np.int64), ("counts", np.int32), ("grams", np.int64), ("sizes", np.int64)), 1):
+        columns[name] = pa.array([r[k].astype(kind).tobytes() for r in rows], pa.binary())
+    return columns
+
+
+def _unpacked(table: pa.Table, name: str, kind: type) -> np.ndarray:
+    return np.concatenate([np.frombuffer(x.as_buffer(), dtype=kind) for x in table[name]])
+
+
 def _pack(batches: Iterator[pa.RecordBatch], n: int, fragments: int, common: Broadcast) -> Iterator[pa.RecordBatch]:
     """Cut every document's n-grams into fragments. Very common ones get their code at once."""
     hasher, known = WordHasher(NOT_SPACE), common.value
@@ -62,7 +76,8 @@ def _pack(batches: Iterator[pa.RecordBatch], n: int, fragments: int, common: Bro
             grams, docs = np.concatenate(sets), np.repeat(np.arange(len(sets)), sizes)
             place = np.searchsorted(known, grams)
             is_common = np.append(known, np.uint64(0))[place] == grams if len(known) else np.zeros(len(grams), dtype=bool)
-            rows = [(-1 - int(ids[0]) % fragments, ids, np.bincount(docs[is_common], minlength=len(sets)), place[is_common] | code_of_common, sizes)]
+            coded = place[is_common] | code_of_common
+            rows = [(-1 - int(ids[0]) % fragments, ids, np.bincount(docs[is_common], minlength=len(sets)), coded, sizes)]
             grams, docs = grams[~is_common], docs[~is_common]
             fragment = ((grams >> np.uint64(32)) * np.uint64(fragments) >> np.uint64(32)).astype(np.int32)
             order = np.argsort(fragment, kind="stable")
@@ -71,22 +86,16 @@ def _pack(batches: Iterator[pa.RecordBatch], n: int, fragments: int, common: Bro
                 part = order[cuts[f] : cuts[f + 1]]
                 counts = np.bincount(docs[part], minlength=len(sets))
                 rows.append((int(f), ids[counts > 0], counts[counts > 0], grams[part], sizes[:0]))
-            columns = [pa.array([r[0] for r in rows], pa.int32())]
-            for k, kind in ((1, np.int64), (2, np.int32), (3, np.int64), (4, np.int64)):
-                columns.append(pa.array([r[k].astype(kind).tobytes() for r in rows], pa.binary()))
-            yield pa.RecordBatch.from_arrays(columns, names=["fragment", "doc_ids", "counts", "grams", "sizes"])
-
-
-def _shared(table: pa.Table) -> pa.Table:
-    """Of one fragment: the n-grams that several documents have, as codes, by document."""
-    fragment = table["fragment"][0].as_py()
+            yield pa.RecordBatch.from_pydict(_packs(rows))
 
-    def column(name: str, kind: type) -> np.ndarray:
-        return np.concatenate([np.frombuffer(x.as_buffer(), dtype=kind) for x in table[name]])
 
-    ids, counts, grams = column("doc_ids", np.int64), column("counts", np.int32), column("grams", np.uint64)
+def _shared(table: pa.Table, groups: int) -> pa.Table:
+    """Of one fragment: the n-grams that several documents have, as codes, dealt by document."""
+    fragment = table["part"][0].as_py()
+    ids, counts = _unpacked(table, "doc_ids", np.int64), _unpacked(table, "counts", np.int32)
+    grams, sizes = _unpacked(table, "grams", np.uint64), _unpacked(table, "sizes", np.int64)
     if fragment < 0:
-        sizes, codes = pa.array(column("sizes", np.int64)), grams.view(np.int64)
+        codes = grams.view(np.int64)
     else:
         order = np.argsort(grams)
         new = np.ones(len(grams), dtype=bool)
@@ -97,12 +106,58 @@ def _shared(table: pa.Table) -> pa.Table:
         code = (np.minimum(df, MOST_DOCS).astype(np.int64) << FRAGMENT_BITS | fragment) << NUMBER_BITS | number
         codes = np.empty(len(grams), dtype=np.int64)
         codes[order] = np.where(df > 1, code, -1)[np.cumsum(new) - 1]
-        kept = codes >= 0
-        counts = np.bincount(np.repeat(np.arange(len(ids)), counts)[kept], minlength=len(ids))
-        ids, counts, codes = ids[counts > 0], counts[counts > 0], codes[kept]
-        sizes = pa.nulls(len(ids), pa.int64())
-    offsets = pa.array(np.concatenate([[0], np.cumsum(counts)]).astype(np.int32))
-    return pa.table({"doc_id": ids, "size": sizes, "grams": pa.ListArray.from_arrays(offsets, pa.array(codes))})
+        sizes = np.zeros(len(ids), dtype=np.int64)
+    docs = np.repeat(np.arange(len(ids)), counts)[codes >= 0]
+    codes = codes[codes >= 0]
+    counts = np.bincount(docs, minlength=len(ids))
+    group = (mixed(ids.view(np.uint64)) % np.uint64(groups)).astype(np.int64)
+    by_group, of_gram = np.argsort(group, kind="stable"), np.argsort(group[docs], kind="stable")
+    doc_cuts = np.searchsorted(group[by_group], np.arange(groups + 1))
+    gram_cuts = np.searchsorted(group[docs][of_gram], np.arange(groups + 1))
+    rows = []
+    for g in np.flatnonzero(np.diff(doc_cuts)):
+        mine = by_group[doc_cuts[g] : doc_cuts[g + 1]]
+        mine = mine[(counts[mine] > 0) | (fragment < 0)]
+        rows.append((int(g), ids[mine], counts[mine], codes[of_gram[gram_cuts[g] : gram_cuts[g + 1]]], sizes[mine]))
+    return pa.table(_packs(rows))
+
+
+def _assembled(table: pa.Table, threshold: int) -> pa.Table:
+    """The documents of one group: set size, n-grams shared with others, and how typical they are.
+
+    Where enough are shared to have a partner, the n-grams are listed from rare to common, and
+    ``spread`` counts them by remainder.
+    """
+    ids, counts, codes, sizes = (
+        _unpacked(table, name, kind) for name, kind in (("doc_ids", np.int64), ("counts", np.int32), ("grams", np.int64), ("sizes", np.int64))
+    )
+    unique, doc = np.unique(ids, return_inverse=True)
+    size = np.zeros(len(unique), dtype=np.int64)
+    np.maximum.at(size, doc, sizes)
+    of_gram = np.repeat(doc, counts)
+    order = np.lexsort((codes, of_gram))
+    codes, of_gram = codes[order], of_gram[order]
+    new = np.ones(len(codes), dtype=bool)
+    new[1:] = (codes[1:] != codes[:-1]) | (of_gram[1:] != of_gram[:-1])
+    codes, of_gram = codes[new], of_gram[new]
+    shared = np.bincount(of_gram, minlength=len(unique))
+    df = codes >> (FRAGMENT_BITS + NUMBER_BITS)
+    typical = np.bincount(of_gram, weights=np.log2(df), minlength=len(unique)) / np.maximum(size, 1)
+    hopeful = (100 * shared >= threshold * size) & (size > 0)
+    offsets = np.concatenate([[0], np.cumsum(np.where(hopeful, shared, 0))]).astype(np.int32)
+    lists = pa.ListArray.from_arrays(pa.array(offsets), pa.array(codes[hopeful[of_gram]]))
+    counted = np.bincount(of_gram * SPREAD + codes % SPREAD, minlength=len(unique) * SPREAD).reshape(-1, SPREAD)[hopeful]
+    starts = np.concatenate([[0], np.cumsum(hopeful * SPREAD)]).astype(np.int32)
+    spread = pa.ListArray.from_arrays(pa.array(starts), pa.array(counted.ravel().astype(np.int32)))
+    columns = {"doc_id": unique, "size": size, "shared": shared.astype(np.int32), "typical": typical}
+    return pa.table(columns | {"grams": lists, "spread": spread})
+
+
+def _by_group(function: Callable[..., pa.Table], **options: int) -> Callable[[pa.Table], pa.Table]:
+    def run(table: pa.Table) -> pa.Table:
+        return function(table, **options)
+
+    return run
 
 
 def _common_grams(docs: DataFrame, n: int, rows: int, least: int = 20, most: int = 200_000) -> np.ndarray:
@@ -124,17 +179,29 @@ def _prefix(threshold: int) -> Column:
     than the rest. N-grams that no other document has come first and are already gone.
     """
     lacking = F.floor(F.col("size") * (100 - threshold) / 100)
-    return F.slice("grams", 1, F.greatest(lacking + 1 - (F.col("size") - F.size("grams")), F.lit(0)).cast("int"))
+    return F.slice("grams", 1, F.greatest(lacking + 1 - (F.col("size") - F.col("shared")), F.lit(0)).cast("int"))
 
 
 def _may_link(threshold: int) -> Column:
-    """Whether a pair could reach the threshold if the smaller share were common to both."""
-    common = F.least("x.shared", "y.shared")
+    """Whether a pair that shares an n-gram could reach the threshold.
+
+    At most, all that the shorter list has before the n-gram is common, and all that the shorter
+    rest has after it.
+    """
+    after = F.least(F.col("x.shared") - F.col("x.at"), F.col("y.shared") - F.col("y.at"))
+    common = F.least("x.at", "y.at") + after
     return 100 * common >= threshold * (F.col("x.size") + F.col("y.size") - common)
 
 
 def _linked(pairs: DataFrame, sets: DataFrame, threshold: int, slices: int) -> DataFrame:
-    """The pairs (a, b) that reach the threshold: overlaps are counted per slice, then summed."""
+    """The pairs (a, b) that reach the threshold: overlaps are counted per slice, then summed.
+
+    Pairs whose n-grams are spread too differently to overlap enough are dropped beforehand.
+    """
+    a, b = (sets.select(F.col("doc_id").alias(k), F.struct("size", "spread").alias(f"of_{k}")) for k in "ab")
+    most = F.aggregate(F.zip_with("of_a.spread", "of_b.spread", lambda x, y: F.least(x, y)), F.lit(0), lambda total, part: total + part)
+    near = pairs.join(a, "a").join(b, "b").select("a", "b", (F.col("of_a.size") + F.col("of_b.size")).alias("sizes"), most.alias("most"))
+    pairs = near.where(100 * F.col("most") >= threshold * (F.col("sizes") - F.col("most"))).select("a", "b")
     cut = sets.select(
         "doc_id",
         "size",
@@ -174,42 +241,36 @@ def link_documents(
     fragments = max(int(spark.conf.get("spark.sql.shuffle.partitions")), 1 + (chars or 0) // (6 * fragment_grams))
     common = spark.sparkContext.broadcast(_common_grams(docs, n, rows))
     packed = docs.mapInArrow(partial(_pack, n=n, fragments=fragments, common=common), PACKS)
-    shared = packed.groupBy("fragment").applyInArrow(_shared, SHARED)
-    grams = F.array_sort(F.array_distinct(F.flatten(F.collect_list("grams"))))
-    whole = shared.groupBy("doc_id").agg(F.max("size").alias("size"), grams.alias("grams"))
-    hopeful = 100 * F.size("grams") >= threshold * F.col("size")
-    whole = stored(whole.select("doc_id", "size", F.when(hopeful & (F.col("size") > 0), F.col("grams")).alias("grams")), "gram-sets")
+    shared = packed.groupBy("part").applyInArrow(_by_group(_shared, groups=fragments), PACKS)
+    whole = stored(shared.groupBy("part").applyInArrow(_by_group(_assembled, threshold=threshold), SETS), "gram-sets")
+    hopeful = whole.where(F.size("grams") > 0)
 
     # Documents with the same n-grams stand behind the first of them.
     same = F.when(F.size("grams") == F.col("size"), F.struct(F.xxhash64(F.lit(1), "grams"), F.xxhash64(F.lit(2), "grams")))
-    keyed = whole.where("grams IS NOT NULL").select("doc_id", same.alias("key"))
+    keyed = hopeful.select("doc_id", same.alias("key"))
     firsts = keyed.where("key IS NOT NULL").groupBy("key").agg(F.min("doc_id").alias("b"))
     twins = stored(keyed.join(firsts, "key").where("doc_id != b").select(F.col("doc_id").alias("a"), "b"), "twins")
-    sets = whole.where("grams IS NOT NULL").join(twins, F.col("doc_id") == F.col("a"), "left_anti")
+    sets = hopeful.join(twins, F.col("doc_id") == F.col("a"), "left_anti")
 
-    posted = sets.select(F.explode(_prefix(threshold)).alias("gram"), "doc_id", "size", F.size("grams").alias("shared"))
+    document = F.struct("doc_id", "size", "shared", F.col("place").alias("at"), "typical").alias("x")
+    posted = sets.select("*", F.posexplode(_prefix(threshold)).alias("place", "gram")).select("gram", document)
     posted = stored(posted, "postings")
-    one = F.struct(F.col("size") - F.col("shared"), "doc_id", "size", "shared")
-    typical = posted.groupBy("gram").agg(F.min(one).alias("y"), F.count(F.lit(1)).alias("docs")).where("docs > 1")
-    x = posted.select("gram", F.struct("doc_id", "size", "shared").alias("x"))
-    first = x.join(typical, "gram").where("x.doc_id != y.doc_id").where(_may_link(threshold))
+    typical = posted.groupBy("gram").agg(F.max_by("x", F.struct("x.typical", "x.doc_id")).alias("y"), F.count(F.lit(1)).alias("docs"))
+    first = posted.join(typical.where("docs > 1"), "gram").where("x.doc_id != y.doc_id").where(_may_link(threshold))
     pair = [F.greatest("x.doc_id", "y.doc_id").alias("a"), F.least("x.doc_id", "y.doc_id").alias("b")]
     links = stored(_linked(first.select(*pair).distinct(), sets, threshold, slices), "links")
 
     groups = connected_components(links)
-    labelled = posted.join(groups, F.col("doc_id") == F.col("node"), "left").select(
-        "gram", F.struct("doc_id", "size", "shared", F.coalesce("component", "doc_id").alias("group")).alias("x")
+    labelled = posted.join(groups, F.col("x.doc_id") == F.col("node"), "left").select(
+        "gram", "x", F.coalesce("component", "x.doc_id").alias("group")
     )
     labelled = stored(labelled, "labelled-postings")
     main = labelled.groupBy("gram").agg(
-        F.min(F.struct(F.col("x.size") - F.col("x.shared"), "x.doc_id", "x.group")).alias("main"),
-        F.min("x.group").alias("lo"),
-        F.max("x.group").alias("hi"),
+        F.max_by("group", F.struct("x.typical", "x.doc_id")).alias("main"), F.min("group").alias("lo"), F.max("group").alias("hi")
     )
-    main = main.where("lo != hi").select("gram", F.col("main.group").alias("main"))
-    apart = labelled.join(main, "gram").where("x.group != main").select("gram", "x")
-    others = labelled.select("gram", F.col("x").alias("y"))
-    rest = apart.join(others, "gram").where("x.group != y.group").where(_may_link(threshold)).select(*pair).distinct()
+    apart = labelled.join(main.where("lo != hi").select("gram", "main"), "gram").where("group != main").drop("main")
+    others = labelled.select("gram", F.col("x").alias("y"), F.col("group").alias("other"))
+    rest = apart.join(others, "gram").where("group != other").where(_may_link(threshold)).select(*pair).distinct()
     links = links.union(_linked(rest, sets, threshold, slices)).union(twins)
     groups = connected_components(links)
     return whole.join(groups, F.col("doc_id") == F.col("node"), "left").select(
