@@ -35,9 +35,9 @@ MOST_DOCS = (1 << 18) - 1
 COMMON_FRAGMENT = (1 << FRAGMENT_BITS) - 1
 
 PACKS = "part int, doc_ids binary, counts binary, grams binary, sizes binary"
-SETS = "doc_id bigint, size bigint, shared int, typical double, grams array<bigint>, spread array<int>"
-# Parts of the n-gram order for which each document's number of n-grams is kept.
-SPREAD = 64
+SETS = "doc_id bigint, size bigint, shared int, typical double, grams array<bigint>, marks array<bigint>"
+# Bits of the bitmap that each document keeps of its n-grams.
+BITS = 256
 
 
 def _gram_sets(batch: pa.RecordBatch, hasher: WordHasher, n: int) -> Iterator[tuple[np.ndarray, list[np.ndarray]]]:
@@ -126,7 +126,7 @@ def _assembled(table: pa.Table, threshold: int) -> pa.Table:
     """The documents of one group: set size, n-grams shared with others, and how typical they are.
 
     Where enough are shared to have a partner, the n-grams are listed from rare to common, and
-    ``spread`` counts them by remainder.
+    each of them flips a bit of ``marks``.
     """
     ids, counts, codes, sizes = (
         _unpacked(table, name, kind) for name, kind in (("doc_ids", np.int64), ("counts", np.int32), ("grams", np.int64), ("sizes", np.int64))
@@ -146,11 +146,11 @@ def _assembled(table: pa.Table, threshold: int) -> pa.Table:
     hopeful = (100 * shared >= threshold * size) & (size > 0)
     offsets = np.concatenate([[0], np.cumsum(np.where(hopeful, shared, 0))]).astype(np.int32)
     lists = pa.ListArray.from_arrays(pa.array(offsets), pa.array(codes[hopeful[of_gram]]))
-    counted = np.bincount(of_gram * SPREAD + codes % SPREAD, minlength=len(unique) * SPREAD).reshape(-1, SPREAD)[hopeful]
-    starts = np.concatenate([[0], np.cumsum(hopeful * SPREAD)]).astype(np.int32)
-    spread = pa.ListArray.from_arrays(pa.array(starts), pa.array(counted.ravel().astype(np.int32)))
+    flips = np.bincount(of_gram * BITS + codes % BITS, minlength=len(unique) * BITS).reshape(-1, BITS)[hopeful]
+    starts = np.concatenate([[0], np.cumsum(hopeful * (BITS // 64))]).astype(np.int32)
+    marks = pa.ListArray.from_arrays(pa.array(starts), pa.array(np.packbits(flips % 2, axis=1).ravel().view(np.int64)))
     columns = {"doc_id": unique, "size": size, "shared": shared.astype(np.int32), "typical": typical}
-    return pa.table(columns | {"grams": lists, "spread": spread})
+    return pa.table(columns | {"grams": lists, "marks": marks})
 
 
 def _by_group(function: Callable[..., pa.Table], **options: int) -> Callable[[pa.Table], pa.Table]:
@@ -193,15 +193,15 @@ def _may_link(threshold: int) -> Column:
     return 100 * common >= threshold * (F.col("x.size") + F.col("y.size") - common)
 
 
-def _linked(pairs: DataFrame, sets: DataFrame, threshold: int, slices: int) -> DataFrame:
-    """The pairs (a, b) that reach the threshold: overlaps are counted per slice, then summed.
+def _alike(threshold: int) -> Column:
+    """Whether a pair's bitmaps are alike enough: every bit that differs is an n-gram that does."""
+    differ = sum(F.bit_count(F.col("marks")[i].bitwiseXOR(F.col("other_marks")[i])) for i in range(BITS // 64))
+    twice_common = F.col("x.shared") + F.col("y.shared") - differ
+    return 100 * twice_common >= threshold * (2 * (F.col("x.size") + F.col("y.size")) - twice_common)
 
-    Pairs whose n-grams are spread too differently to overlap enough are dropped beforehand.
-    """
-    a, b = (sets.select(F.col("doc_id").alias(k), F.struct("size", "spread").alias(f"of_{k}")) for k in "ab")
-    most = F.aggregate(F.zip_with("of_a.spread", "of_b.spread", lambda x, y: F.least(x, y)), F.lit(0), lambda total, part: total + part)
-    near = pairs.join(a, "a").join(b, "b").select("a", "b", (F.col("of_a.size") + F.col("of_b.size")).alias("sizes"), most.alias("most"))
-    pairs = near.where(100 * F.col("most") >= threshold * (F.col("sizes") - F.col("most"))).select("a", "b")
+
+def _linked(pairs: DataFrame, sets: DataFrame, threshold: int, slices: int) -> DataFrame:
+    """The pairs (a, b) that reach the threshold: overlaps are counted per slice, then summed."""
     cut = sets.select(
         "doc_id",
         "size",
@@ -268,9 +268,12 @@ def link_documents(
     main = labelled.groupBy("gram").agg(
         F.max_by("group", F.struct("x.typical", "x.doc_id")).alias("main"), F.min("group").alias("lo"), F.max("group").alias("hi")
     )
-    apart = labelled.join(main.where("lo != hi").select("gram", "main"), "gram").where("group != main").drop("main")
-    others = labelled.select("gram", F.col("x").alias("y"), F.col("group").alias("other"))
-    rest = apart.join(others, "gram").where("group != other").where(_may_link(threshold)).select(*pair).distinct()
+    marks = sets.select(F.col("doc_id").alias("of"), "marks")
+    contested = labelled.join(main.where("lo != hi").select("gram", "main"), "gram").join(marks, F.col("x.doc_id") == F.col("of"))
+    contested = stored(contested.select("gram", "x", "group", "main", "marks"), "contested-postings")
+    others = contested.select("gram", F.col("x").alias("y"), F.col("group").alias("other"), F.col("marks").alias("other_marks"))
+    apart = contested.where("group != main").join(others, "gram").where("group != other")
+    rest = apart.where(_may_link(threshold)).where(_alike(threshold)).select(*pair).distinct()
     links = links.union(_linked(rest, sets, threshold, slices)).union(twins)
     groups = connected_components(links)
     return whole.join(groups, F.col("doc_id") == F.col("node"), "left").select(
