@@ -56,8 +56,12 @@ def round_half_up(c: Column, places: int) -> Column:
 
 
 def exact_decimal(c: Column, scale: int = 4) -> Column:
-    """A cleaned double (already rounded to ``scale`` places) as an exact decimal."""
-    return c.cast(f"decimal(18,{scale})")
+    """A cleaned double (already rounded to ``scale`` places) as an exact decimal.
+
+    Null from 10^20 up: no price or score is that large, and sums of such values would not fit
+    an exact decimal.
+    """
+    return c.try_cast(f"decimal({20 + scale},{scale})")
 
 
 def ratio_half_up(numerator: Column, denominator: Column, places: int, numerator_scale: int = 0) -> Column:

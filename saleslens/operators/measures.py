@@ -49,7 +49,7 @@ def unrounded_sum(column: str = PRICE) -> Column:
 
 def unrounded_mean(column: str) -> Column:
     """Mean of the non-null values as a double, from an exact decimal sum; null when none."""
-    total = exact_sum(column).cast("decimal(28,4)")
+    total = exact_sum(column).try_cast("decimal(28,4)")
     return F.try_divide(total, F.count(F.col(column)).cast("decimal(20,0)")).cast("double")
 
 

@@ -9,6 +9,7 @@ No row is ever added or dropped.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import replace
 
 from pyspark.sql import DataFrame
@@ -26,6 +27,14 @@ from saleslens.sources.schema import CURATED_NAMES, FEATURE_COLUMNS, RAW_NAMES,
 PRICE_FILL = GroupFill("price_by_raw_market", "Ticket_Price_Cr", "Micro_Market", 4)
 SIZE_FILL = GroupFill("size_by_configuration", "Unit_Size_Sqft", "Configuration", 0)
 AMENITY_FILL = GroupFill("amenity_by_market", "Amenity_Score", "Micro_Market", 4)
+ALL_FILLS = (PRICE_FILL, SIZE_FILL, AMENITY_FILL)
+
+# Curated columns that are only right after a fill.
+FILLED_COLUMNS = {
+    PRICE_FILL: ("Ticket_Price_Cr", "Price_Per_Sqft_L", "Price_Segment"),
+    SIZE_FILL: ("Unit_Size_Sqft", "Price_Per_Sqft_L"),
+    AMENITY_FILL: ("Amenity_Score", "Amenity_Tier"),
+}
 
 # Categorical columns that are title-cased, with a missing value shown as this label.
 CATEGORICAL_COLUMNS = ("Developer_Name", "Sales_Channel", "Buyer_Type", "Possession_Status", "Transaction_Type")
@@ -148,25 +157,29 @@ def rename_columns(df: DataFrame) -> DataFrame:
     return df.withColumnsRenamed(RENAMES)
 
 
-def curate_standardized(standardized: DataFrame, median_method: str = "exact") -> DataFrame:
-    """The whole chain over standardized raw rows, with the three medians from one pass.
+def curate_standardized(
+    standardized: DataFrame, median_method: str = "exact", fills: Sequence[GroupFill] = ALL_FILLS
+) -> DataFrame:
+    """The whole chain over standardized raw rows, with all medians from one pass.
 
     Prices group by the raw locality spelling (before canonicalisation), sizes and scores by
-    the canonical unit type and locality, exactly as the step-by-step chain does.
+    the canonical unit type and locality, exactly as the step-by-step chain does. A caller that
+    needs only some of the filled columns names their ``fills``. The other medians are then not
+    computed, and the columns that depend on them are left out.
     """
     prepared = canonicalize_text(
         parse_prices(standardized).withColumn(_RAW_MARKET, F.col("Micro_Market"))
     )
-    fills = [replace(PRICE_FILL, key=_RAW_MARKET), SIZE_FILL, AMENITY_FILL]
-    medians = group_medians(prepared, fills, median_method)
-    filled = apply_group_fills(prepared, fills, medians).drop(_RAW_MARKET)
-    filled = filled.fillna({"Buyer_Comments": NO_COMMENT})
-    return rename_columns(add_features(filled)).select(*CURATED_NAMES)
+    keyed = [replace(f, key=_RAW_MARKET) if f == PRICE_FILL else f for f in fills]
+    filled = apply_group_fills(prepared, keyed, group_medians(prepared, keyed, median_method)) if keyed else prepared
+    filled = filled.drop(_RAW_MARKET).fillna({"Buyer_Comments": NO_COMMENT})
+    unfilled = {c for f in ALL_FILLS if f not in fills for c in FILLED_COLUMNS[f]}
+    return rename_columns(add_features(filled)).select(*[c for c in CURATED_NAMES if c not in unfilled])
 
 
-def curate_sales(raw: DataFrame, median_method: str = "exact") -> DataFrame:
+def curate_sales(raw: DataFrame, median_method: str = "exact", fills: Sequence[GroupFill] = ALL_FILLS) -> DataFrame:
     """The curated 26-column sales table from raw export rows, one output row per input row."""
-    return curate_standardized(standardize_raw(raw), median_method)
+    return curate_standardized(standardize_raw(raw), median_method, fills)
 
 
 def imputation_medians(raw: DataFrame, median_method: str = "exact") -> DataFrame:

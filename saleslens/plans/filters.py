@@ -67,7 +67,7 @@ def _kpi_columns() -> list:
     units = F.coalesce(F.col("_units"), F.lit(0)).cast("long")
     primary = F.coalesce(F.col("_primary"), F.lit(0)).cast("long")
     pps_n = F.coalesce(F.col("_pps_n"), F.lit(0))
-    pps_mean = F.try_divide(F.col("_pps_sum").cast("decimal(28,4)"), pps_n.cast("decimal(20,0)"))
+    pps_mean = F.try_divide(F.col("_pps_sum").try_cast("decimal(28,4)"), pps_n.cast("decimal(20,0)"))
     return [
         units.alias("units"),
         F.col("_revenue").cast("double").alias("revenue"),

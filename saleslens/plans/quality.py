@@ -186,7 +186,7 @@ def _total(c: str):
 
 def _price_sum():
     # Sums of the cells' exact sums, at the precision of a direct sum of the prices.
-    return _total("_price_sum").cast("decimal(28,4)")
+    return _total("_price_sum").try_cast("decimal(28,4)")
 
 
 def post_load_checks(t: DataFrame) -> DataFrame:

@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from saleslens.functions.numeric import exact_decimal
 from saleslens.plans.curation import with_curated
 from saleslens.plans.sqltext import mean_half_up_sql as _mean
 from saleslens.plans.sqltext import pct_half_up_sql as _pct
@@ -164,8 +165,8 @@ def market_price_per_sqft(t: DataFrame) -> DataFrame:
         t.groupBy("Micro_Market")
         .agg(
             rounded_mean("Price_Per_Sqft_L", 2).alias("Avg_Price_Per_Sqft_L"),
-            F.round(F.min(F.col(PRICE).cast("decimal(18,4)")), 2).cast("double").alias("Min_Price_Cr"),
-            F.round(F.max(F.col(PRICE).cast("decimal(18,4)")), 2).cast("double").alias("Max_Price_Cr"),
+            F.round(F.min(exact_decimal(F.col(PRICE))), 2).cast("double").alias("Min_Price_Cr"),
+            F.round(F.max(exact_decimal(F.col(PRICE))), 2).cast("double").alias("Max_Price_Cr"),
         )
         .orderBy(F.col("Avg_Price_Per_Sqft_L").desc_nulls_first(), F.col("Micro_Market").asc_nulls_last())
     )

@@ -7,17 +7,26 @@ lazy; nothing is collected to the driver.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
+from saleslens.operators.fill import GroupFill
 from saleslens.plans import curation, dashboard, feed, filters, measures, quality, refresh, reports
+from saleslens.plans.curation import ALL_FILLS, AMENITY_FILL, PRICE_FILL, SIZE_FILL
 from saleslens.session import shared_output_dir
 from saleslens.sources import catalog, clustered, csv_files
 from saleslens.sources.tables import read_feed_files, read_raw_sales, read_report_filters
 
 
-def curated(spark: SparkSession, tables_dir: str, median_method: str = "exact") -> DataFrame:
-    """The curated sales table built from the raw export in ``tables_dir``."""
-    return curation.curate_sales(read_raw_sales(spark, tables_dir), median_method)
+def curated(
+    spark: SparkSession, tables_dir: str, median_method: str = "exact", fills: Sequence[GroupFill] = ALL_FILLS
+) -> DataFrame:
+    """The curated sales table built from the raw export in ``tables_dir``.
+
+    Reports name the ``fills`` they need, so that no other median is computed.
+    """
+    return curation.curate_sales(read_raw_sales(spark, tables_dir), median_method, fills)
 
 
 def _standardized(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -55,149 +64,149 @@ def imputation_medians(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 # Reports.
 def quarterly_market_bookings(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return reports.quarterly_market_bookings(curated(spark, tables_dir))
+    return reports.quarterly_market_bookings(curated(spark, tables_dir, fills=()))
 
 
 def builder_performance(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return reports.builder_performance(curated(spark, tables_dir))
+    return reports.builder_performance(curated(spark, tables_dir, fills=[PRICE_FILL]))
 
 
 def amenity_bucket_conversion(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return reports.amenity_bucket_conversion(curated(spark, tables_dir))
+    return reports.amenity_bucket_conversion(curated(spark, tables_dir, fills=[AMENITY_FILL]))
 
 
 def market_conversion(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return reports.market_conversion(curated(spark, tables_dir))
+    return reports.market_conversion(curated(spark, tables_dir, fills=()))
 
 
 def configuration_demand(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return reports.configuration_demand(curated(spark, tables_dir))
+    return reports.configuration_demand(curated(spark, tables_dir, fills=()))
 
 
 def channel_efficiency(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return reports.channel_efficiency(curated(spark, tables_dir))
+    return reports.channel_efficiency(curated(spark, tables_dir, fills=()))
 
 
 def builder_quarter_revenue(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return reports.builder_quarter_revenue(curated(spark, tables_dir))
+    return reports.builder_quarter_revenue(curated(spark, tables_dir, fills=[PRICE_FILL]))
 
 
 def possession_buyer_status(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return reports.possession_buyer_status(curated(spark, tables_dir))
+    return reports.possession_buyer_status(curated(spark, tables_dir, fills=()))
 
 
 def market_concentration(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return reports.market_concentration(curated(spark, tables_dir))
+    return reports.market_concentration(curated(spark, tables_dir, fills=[PRICE_FILL]))
 
 
 def approx_market_concentration(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return reports.approx_market_concentration(curated(spark, tables_dir))
+    return reports.approx_market_concentration(curated(spark, tables_dir, fills=[PRICE_FILL]))
 
 
 def top_builders(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return reports.top_builders(curated(spark, tables_dir))
+    return reports.top_builders(curated(spark, tables_dir, fills=[PRICE_FILL]))
 
 
 def market_price_per_sqft(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return reports.market_price_per_sqft(curated(spark, tables_dir))
+    return reports.market_price_per_sqft(curated(spark, tables_dir, fills=[PRICE_FILL, SIZE_FILL]))
 
 
 def nri_breakdown(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return reports.nri_breakdown(curated(spark, tables_dir))
+    return reports.nri_breakdown(curated(spark, tables_dir, fills=[PRICE_FILL]))
 
 
 # Dashboard datasets.
 def kpi_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return dashboard.kpi_summary(curated(spark, tables_dir))
+    return dashboard.kpi_summary(curated(spark, tables_dir, fills=[PRICE_FILL, AMENITY_FILL]))
 
 
 def quarterly_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return dashboard.quarterly_trend(curated(spark, tables_dir))
+    return dashboard.quarterly_trend(curated(spark, tables_dir, fills=[PRICE_FILL]))
 
 
 def market_share(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return dashboard.market_share(curated(spark, tables_dir))
+    return dashboard.market_share(curated(spark, tables_dir, fills=[PRICE_FILL]))
 
 
 def builder_scorecard(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return dashboard.builder_scorecard(curated(spark, tables_dir))
+    return dashboard.builder_scorecard(curated(spark, tables_dir, fills=[PRICE_FILL]))
 
 
 def builder_quarter_matrix(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return dashboard.builder_quarter_matrix(curated(spark, tables_dir))
+    return dashboard.builder_quarter_matrix(curated(spark, tables_dir, fills=[PRICE_FILL]))
 
 
 def amenity_tier_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return dashboard.amenity_tier_summary(curated(spark, tables_dir))
+    return dashboard.amenity_tier_summary(curated(spark, tables_dir, fills=[AMENITY_FILL]))
 
 
 def builder_amenity(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return dashboard.builder_amenity(curated(spark, tables_dir))
+    return dashboard.builder_amenity(curated(spark, tables_dir, fills=[AMENITY_FILL]))
 
 
 def market_status_split(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return dashboard.market_status_split(curated(spark, tables_dir))
+    return dashboard.market_status_split(curated(spark, tables_dir, fills=()))
 
 
 def top_builder_conversion(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return dashboard.top_builder_conversion(curated(spark, tables_dir))
+    return dashboard.top_builder_conversion(curated(spark, tables_dir, fills=[PRICE_FILL]))
 
 
 def buyer_distribution(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return dashboard.buyer_distribution(curated(spark, tables_dir))
+    return dashboard.buyer_distribution(curated(spark, tables_dir, fills=[PRICE_FILL]))
 
 
 def configuration_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return dashboard.configuration_summary(curated(spark, tables_dir))
+    return dashboard.configuration_summary(curated(spark, tables_dir, fills=[PRICE_FILL]))
 
 
 def channel_status_split(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return dashboard.channel_status_split(curated(spark, tables_dir))
+    return dashboard.channel_status_split(curated(spark, tables_dir, fills=()))
 
 
 def channel_share(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return dashboard.channel_share(curated(spark, tables_dir))
+    return dashboard.channel_share(curated(spark, tables_dir, fills=()))
 
 
 def channel_nri_split(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return dashboard.channel_nri_split(curated(spark, tables_dir))
+    return dashboard.channel_nri_split(curated(spark, tables_dir, fills=()))
 
 
 def possession_buyer_matrix(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return dashboard.possession_buyer_matrix(curated(spark, tables_dir))
+    return dashboard.possession_buyer_matrix(curated(spark, tables_dir, fills=[PRICE_FILL]))
 
 
 def possession_status_split(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return dashboard.possession_status_split(curated(spark, tables_dir))
+    return dashboard.possession_status_split(curated(spark, tables_dir, fills=()))
 
 
 def possession_revenue(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return dashboard.possession_revenue(curated(spark, tables_dir))
+    return dashboard.possession_revenue(curated(spark, tables_dir, fills=[PRICE_FILL]))
 
 
 def amenity_scatter(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return dashboard.amenity_scatter(curated(spark, tables_dir))
+    return dashboard.amenity_scatter(curated(spark, tables_dir, fills=[AMENITY_FILL]))
 
 
 # Measures.
 def measure_conversion_rate(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return measures.measure_conversion_rate(curated(spark, tables_dir))
+    return measures.measure_conversion_rate(curated(spark, tables_dir, fills=()))
 
 
 def measure_total_revenue(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return measures.measure_total_revenue(curated(spark, tables_dir))
+    return measures.measure_total_revenue(curated(spark, tables_dir, fills=[PRICE_FILL]))
 
 
 def measure_avg_price_per_sqft(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return measures.measure_avg_price_per_sqft(curated(spark, tables_dir))
+    return measures.measure_avg_price_per_sqft(curated(spark, tables_dir, fills=[PRICE_FILL, SIZE_FILL]))
 
 
 def measure_yoy_growth(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return measures.measure_yoy_growth(curated(spark, tables_dir))
+    return measures.measure_yoy_growth(curated(spark, tables_dir, fills=[PRICE_FILL]))
 
 
 def measure_high_amenity_conversion(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return measures.measure_high_amenity_conversion(curated(spark, tables_dir))
+    return measures.measure_high_amenity_conversion(curated(spark, tables_dir, fills=[AMENITY_FILL]))
 
 
 # Slicers and saved selections.
@@ -207,36 +216,36 @@ def slice_sales(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def slicer_values(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return filters.slicer_values(curated(spark, tables_dir))
+    return filters.slicer_values(curated(spark, tables_dir, fills=()))
 
 
 def sliced_kpis(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return filters.sliced_kpis(curated(spark, tables_dir), read_report_filters(spark, tables_dir))
+    return filters.sliced_kpis(curated(spark, tables_dir, fills=[PRICE_FILL, SIZE_FILL]), read_report_filters(spark, tables_dir))
 
 
 def sliced_yoy_growth(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return filters.sliced_yoy_growth(curated(spark, tables_dir), read_report_filters(spark, tables_dir))
+    return filters.sliced_yoy_growth(curated(spark, tables_dir, fills=[PRICE_FILL]), read_report_filters(spark, tables_dir))
 
 
 # Quality checks.
 def total_records(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return quality.total_records(curated(spark, tables_dir))
+    return quality.total_records(curated(spark, tables_dir, fills=()))
 
 
 def status_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return quality.status_counts(curated(spark, tables_dir))
+    return quality.status_counts(curated(spark, tables_dir, fills=()))
 
 
 def builder_avg_price(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return quality.builder_avg_price(curated(spark, tables_dir))
+    return quality.builder_avg_price(curated(spark, tables_dir, fills=[PRICE_FILL]))
 
 
 def status_share(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return quality.status_share(curated(spark, tables_dir))
+    return quality.status_share(curated(spark, tables_dir, fills=()))
 
 
 def builder_price_check(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return quality.builder_price_check(curated(spark, tables_dir))
+    return quality.builder_price_check(curated(spark, tables_dir, fills=[PRICE_FILL]))
 
 
 def key_null_check(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -244,7 +253,7 @@ def key_null_check(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def top_markets_by_conversion(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return quality.top_markets_by_conversion(curated(spark, tables_dir))
+    return quality.top_markets_by_conversion(curated(spark, tables_dir, fills=()))
 
 
 def null_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -257,7 +266,7 @@ def dataset_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def constraint_violations(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return quality.constraint_violations(curated(spark, tables_dir))
+    return quality.constraint_violations(curated(spark, tables_dir, fills=()))
 
 
 def post_load_checks(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, IntegerType
 
+from saleslens.functions.numeric import plain_number
 from saleslens.functions.text import null_if_token
 from saleslens.sources.schema import RAW_NAMES, RAW_SCHEMA
 
@@ -62,17 +63,21 @@ def field_by_name(header: Column, fields: Column, name: str) -> Column:
 
 def _typed(value: Column, data_type) -> Column:
     value = null_if_token(value)
-    if isinstance(data_type, (DoubleType, IntegerType)):
+    if isinstance(data_type, DoubleType):
+        return plain_number(F.trim(value))
+    if isinstance(data_type, IntegerType):
         return value.try_cast(data_type)
     return value
 
 
 def parsed_files(files: DataFrame) -> DataFrame:
-    """Per delivered file: its header names and the texts of its data records."""
+    """Per delivered file: its header names and the texts of its data records; an empty file has
+    neither."""
     records = split_records(F.col("content"))
+    first = F.try_element_at(records, F.lit(1))
     return files.select(
         "*",
-        split_fields(F.element_at(records, 1)).alias("_header"),
+        F.coalesce(F.when(first.isNotNull(), split_fields(first)), F.array().cast("array<string>")).alias("_header"),
         F.slice(records, 2, F.greatest(F.size(records) - F.lit(1), F.lit(0))).alias("_records"),
     )
 

@@ -33,8 +33,8 @@ from pyspark.sql.types import LongType, StringType, StructField, StructType, Tim
 from saleslens.plans.curation import canonicalize_text, curate_standardized, standardize_raw
 from saleslens.functions.calendar import parse_iso_date, quarter_label
 from saleslens.functions.categories import booking_flag
-from saleslens.plans.feed import ARRIVAL_ORDER, latest_records
-from saleslens.sources.feed_csv import content_digest, read_feed_records
+from saleslens.plans.feed import ARRIVAL_ORDER
+from saleslens.sources.feed_csv import content_digest, feed_file_checks, read_feed_records
 from saleslens.sources.schema import RAW_NAMES
 
 FEED_FILE_SCHEMA = StructType(
@@ -119,6 +119,14 @@ def count_bookings(rows: DataFrame, sign: int = 1) -> DataFrame:
     )
 
 
+def _previous(spark: SparkSession, path: str, batch_id: int) -> DataFrame:
+    """What the batch before wrote. Starting afresh without it would lose all earlier files."""
+    last = _version(path, batch_id - 1)
+    if not _exists(spark, last):
+        raise ValueError(f"{last} is missing; to keep another output, start the stream with new output and checkpoint folders")
+    return spark.read.parquet(last)
+
+
 class FeedProcessor:
     """The ``foreachBatch`` function: applies one micro-batch of delivered files.
 
@@ -130,7 +138,7 @@ class FeedProcessor:
         self,
         raw: DataFrame,
         outputs: FeedOutputs,
-        keep_state: bool = True,
+        keep_state: bool = False,
         keep_counts: bool = False,
         keep_curated: bool = False,
     ):
@@ -151,7 +159,10 @@ class FeedProcessor:
         if not self.keep_state:
             return
         previous = self._previous_state(spark, batch_id)
-        state, removed, added = self._merge(previous, latest_records_with_arrival(records))
+        # Files without all columns are landed but held back from the merge.
+        complete = feed_file_checks(files).where(F.size("missing_columns") == 0).select("file_name")
+        merged = records.join(complete, on="file_name", how="left_semi")
+        state, removed, added = self._merge(previous, latest_records_with_arrival(merged))
         state.write.mode("overwrite").parquet(_version(self.out.state, batch_id))
         stored = spark.read.parquet(_version(self.out.state, batch_id))
         if self.keep_counts:
@@ -171,9 +182,7 @@ class FeedProcessor:
         return files
 
     def _previous_state(self, spark: SparkSession, batch_id: int) -> DataFrame:
-        if batch_id > 0 and _exists(spark, _version(self.out.state, batch_id - 1)):
-            return spark.read.parquet(_version(self.out.state, batch_id - 1))
-        return initial_state(self.raw)
+        return _previous(spark, self.out.state, batch_id) if batch_id else initial_state(self.raw)
 
     @staticmethod
     def _merge(previous: DataFrame, incoming: DataFrame):
@@ -197,10 +206,7 @@ class FeedProcessor:
         return state, touched, winners
 
     def _update_counts(self, spark: SparkSession, batch_id: int, removed: DataFrame, added: DataFrame) -> None:
-        if batch_id > 0 and _exists(spark, _version(self.out.counts, batch_id - 1)):
-            base = spark.read.parquet(_version(self.out.counts, batch_id - 1))
-        else:
-            base = count_bookings(initial_state(self.raw))
+        base = _previous(spark, self.out.counts, batch_id) if batch_id else count_bookings(initial_state(self.raw))
         delta = count_bookings(added, 1).unionByName(count_bookings(removed, -1))
         counts = (
             base.unionByName(delta)
@@ -222,11 +228,15 @@ def latest_records_with_arrival(records: DataFrame) -> DataFrame:
 
 
 def deliveries(spark: SparkSession, drop_dir: str, files_per_batch: int = 1) -> DataFrame:
-    """The stream of delivered files in a drop folder, oldest first."""
+    """The stream of delivered files in a drop folder, oldest first.
+
+    Files may arrive with any date: by default Spark skips those a week older than the newest.
+    """
     return (
         spark.readStream.schema(FEED_FILE_SCHEMA)
         .option("maxFilesPerTrigger", files_per_batch)
         .option("latestFirst", "false")
+        .option("maxFileAge", "36500d")
         .parquet(drop_dir)
     )
 
@@ -281,5 +291,4 @@ __all__ = [
     "landed_records",
     "current_counts",
     "current_curated",
-    "latest_records",
 ]

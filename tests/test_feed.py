@@ -116,3 +116,19 @@ def test_merge_is_idempotent(spark, sf001):
     once = reports.quarterly_market_bookings(feed.upsert_feed_into_curated(raw, files))
     twice = reports.quarterly_market_bookings(feed.upsert_feed_into_curated(raw, files.unionByName(files)))
     assert once.exceptAll(twice).count() == 0 and twice.exceptAll(once).count() == 0
+
+
+def test_empty_files_and_numbers_with_a_suffix(spark):
+    # Made-up deliveries: an empty file, and sizes typed with a letter behind them.
+    header = ",".join(RAW_NAMES)
+    rows = "\n".join(",".join(size if n == "Unit_Size_Sqft" else "1" for n in RAW_NAMES) for size in ("2500d", "7.5f", " 2500.5 "))
+    at = datetime.datetime(2024, 1, 1)
+    files = spark.createDataFrame(
+        [("empty.csv", 1, at, 0, ""), ("typed.csv", 2, at, 9, f"{header}\n{rows}\n")],
+        "file_name string, delivery_id long, received_at timestamp, byte_size long, content string",
+    )
+    checks = {r["file_name"]: r for r in feed_file_checks(files).collect()}
+    assert checks["empty.csv"]["records"] == 0 and checks["empty.csv"]["missing_columns"] == list(RAW_NAMES)
+    assert checks["typed.csv"]["records"] == 3 and not checks["typed.csv"]["missing_columns"]
+    sizes = [r["Unit_Size_Sqft"] for r in read_feed_records(files).orderBy("record_no").collect()]
+    assert sizes == [None, None, 2500.5]
