@@ -83,14 +83,16 @@ def amenity_bucket(column: str = "Amenity_Score") -> Column:
     return round_half_up(exact_decimal(F.col(column)), 1)
 
 
-def all_pairs(df: DataFrame, left: str, right: str, counts: DataFrame) -> DataFrame:
-    """Every (left, right) pair of values present in ``df``, with ``counts`` joined on the pair.
+def all_pairs(cells: DataFrame, left: str, right: str) -> DataFrame:
+    """Every (left, right) pair of values in ``cells``, an aggregate with one row per pair found.
 
-    The right-hand values form one sorted array computed once by a scalar subquery and exploded
-    against each left-hand group, so there is no cross join. Pairs absent from ``counts`` get
-    nulls, which callers turn into zeros.
+    Pairs that are absent get nulls in the other columns. Each left-hand value gathers its cells
+    and looks up all right-hand values in them, so the aggregate is computed once. The cells
+    grow with the number of distinct values, not with sales.
     """
-    right_values = df.agg(F.sort_array(F.collect_set(F.col(right)))).scalar()
-    lefts = df.select(left).distinct()
-    grid = lefts.select(F.col(left), F.explode(right_values).alias(right))
-    return grid.join(counts, on=[left, right], how="left")
+    others = [c for c in cells.columns if c not in (left, right)]
+    gathered = cells.groupBy(left).agg(F.collect_list(F.struct(right, *others)).alias("_cells"))
+    rights = F.array_distinct(F.flatten(F.collect_list(f"_cells.{right}").over(Window.partitionBy())))
+    grid = gathered.withColumn("_rights", rights).select(left, "_cells", F.explode("_rights").alias(right))
+    found = F.get(F.filter("_cells", lambda c: c[right].eqNullSafe(F.col(right))), F.lit(0))
+    return grid.select(left, right, *[found[c].alias(c) for c in others])

@@ -16,11 +16,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StringType
 
-from saleslens.functions.calendar import parse_iso_date, quarter_label
+from saleslens.functions.calendar import ISO_DATE, parse_date, quarter_label
 from saleslens.functions.categories import amenity_tier, booking_flag, nri_flag, price_segment
 from saleslens.functions.numeric import nan_to_null, plain_number, price_number_text, round_half_even
-from saleslens.functions.text import canonical_configuration, canonical_label, null_if_token
+from saleslens.functions.text import canonical_configuration, canonical_label, null_if_token, strip
 from saleslens.operators.fill import GroupFill, apply_group_fills, group_medians
+from saleslens.plans.sqltext import NULL_TOKENS_SQL, WS, round_even_sql, strip_sql, title_sql
 from saleslens.sources.schema import CURATED_NAMES, FEATURE_COLUMNS, RAW_NAMES, RAW_SCHEMA, RENAMES, conform
 
 # The three fills, named as in the audit table of medians.
@@ -132,7 +133,7 @@ def handle_nulls(normalized: DataFrame, median_method: str = "exact") -> DataFra
 def add_features(df: DataFrame) -> DataFrame:
     """Append the eight derived columns to filled rows."""
     price, size = F.col("Ticket_Price_Cr"), F.col("Unit_Size_Sqft")
-    sale_date = parse_iso_date(F.col("Purchase_Quarter"))
+    sale_date = parse_date(F.col("Purchase_Quarter"))
     per_sqft = F.when(size != F.lit(0.0), round_half_even((price * F.lit(100.0)) / size, 4))
     return (
         df.withColumn("Purchase_Quarter", sale_date)
@@ -196,11 +197,20 @@ def imputation_medians(raw: DataFrame, median_method: str = "exact") -> DataFram
     return group_medians(prepared, fills, median_method)
 
 
+def recover_sale_dates(raw: DataFrame, formats: Sequence[str] = (ISO_DATE, "DD/MM/YYYY")) -> DataFrame:
+    """The sales whose date text the curation can't read, with the date that ``formats`` give.
+
+    White space around the text is ignored, and the first format that gives a valid date wins.
+    ``Sale_Date`` is null where none does.
+    """
+    unread = standardize_raw(raw).where(parse_date(F.col("Purchase_Quarter")).isNull())
+    dated = unread.withColumn("Sale_Date", parse_date(strip(F.col("Purchase_Quarter")), formats))
+    label = quarter_label(F.quarter("Sale_Date"), F.year("Sale_Date"))
+    return dated.select("Property_ID", "Purchase_Quarter", "Sale_Date", label.alias("Quarter_Label"))
+
 
 def _curation_ctes() -> str:
     """Common table expressions of the reference SQL: each stage of the curation as a view."""
-    from saleslens.plans.sqltext import NULL_TOKENS_SQL, WS, round_even_sql, strip_sql, title_sql
-
     std_cols = []
     for f in RAW_SCHEMA.fields:
         n, t = f.name, f.dataType.simpleString()
@@ -305,6 +315,14 @@ SELECT l.target AS target, l.g AS group_value, count(*) AS row_count, count(l.v)
 FROM long_values l LEFT JOIN med m ON m.target = l.target AND m.g = l.g
 WHERE l.g IS NOT NULL
 GROUP BY l.target, l.g"""
+RECOVER_SALE_DATES_SQL = f"""WITH {_curation_ctes()},
+recovered AS (
+  SELECT Property_ID, Purchase_Quarter, CAST(CASE
+    WHEN regexp_full_match(t, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}') THEN try_strptime(t, '%Y-%m-%d')
+    WHEN regexp_full_match(t, '[0-9]{{2}}/[0-9]{{2}}/[0-9]{{4}}') THEN try_strptime(t, '%d/%m/%Y') END AS DATE) AS Sale_Date
+  FROM (SELECT *, {strip_sql("Purchase_Quarter")} AS t FROM featured WHERE sale_date IS NULL)
+)
+SELECT *, coalesce('Q' || quarter(Sale_Date) || '-' || year(Sale_Date), 'Q<NA>-<NA>') AS Quarter_Label FROM recovered"""
 
 
 def with_curated(select_sql: str) -> str:

@@ -7,7 +7,7 @@ A null group value forms its own group, and every breakdown sums back to the hea
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from saleslens.plans.curation import with_curated
@@ -182,12 +182,11 @@ def configuration_summary(t: DataFrame) -> DataFrame:
 def channel_status_split(t: DataFrame) -> DataFrame:
     """Sales for every (channel, booking status) pair, absent pairs 0, with the share of the channel."""
     counts = t.groupBy("Sales_Channel", "Booking_Status").agg(rows().alias("_count"))
-    grid = all_pairs(t, "Sales_Channel", "Booking_Status", counts)
-    channel_rows = t.groupBy("Sales_Channel").agg(rows().alias("_channel_rows"))
+    channel_rows = F.sum("Count").over(Window.partitionBy("Sales_Channel"))
     return (
-        grid.join(channel_rows, on="Sales_Channel", how="left")
+        all_pairs(counts, "Sales_Channel", "Booking_Status")
         .withColumn("Count", F.coalesce(F.col("_count"), F.lit(0).cast("long")))
-        .withColumn("Pct_Of_Channel", percent_half_up(F.col("Count"), F.col("_channel_rows"), 1))
+        .withColumn("Pct_Of_Channel", percent_half_up(F.col("Count"), channel_rows, 1))
         .select("Sales_Channel", "Booking_Status", "Count", "Pct_Of_Channel")
         .orderBy("Sales_Channel", "Booking_Status")
     )
@@ -216,7 +215,7 @@ def possession_buyer_matrix(t: DataFrame) -> DataFrame:
     cells = t.groupBy("Buyer_Type", "Possession_Status").agg(
         rows().alias("_count"), rounded_sum(PRICE, 0).alias("_revenue")
     )
-    grid = all_pairs(t, "Buyer_Type", "Possession_Status", cells)
+    grid = all_pairs(cells, "Buyer_Type", "Possession_Status")
     absent = F.col("_count").isNull()
     return (
         grid.withColumn("Count", F.coalesce(F.col("_count"), F.lit(0).cast("long")))

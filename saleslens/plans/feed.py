@@ -12,7 +12,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from saleslens.plans.curation import curate_standardized, standardize_raw
-from saleslens.session import materialize
+from saleslens.session import store_table
+from saleslens.sources import catalog
 from saleslens.sources.feed_csv import drop_redeliveries, feed_file_checks, read_feed_records
 from saleslens.sources.schema import RAW_NAMES
 
@@ -70,8 +71,14 @@ def upsert_feed_into_curated(raw: DataFrame, files: DataFrame, median_method: st
     """The curated table rebuilt from the raw sales merged with the feed.
 
     Running it again over the same files gives the same table, and byte-identical re-deliveries
-    change nothing. The merged raw rows are written once to the checkpoint folder, because the
+    change nothing. The merged raw rows are written once to the shared folder, because the
     curation reads them twice (medians, then fills) and the feed parsing should run once.
     """
-    merged = materialize(merged_raw_rows(raw, files))
+    merged = store_table(merged_raw_rows(raw, files), "merged-sales")
     return curate_standardized(merged, median_method)
+
+
+def refresh_curated_table(raw: DataFrame, files: DataFrame, table: str) -> DataFrame:
+    """Replace the stored curated table with the merged result, and read it back."""
+    catalog.load_table(upsert_feed_into_curated(raw, files), table, mode="replace")
+    return catalog.read_table(raw.sparkSession, table)

@@ -7,15 +7,17 @@ except where a measure must see rows that a selection hides (year over year, the
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from saleslens.operators.measures import PRICE, conversion_fraction, exact_sum, unrounded_mean, unrounded_sum
 from saleslens.plans.curation import with_curated
 from saleslens.plans.sqltext import exact_sum_sql
 
+TIER = "Amenity_Tier"
+
 
 def measure_conversion_rate(t: DataFrame, by: Sequence[str] = ("Micro_Market", "Quarter_Label")) -> DataFrame:
     """Primary rows / all rows per group; blank (null) when a group has no primary sale."""
@@ -77,17 +79,27 @@ def measure_yoy_growth(t: DataFrame, by: Sequence[str] = ("Builder",)) -> DataFr
     return year_over_year(quarterly_revenue(t, by), by).orderBy(*by, "Year", "Quarter_Number")
 
 
-def measure_high_amenity_conversion(t: DataFrame, by: Sequence[str] = ("Builder",)) -> DataFrame:
+def measure_high_amenity_conversion(
+    t: DataFrame, by: Sequence[str] = ("Builder",), selection: Mapping[str, Sequence[str]] | None = None
+) -> DataFrame:
     """Primary share among premium-tier sales per group, whatever tier selection is active.
 
-    Pass the table before any tier restriction: the tier condition replaces it. Groups with no
-    premium sale, or no premium primary sale, get null.
+    ``selection`` maps columns to the chosen values. The measure's own tier condition replaces a
+    choice of tiers, while other choices apply. Grouping by tier repeats the value for each tier.
+    Groups with no premium sale, or no premium primary sale, get null.
     """
-    premium = F.col("Amenity_Tier") == F.lit("Premium")
-    premium_rows = F.count_if(premium)
-    premium_primary = F.count_if(premium & (F.col("Booking_Flag") == F.lit(1)))
-    value = F.when(premium_primary > 0, premium_primary.cast("double") / premium_rows.cast("double"))
-    return t.groupBy(*by).agg(value.alias("High_Amenity_Conversion"))
+    for column, values in (selection or {}).items():
+        if column != TIER:
+            t = t.where(F.col(column).isin(list(values)))
+    premium = F.col(TIER) == F.lit("Premium")
+    parts = t.groupBy(*by).agg(
+        F.count_if(premium).alias("_premium"), F.count_if(premium & (F.col("Booking_Flag") == F.lit(1))).alias("_primary")
+    )
+    if TIER in by:
+        others = Window.partitionBy(*[c for c in by if c != TIER])
+        parts = parts.withColumns({c: F.sum(c).over(others) for c in ("_premium", "_primary")})
+    value = F.when(F.col("_primary") > 0, F.col("_primary") / F.col("_premium"))
+    return parts.select(*by, value.alias("High_Amenity_Conversion"))
 
 
 # Reference SQL (DuckDB) for each measure at its default grain, over the raw export.

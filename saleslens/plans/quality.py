@@ -193,7 +193,8 @@ def post_load_checks(t: DataFrame) -> DataFrame:
     """The five checks that follow every load, as one long table (check, group_key, metric, value).
 
     Each check equals its own job (``total_records``, ``status_share``, ``builder_price_check``,
-    ``key_null_check``, ``top_markets_by_conversion``), rolled up from :func:`check_cells`.
+    ``key_null_check``, ``top_markets_by_conversion``), rolled up from :func:`check_cells`. On an
+    empty table the three checks by group report a count of 0 for a null group.
     """
 
     def long(df: DataFrame, check: str, key: str | None, metrics: list[str]) -> DataFrame:
@@ -230,8 +231,18 @@ def post_load_checks(t: DataFrame) -> DataFrame:
         "conversion_pct", percent_half_up(F.col("primary_bookings"), F.col("total_units"), 2)
     )
     markets = top_k(per_market, 5, [F.col("conversion_pct").desc_nulls_last(), F.col("Micro_Market").asc_nulls_last()])
+    no_groups = (("status_share", "count"), ("builder_price", "units"), ("market_conversion", "total_units"))
+    no_group = F.lit(None).cast("string").alias("group_key")
+    empty = count.where(F.col("count") == 0).select(
+        F.inline(
+            F.array(
+                *[F.struct(F.lit(c).alias("check"), no_group, F.lit(m).alias("metric"), F.lit(0.0).alias("value")) for c, m in no_groups]
+            )
+        )
+    )
     return (
         long(count, "total_rows", None, ["count"])
+        .unionByName(empty)
         .unionByName(long(shares, "status_share", "Booking_Status", ["count", "pct"]))
         .unionByName(long(per_builder, "builder_price", "Builder", ["avg_price_cr", "total_revenue_cr", "units"]))
         .unionByName(

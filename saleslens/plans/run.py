@@ -12,7 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from saleslens.operators.fill import GroupFill
-from saleslens.plans import curation, dashboard, feed, filters, measures, quality, refresh, reports
+from saleslens.plans import curation, dashboard, feed, filters, history, insights, keyed_load, measures, quality, refresh, reports
 from saleslens.plans.curation import ALL_FILLS, AMENITY_FILL, PRICE_FILL, SIZE_FILL
 from saleslens.session import shared_output_dir
 from saleslens.sources import catalog, clustered, csv_files
@@ -62,6 +62,10 @@ def imputation_medians(spark: SparkSession, tables_dir: str) -> DataFrame:
     return curation.imputation_medians(read_raw_sales(spark, tables_dir))
 
 
+def recover_sale_dates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return curation.recover_sale_dates(read_raw_sales(spark, tables_dir))
+
+
 # Reports.
 def quarterly_market_bookings(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reports.quarterly_market_bookings(curated(spark, tables_dir, fills=()))
@@ -209,6 +213,15 @@ def measure_high_amenity_conversion(spark: SparkSession, tables_dir: str) -> Dat
     return measures.measure_high_amenity_conversion(curated(spark, tables_dir, fills=[AMENITY_FILL]))
 
 
+# Analyses.
+def builder_price_benchmark(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return insights.builder_price_benchmark(curated(spark, tables_dir, fills=[PRICE_FILL, SIZE_FILL]))
+
+
+def booking_drivers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return insights.booking_drivers(curated(spark, tables_dir, fills=[PRICE_FILL, AMENITY_FILL]))
+
+
 # Slicers and saved selections.
 def slice_sales(spark: SparkSession, tables_dir: str) -> DataFrame:
     """With no selection a slice is the whole curated table."""
@@ -283,7 +296,17 @@ def validate_feed_files(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def upsert_feed_into_curated(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return feed.upsert_feed_into_curated(read_raw_sales(spark, tables_dir), read_feed_files(spark, tables_dir))
+    """Merge the feed, replace the stored curated table and read it back."""
+    raw, files = read_raw_sales(spark, tables_dir), read_feed_files(spark, tables_dir)
+    return feed.refresh_curated_table(raw, files, _new_table_name("curated_sales"))
+
+
+def sale_version_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return history.sale_version_history(read_raw_sales(spark, tables_dir), read_feed_files(spark, tables_dir))
+
+
+def restated_revenue(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return history.restated_revenue(read_raw_sales(spark, tables_dir), read_feed_files(spark, tables_dir))
 
 
 # Sinks: each writes to a new folder or table and returns what was stored, read back.
@@ -317,6 +340,11 @@ def read_curated_table(spark: SparkSession, tables_dir: str) -> DataFrame:
     return load_curated_table(spark, tables_dir)
 
 
+def load_keyed_table(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Load the rows that keep the table rules into a new table, and quarantine the others."""
+    table = _new_table_name("keyed_sales")
+    return keyed_load.load_keyed_table(curated(spark, tables_dir), table, f"{table}_quarantine")
+
 
 def dashboard_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rebuild all dashboard datasets and measures into a new folder; list what was written."""

@@ -40,6 +40,16 @@ def materialize(df: DataFrame) -> DataFrame:
     return stored
 
 
+def store_table(df: DataFrame, purpose: str) -> DataFrame:
+    """Write ``df`` once as Parquet in the shared folder and read it back.
+
+    Unlike a checkpoint, later readers fetch only the columns that they use.
+    """
+    path = shared_output_dir(df.sparkSession, purpose)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def balance_small_input(df: DataFrame) -> DataFrame:
     """Spread a scan over the cluster's cores when it arrives in fewer splits than that.
 

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from saleslens.sources.schema import CURATED_SCHEMA, conform
@@ -20,10 +22,14 @@ def load_table(t: DataFrame, table: str, mode: str = "replace", fmt: str = "parq
     conform(t, CURATED_SCHEMA).write.mode(_MODES[mode]).format(fmt).saveAsTable(table)
 
 
-def read_table(spark: SparkSession, table: str, query: str | None = None) -> DataFrame:
-    """The loaded table, whole; ``query`` is an optional SQL filter (a WHERE condition)."""
+def read_table(
+    spark: SparkSession, table: str, query: str | None = None, columns: Sequence[str] | None = None
+) -> DataFrame:
+    """The loaded table, whole; ``query`` is an optional SQL filter (a WHERE condition), and
+    ``columns`` are optional SQL expressions to select."""
     df = spark.table(table)
-    return df.where(query) if query else df
+    df = df.where(query) if query else df
+    return df.selectExpr(*columns) if columns else df
 
 
 def load_jdbc(
@@ -37,6 +43,18 @@ def load_jdbc(
     conform(t, CURATED_SCHEMA).write.mode(_MODES[mode]).jdbc(url, table, properties=opts)
 
 
-def read_jdbc(spark: SparkSession, url: str, table: str, properties: dict[str, str] | None = None) -> DataFrame:
-    """Read a table (or a ``(SELECT ...) alias`` query) back over JDBC."""
+def read_jdbc(
+    spark: SparkSession,
+    url: str,
+    table: str,
+    properties: dict[str, str] | None = None,
+    predicates: Sequence[str] | None = None,
+) -> DataFrame:
+    """Read a table (or a ``(SELECT ...) alias`` query) back over JDBC.
+
+    One task reads it all unless ``predicates`` are given: each is a WHERE condition that one
+    task reads, such as one per quarter. Together they must cover every row once.
+    """
+    if predicates:
+        return spark.read.jdbc(url, table, predicates=list(predicates), properties=properties or {})
     return spark.read.jdbc(url, table, properties=properties or {})

@@ -20,13 +20,13 @@ def write_clustered(t: DataFrame, path: str, partitions: int | None = None, max_
 
     Range partitioning on (quarter, filter columns) gives balanced tasks even when one quarter
     or builder holds most rows, unlike hashing on the quarter alone; each task then writes
-    sorted runs into the folders of the quarters it covers.
+    sorted runs into the folders of the quarters it covers. Project_ID comes last in the order,
+    so that rows equal on all filter columns can still be split over tasks.
     """
+    order = (SPLIT_COLUMN, *SORT_COLUMNS, "Project_ID")
     spark = t.sparkSession
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    ordered = conform(t, CURATED_SCHEMA).repartitionByRange(n, SPLIT_COLUMN, *SORT_COLUMNS).sortWithinPartitions(
-        SPLIT_COLUMN, *SORT_COLUMNS
-    )
+    ordered = conform(t, CURATED_SCHEMA).repartitionByRange(n, *order).sortWithinPartitions(*order)
     (
         ordered.write.mode("overwrite")
         .option("maxRecordsPerFile", max_records_per_file)

@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+from collections import defaultdict
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from saleslens.functions.calendar import format_iso_date
-from saleslens.sources.schema import CURATED_TEXT_SCHEMA, RAW_SCHEMA
+from saleslens.sources.schema import CURATED_TEXT_SCHEMA, RAW_SCHEMA, conform
 
 # Writer and reader options that make a CSV round trip exact: values keep leading and trailing
 # spaces, quotes are doubled, quoted fields may hold line breaks, a null is an empty field and
@@ -45,13 +48,16 @@ def read_curated_csv(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(CURATED_TEXT_SCHEMA).options(**READ_OPTIONS).csv(path)
 
 
-def read_raw_csv(spark: SparkSession, path: str) -> DataFrame:
-    """Read a raw sale export CSV, binding its columns by header name.
+def read_raw_csv(spark: SparkSession, path: str, multi_line: bool = True) -> DataFrame:
+    """Read a raw sale export (a CSV file or folder), binding columns by each file's header.
 
     Every value is read as text and cast by name to the declared raw schema, so header order
     does not matter and a value that does not fit becomes null. A missing path is an error.
+    Files with the same header are read together. Without ``multi_line`` a large file is split
+    over tasks, but no value may then hold a line break.
     """
-    from saleslens.sources.schema import conform
-
-    text = spark.read.options(**READ_OPTIONS).option("inferSchema", "false").csv(path)
-    return conform(text, RAW_SCHEMA)
+    reader = spark.read.options(**READ_OPTIONS).option("multiLine", multi_line)
+    same_header = defaultdict(list)
+    for file in reader.csv(path).inputFiles():
+        same_header[tuple(reader.csv(file).columns)].append(file)
+    return reduce(DataFrame.unionByName, [conform(reader.csv(files), RAW_SCHEMA) for files in same_header.values()])

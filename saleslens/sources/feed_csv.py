@@ -100,17 +100,18 @@ def read_feed_records(files: DataFrame, keep: tuple[str, ...] = ("file_name", "r
     return exploded.select(*keep, (F.col("_pos") + F.lit(1)).cast("long").alias("record_no"), *cols)
 
 
-def feed_file_checks(files: DataFrame) -> DataFrame:
+def feed_file_checks(files: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """Per delivered file: records, raw columns missing from the header, extra header names,
     records with fewer fields than the header, and the earlier byte-identical copy it repeats.
+    ``keep`` names further columns of ``files`` to return.
     """
     per_file = parsed_files(files)
     raw_names = F.array(*[F.lit(n) for n in RAW_NAMES])
     header = F.col("_header")
     checked = per_file.select(
         "file_name",
-        "received_at",
-        "content",
+        *keep,
+        content_digest(F.col("content")).alias("_content"),
         F.size("_records").cast("long").alias("records"),
         F.filter(raw_names, lambda n: ~F.array_contains(header, n)).alias("missing_columns"),
         F.filter(header, lambda h: ~F.array_contains(raw_names, h)).alias("extra_columns"),
@@ -120,10 +121,10 @@ def feed_file_checks(files: DataFrame) -> DataFrame:
     )
     firsts = first_copies(files)
     return (
-        checked.withColumn("_digest", content_digest(F.col("content")))
-        .join(firsts, on="_digest", how="left")
+        checked.join(firsts, F.col("_content") == F.col("_digest"), "left")
         .select(
             "file_name",
+            *keep,
             "records",
             "missing_columns",
             "extra_columns",

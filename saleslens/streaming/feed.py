@@ -7,6 +7,7 @@ order and every micro-batch goes through ``foreachBatch``:
 * **landing**: new files are parsed into raw records, except files byte-identical to a file
   landed earlier (or earlier in the same batch); records and a manifest of landed files are
   appended;
+* **checks**: the header and record figures of every file are stored beside its records;
 * **state**: the merged raw rows (raw export plus the newest record per Property_ID) are
   updated, last writer wins by arrival order;
 * **quarterly counts**: bookings per (quarter, locality) are updated by the difference the
@@ -31,7 +32,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import LongType, StringType, StructField, StructType, TimestampType
 
 from saleslens.plans.curation import canonicalize_text, curate_standardized, standardize_raw
-from saleslens.functions.calendar import parse_iso_date, quarter_label
+from saleslens.functions.calendar import parse_date, quarter_label
 from saleslens.functions.categories import booking_flag
 from saleslens.plans.feed import ARRIVAL_ORDER
 from saleslens.sources.feed_csv import content_digest, feed_file_checks, read_feed_records
@@ -47,6 +48,8 @@ FEED_FILE_SCHEMA = StructType(
     ]
 )
 LANDED_COLUMNS = ("file_name", "received_at", "record_no", *RAW_NAMES, "delivery_id")
+FILE_KEYS = ("delivery_id", "received_at")
+CHECK_COLUMNS = ("file_name", *FILE_KEYS, "records", "missing_columns", "extra_columns", "short_records", "duplicate_of")
 COUNT_KEYS = ("Quarter_Label", "Micro_Market")
 
 
@@ -64,6 +67,10 @@ class FeedOutputs:
     def manifest(self) -> str:
         return os.path.join(self.root, "landed_files")
 
+    @property
+    def checks(self) -> str:
+        return os.path.join(self.root, "file_checks")
+
     @property
     def state(self) -> str:
         return os.path.join(self.root, "merged_raw")
@@ -103,7 +110,7 @@ def booking_cells(rows: DataFrame) -> DataFrame:
     None of the three depends on a filled median, so counts never need the full curation.
     """
     canon = canonicalize_text(rows.select(*RAW_NAMES))
-    sale_date = parse_iso_date(F.col("Purchase_Quarter"))
+    sale_date = parse_date(F.col("Purchase_Quarter"))
     return canon.select(
         quarter_label(F.quarter(sale_date), F.year(sale_date)).alias("Quarter_Label"),
         "Micro_Market",
@@ -150,7 +157,9 @@ class FeedProcessor:
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        files = self._new_first_copies(spark, batch, batch_id)
+        earlier = self._landed_before(spark, batch_id)
+        self._check_files(batch, earlier).write.mode("overwrite").parquet(_version(self.out.checks, batch_id))
+        files = self._new_first_copies(batch, earlier)
         records = read_feed_records(files, keep=("file_name", "received_at", "delivery_id"))
         records.select(*LANDED_COLUMNS).write.mode("overwrite").parquet(_version(self.out.records, batch_id))
         files.select("file_name", "received_at", "delivery_id", "_digest").write.mode("overwrite").parquet(
@@ -171,15 +180,29 @@ class FeedProcessor:
             curated = curate_standardized(stored.select(*RAW_NAMES))
             curated.write.mode("overwrite").parquet(_version(self.out.curated, batch_id))
 
-    def _new_first_copies(self, spark: SparkSession, batch: DataFrame, batch_id: int) -> DataFrame:
+    def _landed_before(self, spark: SparkSession, batch_id: int) -> DataFrame | None:
+        """File name and digest of each content landed by earlier batches."""
+        if batch_id == 0 or not _exists(spark, self.out.manifest):
+            return None
+        return spark.read.parquet(self.out.manifest).where(F.col("batch_id") < batch_id).select("_digest", "file_name")
+
+    @staticmethod
+    def _check_files(batch: DataFrame, earlier: DataFrame | None) -> DataFrame:
+        """Checks per delivered file. A copy names the file that landed first."""
+        checks = feed_file_checks(batch.withColumn("_own", content_digest(F.col("content"))), keep=(*FILE_KEYS, "_own"))
+        if earlier is not None:
+            landed = earlier.select(F.col("_digest").alias("_own"), F.col("file_name").alias("_landed"))
+            repeats = F.coalesce("_landed", "duplicate_of")
+            checks = checks.join(landed, "_own", "left").withColumn("duplicate_of", repeats)
+        return checks.select(*CHECK_COLUMNS)
+
+    @staticmethod
+    def _new_first_copies(batch: DataFrame, earlier: DataFrame | None) -> DataFrame:
         """Files of the batch that are the first delivery of their content."""
         files = batch.withColumn("_digest", content_digest(F.col("content")))
         firsts = files.groupBy("_digest").agg(F.min_by("file_name", F.struct("received_at", "file_name")).alias("_first"))
         files = files.join(firsts, on="_digest").where(F.col("file_name") == F.col("_first")).drop("_first")
-        if batch_id > 0 and _exists(spark, self.out.manifest):
-            earlier = spark.read.parquet(self.out.manifest).where(F.col("batch_id") < batch_id).select("_digest")
-            files = files.join(earlier, on="_digest", how="left_anti")
-        return files
+        return files if earlier is None else files.join(earlier, on="_digest", how="left_anti")
 
     def _previous_state(self, spark: SparkSession, batch_id: int) -> DataFrame:
         return _previous(spark, self.out.state, batch_id) if batch_id else initial_state(self.raw)
@@ -272,6 +295,11 @@ def landed_records(spark: SparkSession, output_dir: str) -> DataFrame:
     return spark.read.parquet(FeedOutputs(output_dir).records).select(*LANDED_COLUMNS)
 
 
+def landed_file_checks(spark: SparkSession, output_dir: str) -> DataFrame:
+    """The header and record figures of every file delivered so far, copies included."""
+    return spark.read.parquet(FeedOutputs(output_dir).checks).select(*CHECK_COLUMNS)
+
+
 def current_counts(spark: SparkSession, output_dir: str) -> DataFrame:
     """The latest quarterly booking counts per (quarter, locality)."""
     return _latest_version(spark, FeedOutputs(output_dir).counts).select(*COUNT_KEYS, "Booking_Count", "Primary_Bookings")
@@ -280,15 +308,3 @@ def current_counts(spark: SparkSession, output_dir: str) -> DataFrame:
 def current_curated(spark: SparkSession, output_dir: str) -> DataFrame:
     """The latest stored curated table."""
     return _latest_version(spark, FeedOutputs(output_dir).curated)
-
-
-__all__ = [
-    "FEED_FILE_SCHEMA",
-    "FeedOutputs",
-    "FeedProcessor",
-    "deliveries",
-    "start_feed_stream",
-    "landed_records",
-    "current_counts",
-    "current_curated",
-]

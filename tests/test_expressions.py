@@ -5,7 +5,7 @@ from fractions import Fraction
 import pytest
 from pyspark.sql import functions as F
 
-from saleslens.functions.calendar import parse_iso_date, quarter_label
+from saleslens.functions.calendar import parse_date, quarter_label
 from saleslens.functions.categories import amenity_tier, booking_flag, nri_flag, price_segment
 from saleslens.functions.numeric import parse_price_crores, percent_half_up, ratio_half_up, round_half_even
 from saleslens.functions.text import canonical_configuration, canonical_label, null_if_token, strip, title_case
@@ -97,7 +97,7 @@ def test_dates_and_labels(spark):
         "2023-01-01": ("2023-01-01", "Q1-2023"),
         None: (None, "Q<NA>-<NA>"),
     }
-    d = parse_iso_date(F.col("v"))
+    d = parse_date(F.col("v"))
     df = one_column(spark, list(cases)).select("v", d.cast("string").alias("d"), quarter_label(F.quarter(d), F.year(d)).alias("q"))
     assert {r.v: (r.d, r.q) for r in df.collect()} == cases
 

@@ -2,10 +2,10 @@
 
 import pytest
 
-from saleslens.plans import curation, dashboard, filters, measures, quality, reports, run
+from saleslens.plans import curation, dashboard, filters, insights, keyed_load, measures, quality, reports, run
 from tests.helpers import assert_same
 
-MODULES = (curation, reports, dashboard, measures, quality, filters, run)
+MODULES = (curation, reports, dashboard, measures, quality, filters, insights, keyed_load, run)
 
 
 def reference_statements():
@@ -32,11 +32,15 @@ ODD_CHECKED = (
     "post_load_checks",
     "null_profile",
     "possession_buyer_matrix",
+    "load_keyed_table",
+    "recover_sale_dates",
+    "builder_price_benchmark",
+    "booking_drivers",
 )
 
 
 def test_every_reference_statement_has_a_job():
-    assert len(STATEMENTS) >= 59
+    assert len(STATEMENTS) >= 63
 
 
 @pytest.mark.parametrize("name", sorted(STATEMENTS))

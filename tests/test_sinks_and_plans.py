@@ -59,12 +59,23 @@ def test_report_scan_reads_only_needed_columns(spark, sf001):
     assert "Buyer_Comments" not in plan.split("ReadSchema")[-1].split("\n")[0]
 
 
+def _scans(node) -> int:
+    """Scans of the raw export under a plan node, looking into adaptive plans and their stages."""
+    kind = node.getClass().getSimpleName()
+    if kind == "AdaptiveSparkPlanExec":
+        return _scans(node.executedPlan())
+    if kind.endswith("QueryStageExec"):
+        return _scans(node.plan())
+    if kind == "FileSourceScanExec":
+        return int("housing_sales_raw" in node.toString())
+    children = node.children()
+    return 0 if kind == "ReusedExchangeExec" else sum(_scans(children.apply(i)) for i in range(children.size()))
+
+
 def _raw_scans_in_final_plan(df) -> int:
     """Scans of the raw export in the executed (final adaptive) plan of ``df``."""
-    qe = df._jdf.queryExecution()
     df._jdf.collect()
-    final = qe.executedPlan().toString().split("== Initial Plan ==")[0]
-    return sum(1 for line in final.splitlines() if "FileScan parquet" in line and "housing_sales_raw" in line)
+    return _scans(df._jdf.queryExecution().executedPlan())
 
 
 def test_multi_part_reports_read_the_sales_once(spark, sf001):
