@@ -68,3 +68,13 @@ def test_constraint_report_always_has_null_rows(spark, odd):
     kinds = [r.violation for r in rows]
     assert kinds.count("null_id") == kinds.count("null_market") == kinds.count("null_builder") == 1
     assert any(k == "duplicate_id" for k in kinds)
+
+
+def test_revenue_matrix_holds_the_long_form(spark, odd):
+    t = run.curated(spark, odd).select("Builder", "Quarter_Label", "Year", "Quarter_Number", "Ticket_Price_Cr").persist()
+    exact = F.round(F.sum(F.col("Ticket_Price_Cr").cast("decimal(24,4)")), 0).cast("double")
+    long = {(r[0], r[1]): r[2] for r in t.groupBy("Builder", "Quarter_Label").agg(exact).collect()}
+    wide = dashboard.builder_quarter_matrix(t).collect()
+    got = {(r.Builder, q): v for r in wide for q, v in r.asDict().items() if q != "Builder" and v is not None}
+    assert got == {k: v for k, v in long.items() if v is not None}
+    t.unpersist()
