@@ -9,7 +9,7 @@ where it stands in the original.
 from __future__ import annotations
 
 import re
-from bisect import bisect_right
+from bisect import bisect_left, bisect_right
 from collections.abc import Iterator
 
 import pandas as pd
@@ -157,8 +157,11 @@ def find_personal_data(text: str | None) -> tuple[dict[str, list[Span]], dict[st
         return base, {kind: [] for kind in KINDS}
     hidden = {}
     for kind, spans in find_identifiers(clear.text).items():
+        plain = base[kind]
+        starts, ends = [start for start, _ in plain], [end for _, end in plain]
         mapped = (clear.source_span(*span) for span in spans)
-        hidden[kind] = [s for s in mapped if not any(s[0] < b[1] and b[0] < s[1] for b in base[kind])]
+        # Plain spans are in order: none is in the way if all that start before the end are over.
+        hidden[kind] = [s for s in mapped if bisect_left(starts, s[1]) == bisect_right(ends, s[0])]
     return base, hidden
 
 

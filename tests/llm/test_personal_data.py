@@ -62,8 +62,15 @@ def test_prose_is_left_alone():
         assert not any(base.values()) and not any(hidden.values()), text
 
 
+def test_disguised_spans_stand_clear_of_plain_ones():
+    text = "a@b.co, jo at ex dot org, c@d.eu"
+    base, hidden = pd_.find_personal_data(text)
+    assert [text[a:b] for a, b in base["email"]] == ["a@b.co", "c@d.eu"]
+    assert [text[a:b] for a, b in hidden["email"]] == ["jo at ex dot org"]
+
+
 def test_long_runs_take_linear_time():
-    for text in ("1" * 300_000, "a" * 300_000, "a." * 100_000 + "@", "one " * 50_000, "dot " * 50_000, "a dot " * 50_000, "+1" + "(" * 100_000):
+    for text in ("1" * 300_000, "a" * 300_000, "a." * 100_000 + "@", "one " * 50_000, "dot " * 50_000, "a dot " * 50_000, "+1" + "(" * 100_000, "a@b.co " * 50_000 + "jo at ex dot org"):
         pd_.find_personal_data(text)
 
 
