@@ -3,10 +3,12 @@
 import os
 import tempfile
 
+import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
-from saleslens.plans import reports, run
+from saleslens.plans import refresh, reports, run
 from saleslens.sources import catalog, clustered, csv_files
+from tests.helpers import rows_of
 
 
 def same(a, b):
@@ -34,6 +36,27 @@ def test_clustered_layout_prunes_quarters(spark, odd):
     assert same(one, t.where(F.col("Quarter_Label") == "Q2-2024"))
 
 
+def test_clustered_files_are_sorted_by_the_filter_columns(spark, sf001, tmp_path):
+    clustered.write_clustered(run.curated(spark, sf001), f"{tmp_path}/out", partitions=3)
+    files = list(tmp_path.glob("out/*/*.parquet"))
+    assert files
+    for file in files:
+        columns = pq.ParquetFile(file).read(columns=list(clustered.SORT_COLUMNS)).to_pydict()
+        keys = [[(v is not None, v) for v in row] for row in zip(*columns.values(), strict=True)]
+        assert keys == sorted(keys), file
+
+
+def test_refresh_writes_every_dataset_as_built(spark, odd, tmp_path):
+    t = run.curated(spark, odd).persist()
+    listed = {r["dataset"]: r for r in refresh.dashboard_refresh(t, str(tmp_path)).collect()}
+    assert list(listed) == [name for name, _ in refresh.DATASETS]
+    for name, build in refresh.DATASETS:
+        expected = rows_of(build(t).collect())
+        assert rows_of(spark.read.parquet(listed[name]["path"]).collect()) == expected, name
+        assert listed[name]["rows"] == len(expected), name
+    t.unpersist()
+
+
 def test_catalog_replace_then_append(spark, sf001):
     t = run.curated(spark, sf001)
     name = "curated_sales_test_table"
