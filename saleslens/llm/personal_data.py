@@ -54,6 +54,8 @@ HOST = re.compile(
     re.IGNORECASE,
 )
 DOT = re.compile(WRITTEN_DOT, re.IGNORECASE)
+# Between figures any written-out dot is undone; whether they make an IP address is checked later.
+FIGURE_DOT = re.compile(rf"(?<=[0-9]){WRITTEN_DOT}(?=[0-9])", re.IGNORECASE)
 DISGUISE = re.compile(r"\bdot\b|[\[({<]\s*+(?:at|@|\.)\s*+[\])}>]", re.IGNORECASE)
 
 
@@ -104,9 +106,14 @@ class Transduced:
         self.text, self.starts, self.sources = text, [0], [(0, len(text), True)]
 
     def rewrite(self, edits: list[tuple[int, int, str]]) -> Transduced:
-        """Replace spans of the source text. Kept stretches map one to one, new ones as a whole."""
+        """Replace spans of the source text. Kept stretches map one to one, new ones as a whole.
+
+        Of edits that overlap, the first one counts.
+        """
         source, pieces, at = self.text, [], 0
-        for start, end, new in [*edits, (len(source), len(source), "")]:
+        for start, end, new in [*sorted(edits), (len(source), len(source), "")]:
+            if start < at:
+                continue
             pieces += [(source[at:start], at, start, True), (new, start, end, False)]
             at = end
         out = Transduced("".join(piece[0] for piece in pieces))
@@ -128,6 +135,32 @@ class Transduced:
         )
 
 
+def written_signs(text: str) -> list[tuple[int, int, str]]:
+    """Edits that turn written-out "at" and "dot" of e-mail and IP addresses into signs."""
+    if not DISGUISE.search(text):
+        return []
+    edits = [(*dot.span(), ".") for dot in FIGURE_DOT.finditer(text)]
+    dots, over = None, 0
+    for match in HOST.finditer(text):
+        sign, host = ("at", "host") if match["at"] else ("bare_at", "bare_host")
+        edits.append((*match.span(sign), "@"))
+        edits += [(*dot.span(), ".") for dot in DOT.finditer(text, *match.span(host))]
+        # Dots in the name are found backwards from the "at", no further than the last address.
+        if dots is None:
+            dots = {dot.end(): dot.start() for dot in DOT.finditer(text)}
+        start = match.start()
+        while start > over:
+            if LOCAL.match(text, start - 1):
+                start -= 1
+            elif (before := dots.get(start, 0)) > over and LOCAL.match(text, before - 1):
+                edits.append((before, start, "."))
+                start = before
+            else:
+                break
+        over = match.end()
+    return edits
+
+
 def deobfuscate(text: str) -> Transduced | None:
     """The text without disguises, or None if it has none."""
     plain = text.translate(LOOKALIKES) if not text.isascii() and STRANGE.search(text) else text
@@ -135,15 +168,8 @@ def deobfuscate(text: str) -> Transduced | None:
     for number in NUMBER.finditer(plain):
         for part in NUMBER_PART.finditer(plain, *number.span()):
             edits.append((*part.span(), DIGITS.get(part[0].lower(), "+")))
-    if DISGUISE.search(plain):
-        for match in HOST.finditer(plain):
-            sign, host = ("at", "host") if match["at"] else ("bare_at", "bare_host")
-            edits.append((*match.span(sign), "@"))
-            edits += [(*dot.span(), ".") for dot in DOT.finditer(plain, *match.span(host))]
-    if plain is text and not edits:
-        return None
-    edits.sort()
-    return Transduced(plain).rewrite([e for i, e in enumerate(edits) if not i or e[0] >= edits[i - 1][1]])
+    edits += written_signs(plain)
+    return None if plain is text and not edits else Transduced(plain).rewrite(edits)
 
 
 def find_personal_data(text: str | None) -> tuple[dict[str, list[Span]], dict[str, list[Span]]]:

@@ -44,10 +44,14 @@ def test_plain_identifiers():
         ("write to jo.smith [at] mail (dot) example [dot] org now", "email", "jo.smith [at] mail (dot) example [dot] org"),
         ("𝒳 jo at example dot org.", "email", "jo at example dot org"),
         ("jo(at)example.org", "email", "jo(at)example.org"),
+        ("ask john [dot] q.doe [at] example [dot] org", "email", "john [dot] q.doe [at] example [dot] org"),
+        ("ask: john dot doe at example dot org", "email", "john dot doe at example dot org"),
         ("jо@exаmple.org", "email", "jо@exаmple.org"),
         ("ｊｏ＠ｅｘ．ｏｒｇ", "email", "ｊｏ＠ｅｘ．ｏｒｇ"),
         ("call plus four four two zero seven nine four six zero nine!", "phone", "plus four four two zero seven nine four six zero nine"),
         ("host １０.0.0.1", "ip", "１０.0.0.1"),
+        ("from 192[.]168[.]0[.]1, twice", "ip", "192[.]168[.]0[.]1"),
+        ("from 192 dot 168 (dot) 0.1 on", "ip", "192 dot 168 (dot) 0.1"),
         ("four one one one " + "one " * 11 + "one", "card", "four one one one " + "one " * 11 + "one"),
     ],
 )
@@ -57,7 +61,7 @@ def test_disguised_identifiers_map_back(text, kind, found):
 
 
 def test_prose_is_left_alone():
-    for text in ("Meet at noon. The dot at the end is red.", "one two three, four at five", "He was at home dot", "Привет, мир. Καλημέρα", "f(.)x (at) all"):
+    for text in ("Meet at noon. The dot at the end is red.", "one two three, four at five", "He was at home dot", "Привет, мир. Καλημέρα", "f(.)x (at) all", "3 dot 5 dot 7", "300 dot 1 dot 1 dot 1"):
         base, hidden = pd_.find_personal_data(text)
         assert not any(base.values()) and not any(hidden.values()), text
 
@@ -70,7 +74,7 @@ def test_disguised_spans_stand_clear_of_plain_ones():
 
 
 def test_long_runs_take_linear_time():
-    for text in ("1" * 300_000, "a" * 300_000, "a." * 100_000 + "@", "one " * 50_000, "dot " * 50_000, "a dot " * 50_000, "+1" + "(" * 100_000, "a@b.co " * 50_000 + "jo at ex dot org"):
+    for text in ("1" * 300_000, "a" * 300_000, "a." * 100_000 + "@", "one " * 50_000, "dot " * 50_000, "a dot " * 50_000, "1 dot " * 50_000, "a dot " * 50_000 + "b at c dot d " * 20_000, "+1" + "(" * 100_000, "a@b.co " * 50_000 + "jo at ex dot org"):
         pd_.find_personal_data(text)
 
 
