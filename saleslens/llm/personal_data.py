@@ -37,10 +37,13 @@ LOOKALIKES = str.maketrans(
 STRANGE = re.compile("[" + re.escape("".join(map(chr, LOOKALIKES))) + "]")
 
 DIGITS = {w: str(d) for d, w in enumerate("zero one two three four five six seven eight nine".split())} | {"oh": "0"}
-SPELLED = "(?:" + "|".join(DIGITS) + ")"
-# At least seven spelled digits in a row, with an optional "plus"; single number words are prose.
-NUMBER = re.compile(rf"\b(?:plus[ -]+)?{SPELLED}(?:[ -]+{SPELLED}){{6,}}\b", re.IGNORECASE)
-NUMBER_PART = re.compile(rf"plus[ -]+|{SPELLED}", re.IGNORECASE)
+# Upper case of ASCII only: the "ı" of another language is no "i" here.
+SPELLED = "(?ai:" + "|".join(DIGITS) + ")"
+# Every spelled digit becomes a figure, and those in a row become one number. Whether it belongs to
+# an identifier is for the checks of the plain text to say, so figures and words may mix.
+NUMBER = re.compile(
+    rf"\b(?:plus[ -]++(?=[0-9]|{SPELLED}\b)|(?P<digit>{SPELLED})\b(?:[ -]++(?={SPELLED}\b))?+)", re.IGNORECASE
+)
 # "name [at] host [dot] org", "name(at)host.org", "name at host dot org": the part after the name.
 # A bare "at" counts only with a written-out dot after it. White space runs are entered at their
 # start only, and nothing is tried twice, so long runs cost linear time.
@@ -102,11 +105,11 @@ def find_identifiers(text: str) -> dict[str, list[Span]]:
 class Transduced:
     """A text under rewriting that knows where each piece came from in the source."""
 
-    def __init__(self, text: str):
-        self.text, self.starts, self.sources = text, [0], [(0, len(text), True)]
+    def __init__(self, text: str, before: Transduced | None = None):
+        self.text, self.before, self.starts, self.sources = text, before, [0], [(0, len(text), True)]
 
     def rewrite(self, edits: list[tuple[int, int, str]]) -> Transduced:
-        """Replace spans of the source text. Kept stretches map one to one, new ones as a whole.
+        """Replace spans of the text. Kept stretches map one to one, new ones as a whole.
 
         Of edits that overlap, the first one counts.
         """
@@ -116,7 +119,7 @@ class Transduced:
                 continue
             pieces += [(source[at:start], at, start, True), (new, start, end, False)]
             at = end
-        out = Transduced("".join(piece[0] for piece in pieces))
+        out = Transduced("".join(piece[0] for piece in pieces), self)
         out.starts, out.sources, position = [], [], 0
         for piece, start, end, same in pieces:
             if piece:
@@ -129,10 +132,11 @@ class Transduced:
         """Where a span of the rewritten text stands in the source."""
         first, last = bisect_right(self.starts, start) - 1, bisect_right(self.starts, end - 1) - 1
         a, b = self.sources[first], self.sources[last]
-        return (
+        span = (
             a[0] + start - self.starts[first] if a[2] else a[0],
             b[0] + end - self.starts[last] if b[2] else b[1],
         )
+        return self.before.source_span(*span) if self.before else span
 
 
 def written_signs(text: str) -> list[tuple[int, int, str]]:
@@ -164,12 +168,12 @@ def written_signs(text: str) -> list[tuple[int, int, str]]:
 def deobfuscate(text: str) -> Transduced | None:
     """The text without disguises, or None if it has none."""
     plain = text.translate(LOOKALIKES) if not text.isascii() and STRANGE.search(text) else text
-    edits = []
-    for number in NUMBER.finditer(plain):
-        for part in NUMBER_PART.finditer(plain, *number.span()):
-            edits.append((*part.span(), DIGITS.get(part[0].lower(), "+")))
-    edits += written_signs(plain)
-    return None if plain is text and not edits else Transduced(plain).rewrite(edits)
+    clear = Transduced(plain)
+    if numbers := [(*m.span(), DIGITS[m["digit"].lower()] if m["digit"] else "+") for m in NUMBER.finditer(plain)]:
+        clear = clear.rewrite(numbers)
+    if signs := written_signs(clear.text):
+        clear = clear.rewrite(signs)
+    return None if clear.text == text else clear
 
 
 def find_personal_data(text: str | None) -> tuple[dict[str, list[Span]], dict[str, list[Span]]]:

@@ -52,6 +52,11 @@ def test_plain_identifiers():
         ("host １０.0.0.1", "ip", "１０.0.0.1"),
         ("from 192[.]168[.]0[.]1, twice", "ip", "192[.]168[.]0[.]1"),
         ("from 192 dot 168 (dot) 0.1 on", "ip", "192 dot 168 (dot) 0.1"),
+        ("call +44 20 7946 zero nine five eight, please", "phone", "+44 20 7946 zero nine five eight"),
+        ("call plus 44 20 7946 zero nine five eight", "phone", "plus 44 20 7946 zero nine five eight"),
+        ("card 4111 1111 one one one one 1111.", "card", "4111 1111 one one one one 1111"),
+        ("at one nine two dot one six eight dot zero dot one.", "ip", "one nine two dot one six eight dot zero dot one"),
+        ("at 192.168.zero.one", "ip", "192.168.zero.one"),
         ("four one one one " + "one " * 11 + "one", "card", "four one one one " + "one " * 11 + "one"),
     ],
 )
@@ -61,7 +66,7 @@ def test_disguised_identifiers_map_back(text, kind, found):
 
 
 def test_prose_is_left_alone():
-    for text in ("Meet at noon. The dot at the end is red.", "one two three, four at five", "He was at home dot", "Привет, мир. Καλημέρα", "f(.)x (at) all", "3 dot 5 dot 7", "300 dot 1 dot 1 dot 1"):
+    for text in ("Meet at noon. The dot at the end is red.", "one two three, four at five", "He was at home dot", "Привет, мир. Καλημέρα", "f(.)x (at) all", "3 dot 5 dot 7", "one of 1999 two three", "plus one dot two", "fıve ſix seven", "300 dot 1 dot 1 dot 1"):
         base, hidden = pd_.find_personal_data(text)
         assert not any(base.values()) and not any(hidden.values()), text
 
@@ -74,7 +79,7 @@ def test_disguised_spans_stand_clear_of_plain_ones():
 
 
 def test_long_runs_take_linear_time():
-    for text in ("1" * 300_000, "a" * 300_000, "a." * 100_000 + "@", "one " * 50_000, "dot " * 50_000, "a dot " * 50_000, "1 dot " * 50_000, "a dot " * 50_000 + "b at c dot d " * 20_000, "+1" + "(" * 100_000, "a@b.co " * 50_000 + "jo at ex dot org"):
+    for text in ("1" * 300_000, "a" * 300_000, "a." * 100_000 + "@", "one " * 50_000, "one" + " " * 100_000, "plus " * 50_000, "one dot " * 50_000, "dot " * 50_000, "a dot " * 50_000, "1 dot " * 50_000, "a dot " * 50_000 + "b at c dot d " * 20_000, "+1" + "(" * 100_000, "a@b.co " * 50_000 + "jo at ex dot org"):
         pd_.find_personal_data(text)
 
 
