@@ -45,9 +45,16 @@ def decontamination(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
 
 
 def source_mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the documents in the mix, with the number of words it takes of each."""
-    taken = mix_sources(docs).where("taken > 0").select("doc_id", "size", "taken")
-    return docs.join(taken, "doc_id")
+    """Keep the documents in the mix, with their ``size`` in words and how many are ``taken``.
+
+    Every row is a document of its own, also if its doc_id is null or repeated. Columns that are
+    named like the new ones are replaced.
+    """
+    row = F.monotonically_increasing_id().alias("key")
+    # Row numbers hold only once they are written.
+    numbered = stored(docs.drop("size", "taken").select(F.struct("*").alias("doc"), row), "mix-rows")
+    mix = mix_sources(numbered.select("doc.doc_id", "doc.text", "doc.source", "key"), key="key")
+    return numbered.join(mix.where("taken > 0").select("key", "size", "taken"), "key").select("doc.*", "size", "taken")
 
 
 STAGES: list[tuple[str, Callable[[SparkSession, DataFrame, str], DataFrame]]] = [

@@ -79,19 +79,28 @@ def mix_sources(
     block_words: int = 16,
     docs_per_shard: int = 1000,
     seed: int = 17,
+    key: str | None = None,
 ) -> DataFrame:
     """Choose how many words of every document a weighted mix of the sources takes.
 
     Takes ``doc_id``, ``text`` and ``source``; returns doc_id, source, size (words in the text),
     source_size, target (words wanted from the source) and taken (words taken, repeats counted,
     at most ``max_repeats`` times the size). A document on the edge of a quota is taken in part.
-    The result depends only on the rows and the seed.
+    The result depends only on the rows and the seed. The column named by ``key``, such as a row
+    number, is returned as ``key``, to tell rows apart that have the same doc_id or none.
 
     Null or empty texts have size 0 and are taken 0 times. A null source is a source of its own.
     Repeated rows count each time. An empty table, or one without words, has targets of 0.
     """
+    carried = ["key"] if key else []
     sized = stored(
-        docs.select("doc_id", "source", F.regexp_count(F.coalesce("text", F.lit("")), F.lit(WORD)).cast("bigint").alias("size")),
+        docs.select(
+            "doc_id",
+            "source",
+            F.regexp_count(F.coalesce("text", F.lit("")), F.lit(WORD)).cast("bigint").alias("size"),
+            F.xxhash64("text").alias("print"),
+            *[F.col(key).alias(c) for c in carried],
+        ),
         "mix-sizes",
     )
     spark = docs.sparkSession
@@ -107,7 +116,9 @@ def mix_sources(
         "mix-sources",
     )
     same = sized["source"].eqNullSafe(plan["source"])
-    place = F.xxhash64(F.lit(seed), "doc_id", "size")
+    # Documents without an id are dealt by their text; for the others the null changes no hash.
+    nameless = F.when(F.col("doc_id").isNull(), F.col("print"))
+    place = F.xxhash64(F.lit(seed), "doc_id", "size", nameless)
     dealt = sized.join(plan, same).select(
         "doc_id",
         sized["source"],
@@ -115,14 +126,16 @@ def mix_sources(
         "source_size",
         "target",
         "quota",
+        "print",
+        *carried,
         place.alias("place"),
-        F.pmod(F.xxhash64(F.lit(seed + 1), "doc_id"), "shards").alias("shard"),
+        F.pmod(F.xxhash64(F.lit(seed + 1), "doc_id", nameless), "shards").alias("shard"),
     )
     shards = dealt.groupBy("source", "shard", "quota").agg(F.sum("size").alias("shard_size"))
     shards = apportion(shards.withColumnRenamed("quota", "blocks"), "shard_size", "blocks", [F.col("shard")], ["source"])
     shards = stored(shards.select(F.col("source").alias("of"), F.col("shard").alias("part"), "shard_size", "quota"), "mix-shards")
-    cell = Window.partitionBy("source", "shard").orderBy("place", "doc_id", "size").rowsBetween(Window.unboundedPreceding, -1)
-    start = F.coalesce(F.sum("size").over(cell), F.lit(0))
+    cell = Window.partitionBy("source", "shard").orderBy("place", "doc_id", "size", "print")
+    start = F.coalesce(F.sum("size").over(cell.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
     laid = dealt.drop("quota").withColumn("start", start)
     laid = laid.join(shards, laid["source"].eqNullSafe(shards["of"]) & (laid["shard"] == shards["part"]))
     words = F.col("quota") * block_words
@@ -131,7 +144,7 @@ def mix_sources(
         for turn in range(max_repeats)
     ]
     taken = sum(turns[1:], turns[0]).cast("bigint")
-    return laid.select("doc_id", "source", "size", "source_size", "target", taken.alias("taken"))
+    return laid.select("doc_id", "source", "size", "source_size", "target", taken.alias("taken"), *carried)
 
 
 def source_mix(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -1,6 +1,9 @@
 import random
 
+from pyspark.sql import functions as F
+
 import corpus_pipeline
+from saleslens.llm.mixing import mix_sources
 from tests.llm.helpers import documents, near_copies, words
 
 
@@ -23,6 +26,20 @@ def test_every_stage_works_on_what_the_last_one_kept(spark, tmp_path):
     assert all(0 < r["taken"] <= 2 * r["size"] for r in rows.values())
 
 
+def test_the_mix_keeps_rows_apart_without_unique_ids(spark, tmp_path):
+    texts = [f"t{i} " * (20 + i) for i in range(60)]
+    docs = documents(spark, texts, [f"s{i % 3}" for i in range(60)])
+    doc_id = F.when(F.col("doc_id") < 20, None).when(F.col("doc_id") < 40, 7).otherwise(F.col("doc_id"))
+    docs = docs.withColumn("doc_id", doc_id).selectExpr("*", "'old' AS size", "'old' AS taken", "1 AS key", "2 AS doc")
+    docs = docs.union(docs.where("doc_id = 50"))
+    corpus_pipeline.source_mix(spark, docs, "").write.parquet(f"{tmp_path}/mix")
+    rows = spark.read.parquet(f"{tmp_path}/mix").collect()
+    want = sorted((r["doc_id"] or 0, r["size"], r["taken"]) for r in mix_sources(docs).where("taken > 0").collect())
+    assert sorted((r["doc_id"] or 0, r["size"], r["taken"]) for r in rows) == want
+    assert all(r["size"] == len(r["text"].split()) and (r["key"], r["doc"]) == (1, 2) for r in rows)
+    assert sum(r["doc_id"] is None for r in rows) > 5 and sum(r["doc_id"] == 7 for r in rows) > 5
+
+
 def test_an_empty_table_passes_every_stage(spark, tmp_path):
     docs = documents(spark, ["a"]).limit(0)
     docs.write.parquet(f"{tmp_path}/documents.parquet")
