@@ -20,9 +20,11 @@ from pyspark.sql import functions as F
 from saleslens.llm.words import ALPHANUMERIC, WordHasher, text_chunks
 from saleslens.sources.tables import read_table
 
-MATCHES = "struct<n_words:bigint,spans:array<struct<first:int,last:int>>,items:array<string>>"
+MATCHES = "struct<n_words:bigint,longest:bigint,spans:array<struct<first:int,last:int>>,items:array<string>>"
 SPAN = pa.struct([("first", pa.int32()), ("last", pa.int32())])
-ARROW_MATCHES = pa.struct([("n_words", pa.int64()), ("spans", pa.list_(SPAN)), ("items", pa.list_(pa.string()))])
+ARROW_MATCHES = pa.struct(
+    [("n_words", pa.int64()), ("longest", pa.int64()), ("spans", pa.list_(SPAN)), ("items", pa.list_(pa.string()))]
+)
 
 
 class TestSuffixes:
@@ -32,11 +34,14 @@ class TestSuffixes:
         hashes, bounds = WordHasher(ALPHANUMERIC)([text for _, text in items])
         self.vocabulary, ids = np.unique(hashes, return_inverse=True)
         owners: dict[tuple[int, ...], set[str]] = {}
-        for (name, _), lo, hi in zip(items, bounds[:-1], bounds[1:], strict=True):
+        starts: dict[tuple[int, ...], list[int]] = {}
+        for i, ((name, _), lo, hi) in enumerate(zip(items, bounds[:-1].tolist(), bounds[1:].tolist(), strict=True)):
             for first in range(lo, max(hi - window, lo) + 1 if hi > lo else lo):
-                named = owners.setdefault(tuple(ids[first : min(first + window, hi)].tolist()), set())
-                named.update([name] if name is not None else [])
-        self.owners = list(owners.values())
+                words = tuple(ids[first : min(first + window, hi)].tolist())
+                owners.setdefault(words, set()).update([name] if name is not None else [])
+                # The item's number leaves a gap, so no window follows one of another item.
+                starts.setdefault(words, []).append(first + i)
+        self.owners, self.starts = list(owners.values()), list(starts.values())
         self.lengths = np.array([len(words) for words in owners], dtype=np.int64)
         self.words = np.full((len(owners), window), -1, dtype=np.int64)
         for row, words in enumerate(owners):
@@ -67,6 +72,24 @@ class TestSuffixes:
         steps = np.arange(counts.sum()) - np.repeat(np.cumsum(counts) - counts, counts)
         return at[lo[rows] + steps], rows
 
+    def longest(self, at: np.ndarray, rows: np.ndarray, text_of: np.ndarray) -> dict[int, int]:
+        """The most words in a row that each text shares with a single item.
+
+        Takes what ``find`` returns. A match grows while the next window of the text is also the
+        next one of the same item.
+        """
+        longest: dict[int, int] = {}
+        order = np.argsort(at, kind="stable")
+        place, before, here = (-1, -1), {}, {}
+        for text, first, row in zip(text_of[at[order]].tolist(), at[order].tolist(), rows[order].tolist(), strict=True):
+            if (text, first) != place:
+                before, here = here if (text, first - 1) == place else {}, {}
+                place = (text, first)
+            grown = {start: before.get(start - 1, 0) + 1 for start in self.starts[row]}
+            here.update(grown)
+            longest[text] = max(longest.get(text, 0), int(self.lengths[row]) - 1 + max(grown.values()))
+        return longest
+
     def _search(self, suffixes: np.ndarray, upper: bool) -> np.ndarray:
         """For each window, the first suffix not below it, or with ``upper`` the first above it."""
         lo, hi = np.zeros(len(self.words), dtype=np.int64), np.full(len(self.words), len(suffixes))
@@ -101,17 +124,19 @@ def _mark(batches: Iterator[pa.RecordBatch], sent: Broadcast, window: int, keep_
             hashes, bounds = hasher(texts[start:stop])
             text_of = np.repeat(np.arange(stop - start), np.diff(bounds))
             at, rows = tests.find(hashes, text_of)
+            longest = tests.longest(at, rows, text_of)
             spans: dict[int, list[tuple[int, int]]] = {}
             items: dict[int, set[str]] = {}
             for text, first, row in zip(text_of[at].tolist(), (at - bounds[text_of[at]]).tolist(), rows.tolist(), strict=True):
                 spans.setdefault(text, []).append((first, first + int(tests.lengths[row]) - 1))
                 items.setdefault(text, set()).update(tests.owners[row])
             for i, n in enumerate(np.diff(bounds).tolist()):
-                old = earlier[start + i] or {"spans": [], "items": []}
+                old = earlier[start + i] or {"longest": 0, "spans": [], "items": []}
                 both = merged([*((s["first"], s["last"]) for s in old["spans"]), *spans.get(i, [])])
                 found.append(
                     {
                         "n_words": n,
+                        "longest": max(old["longest"], longest.get(i, 0)),
                         "spans": [{"first": first, "last": last} for first, last in both],
                         "items": sorted({*old["items"], *items.get(i, ())}),
                     }
@@ -124,12 +149,12 @@ def _mark(batches: Iterator[pa.RecordBatch], sent: Broadcast, window: int, keep_
 def find_benchmark_passages(
     docs: DataFrame, benchmark: DataFrame, window: int = 10, keep_text: bool = True, block_chars: int = 20_000_000
 ) -> DataFrame:
-    """Add ``matches`` to documents: their number of words, the spans of words that repeat a
-    benchmark item verbatim, and the ids of those items.
+    """Add ``matches`` to documents: their number of words, the length of the longest verbatim match
+    with a single benchmark item, the spans of words that repeat items, and the ids of those items.
 
     A match is ``window`` consecutive words of an item, or a whole item that is shorter. Matches
-    that overlap are joined, so ``spans`` holds the longest verbatim passages, as positions of
-    the first and last word. Words are runs of digits, letters and non-ASCII characters, without
+    that overlap are joined in ``spans``, also those of different items; a span has the positions
+    of its first and last word. Words are runs of digits, letters and non-ASCII characters, without
     regard to ASCII case. With ``keep_text`` off the text comes back null, which saves its way
     back from the tasks.
 
@@ -171,5 +196,5 @@ def benchmark_overlap(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.size("matches.items").cast("bigint").alias("n_items"),
         F.sha2(F.array_join("matches.items", ","), 256).alias("items_sha256"),
         (hit > 0).alias("contaminated"),
-        F.coalesce(F.array_max(lengths), F.lit(0)).alias("longest_match"),
+        F.col("matches.longest").alias("longest_match"),
     )

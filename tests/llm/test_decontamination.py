@@ -54,6 +54,26 @@ def test_passages_equal_brute_force(spark, block_chars):
     assert [r["doc_id"] for r in decon.decontaminate(docs, benchmark).orderBy("doc_id").collect()] == clean
 
 
+def test_the_longest_match_lies_within_one_item(spark):
+    rng = random.Random(6)
+    passage = words(rng, 20, 10**9)
+    bodies = [passage[:12], passage[2:], ["solo"], ["solo", "duo"], *(words(rng, 30, 2) for _ in range(4))]
+    texts = [passage, passage[:12], passage[:9], ["solo", "solo"], *(words(rng, 40, 2) for _ in range(9))]
+
+    def longest(text):
+        runs = {" ".join(text[i:j]) for i in range(len(text)) for j in range(i + 1, len(text) + 1)}
+        shared = [b[i:j] for b in bodies for i in range(len(b)) for j in range(i + min(10, len(b)), len(b) + 1)]
+        return max((len(s) for s in shared if " ".join(s) in runs), default=0)
+
+    benchmark = spark.createDataFrame([(str(i), " ".join(b)) for i, b in enumerate(bodies)], "item_id string, text string")
+    docs = documents(spark, [" ".join(t) for t in texts])
+    want = [longest(t) for t in texts]
+    assert want[:4] == [18, 12, 0, 1]
+    for block_chars in (10**7, 300):
+        found = decon.find_benchmark_passages(docs, benchmark, block_chars=block_chars).orderBy("doc_id").collect()
+        assert [r["matches"]["longest"] for r in found] == want
+
+
 def test_empty_tables_and_clashing_names(spark):
     docs = documents(spark, ["one two", "one two"]).selectExpr("*", "1 AS row", "2 AS matches", "3 AS items")
     benchmark = spark.createDataFrame([("a", "two")], "item_id string, text string")
