@@ -28,6 +28,9 @@ INSULTS = "clown disgusting dumb fool idiot imbecile jerk loser moron pathetic s
 SECOND_PERSON = frozenset("you your yours yourself du dich dir dein deine tu te toi ton ta vous votre tú ti usted tus".split())
 WORD = re.compile(r"[^\W\d_]+")
 DISGUISE = re.compile(r"[*@$!013457]+(?=[^\W\d_])")
+# A word once its signs are letters again; a star stands for any one letter.
+STARRED = re.compile(r"(?:[^\W\d_]|\*)+")
+INNER = re.compile(r"(?<=[^\W\d_])" + DISGUISE.pattern)
 PLAIN = str.maketrans("@$!013457", "asioieast")
 STEMS = range(4, 9)
 NEAR = 4
@@ -39,8 +42,43 @@ def stems(word: str) -> list[str]:
     return [word + "$", *(word[:n] for n in STEMS if n <= len(word))]
 
 
-def text_features(text: str | None, lexicon: dict[str, float]) -> list[float]:
-    """Lexicon weight and hits per word, strongest hit, hits near "you", capitals, marks, disguise."""
+def next_letters(lexicon: dict[str, float]) -> dict[str, set[str]]:
+    """The letters that follow each beginning of a lexicon entry."""
+    following: dict[str, set[str]] = {}
+    for entry in lexicon:
+        for i, letter in enumerate(entry):
+            following.setdefault(entry[:i], set()).add(letter)
+    return following
+
+
+def in_lexicon(word: str, lexicon: dict[str, float], following: dict[str, set[str]]) -> bool:
+    """Whether a word, in which stars stand for any one letter, has an entry in the lexicon."""
+    if "*" not in word:
+        return any(s in lexicon for s in stems(word))
+    starts = {""}
+    for letter in word:
+        starts = {
+            start + c
+            for start in starts
+            for c in following.get(start, ())
+            if c == letter or (letter == "*" and c != "$")
+        }
+        if any(len(start) in STEMS and start in lexicon for start in starts):
+            return True
+        if not starts:
+            return False
+    return any(start + "$" in lexicon for start in starts)
+
+
+def text_features(
+    text: str | None, lexicon: dict[str, float], following: dict[str, set[str]] | None = None
+) -> list[float]:
+    """Lexicon weight and hits per word, strongest hit, hits near "you", capitals, marks, disguise.
+
+    A sign within a word is a disguise. One at its start may as well be a price or a list mark, so it
+    counts only if the plain word is in the lexicon. ``following`` saves working out
+    ``next_letters`` for every text.
+    """
     text = text or ""
     lower = text.lower()
     words = WORD.findall(lower)
@@ -48,15 +86,24 @@ def text_features(text: str | None, lexicon: dict[str, float]) -> list[float]:
     weights = {w: best for w in set(words) if (best := max(map(lexicon.get, stems(w), [0.0] * 6), default=0.0)) > 0}
     hits = [i for i, w in enumerate(words) if w in weights] if weights else []
     near = sum(not SECOND_PERSON.isdisjoint(words[max(0, i - NEAR) : i + NEAR + 1]) for i in hits)
-    disguised = [m for m in DISGUISE.finditer(lower) if m.start() and lower[m.start() - 1].isalpha()]
-    hidden = 0
-    for m in disguised:
+    disguised = hidden = 0
+    for m in DISGUISE.finditer(lower):
         start, end = m.span()
         while start and not lower[start - 1].isspace() and m.start() - start < 30:
             start -= 1
         while end < len(lower) and not lower[end].isspace() and end - m.end() < 30:
             end += 1
-        hidden += any(s in lexicon for w in WORD.findall(lower[start:end].translate(PLAIN)) for s in stems(w))
+        inner = m.start() > 0 and lower[m.start() - 1].isalpha()
+        if not inner and INNER.search(lower, m.end(), end):
+            continue  # The word counts at its inner signs.
+        # A closing "!" is more often a mark than a letter, so the word is tried without it too.
+        token = lower[start:end]
+        forms = {token.translate(PLAIN), token.rstrip("!").translate(PLAIN)}
+        if following is None and "*" in token:
+            following = next_letters(lexicon)
+        found = any(in_lexicon(w, lexicon, following or {}) for form in forms for w in STARRED.findall(form))
+        hidden += found
+        disguised += found or inner
     return [
         sum(weights[words[i]] for i in hits) / n,
         math.log1p(len(hits)),
@@ -65,7 +112,7 @@ def text_features(text: str | None, lexicon: dict[str, float]) -> list[float]:
         near / n,
         sum(map(str.isupper, text)) / size,
         (text.count("!") + text.count("?")) / size,
-        len(disguised) / n,
+        disguised / n,
         float(hidden),
     ]
 
@@ -127,7 +174,8 @@ def _to_array(column: str) -> Column:
 
 def _features(lexicon: dict[str, float]) -> Column:
     def features(texts: pd.Series) -> pd.Series:
-        return pd.Series([text_features(text, lexicon) for text in texts])
+        following = next_letters(lexicon)
+        return pd.Series([text_features(text, lexicon, following) for text in texts])
 
     features.__annotations__ = {"texts": pd.Series, "return": pd.Series}
     return array_to_vector(F.pandas_udf(features, "array<double>").asNondeterministic()("text"))

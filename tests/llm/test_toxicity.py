@@ -9,12 +9,17 @@ from tests.llm.test_quality import LABELS, auc
 
 
 def test_features_see_disguise_and_second_person():
-    lexicon = {"idiot$": 4.0, "achli": 5.0}
+    lexicon = {"idiot$": 4.0, "stupid$": 4.0, "achli": 5.0}
     names = ("weight", "hits", "kinds", "strongest", "near you", "capitals", "marks", "disguised", "hidden")
     see = lambda text: dict(zip(names, toxicity.text_features(text, lexicon), strict=True))
     assert see("you are an idiot")["near you"] > 0 == see("an idiot, they say")["near you"]
     assert see("das achlichste")["strongest"] == 5.0
     assert see("an 1d10t and an id!ot")["hidden"] == 2.0
+    for text in ("1diot", "you $tupid!", "an id*ot", "(*diot)", "1d**t"):
+        assert see(text)["hidden"] >= 1.0 and see(text)["disguised"] > 0, text
+    for text in ("$price 5th 1st", "**bold** *item", "id*om", "1diom", "plain idiot"):
+        assert see(text)["hidden"] == 0.0, text
+    assert see("$price 5th *item")["disguised"] == 0.0
     assert see(None) == see("") and not any(see("").values())
 
 
