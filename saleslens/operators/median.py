@@ -49,9 +49,13 @@ def _all_keys_present(keys: Sequence[str]) -> Column:
     return reduce(lambda a, b: a & b, [F.col(k).isNotNull() for k in keys])
 
 
-def _value_counts(df: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
-    """Rows per (keys, value); the value may be null, which later counts only toward row_count."""
-    return df.groupBy(*keys, value).agg(F.count(F.lit(1)).alias("_cnt"))
+def value_counts(df: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
+    """Rows per (keys, value), as ``_cnt``; rows with a null key form no group.
+
+    The value may be null, which later counts only toward row_count.
+    """
+    rows = df.where(_all_keys_present(keys))
+    return rows.groupBy(*keys, value).agg(F.count(F.lit(1)).alias("_cnt"))
 
 
 def _group_sizes(counts: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
@@ -68,11 +72,15 @@ def exact_group_medians(df: DataFrame, keys: Sequence[str], value: str) -> DataF
     and the median of those values (middle pair averaged), null when there are none.
     """
     keys = list(keys)
-    rows = df.where(_all_keys_present(keys))
-    # The counts feed three branches below. They are written once: otherwise the null filters
-    # that joins infer are pushed under the aggregate, the branches stop sharing one shuffle,
-    # and the input would be read and parsed once per branch.
-    counts = materialize(_value_counts(rows, keys, value))
+    # The counts feed three branches. They are written once: otherwise the null filters that
+    # joins infer are pushed under the aggregate, the branches stop sharing one shuffle, and the
+    # input would be read and parsed once per branch.
+    return medians_from_counts(materialize(value_counts(df, keys, value)), keys, value)
+
+
+def medians_from_counts(counts: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
+    """The same result from the stored output of :func:`value_counts`, or a sum of such counts."""
+    keys = list(keys)
     sizes = _group_sizes(counts, keys, value)
 
     present = counts.where(F.col(value).isNotNull()).withColumn("_bucket", order_bucket(F.col(value)))

@@ -73,7 +73,9 @@ FEATURE_STEP_NAMES = (
     "Transaction_Type",
 )
 
-_RAW_MARKET = "_raw_market"
+RAW_MARKET = "_raw_market"
+# The fills as they apply to prepared rows, where the raw locality spelling has a column of its own.
+KEYED_FILLS = {PRICE_FILL: replace(PRICE_FILL, key=RAW_MARKET), SIZE_FILL: SIZE_FILL, AMENITY_FILL: AMENITY_FILL}
 
 
 def standardize_raw(raw: DataFrame) -> DataFrame:
@@ -168,12 +170,23 @@ def curate_standardized(
     needs only some of the filled columns names their ``fills``. The other medians are then not
     computed, and the columns that depend on them are left out.
     """
-    prepared = canonicalize_text(
-        parse_prices(standardized).withColumn(_RAW_MARKET, F.col("Micro_Market"))
-    )
-    keyed = [replace(f, key=_RAW_MARKET) if f == PRICE_FILL else f for f in fills]
-    filled = apply_group_fills(prepared, keyed, group_medians(prepared, keyed, median_method)) if keyed else prepared
-    filled = filled.drop(_RAW_MARKET).fillna({"Buyer_Comments": NO_COMMENT})
+    prepared = prepare_rows(standardized)
+    keyed = [KEYED_FILLS[f] for f in fills]
+    return finish_rows(prepared, group_medians(prepared, keyed, median_method) if keyed else None, fills)
+
+
+def prepare_rows(standardized: DataFrame) -> DataFrame:
+    """Parsed prices and canonical text: all that curation makes of a row by itself, before the fills.
+
+    The raw locality spelling stays beside the canonical one, since prices are filled by it.
+    """
+    return canonicalize_text(parse_prices(standardized).withColumn(RAW_MARKET, F.col("Micro_Market")))
+
+
+def finish_rows(prepared: DataFrame, medians: DataFrame | None, fills: Sequence[GroupFill] = ALL_FILLS) -> DataFrame:
+    """The curated table from prepared rows and the medians of their groups."""
+    filled = apply_group_fills(prepared, [KEYED_FILLS[f] for f in fills], medians) if fills else prepared
+    filled = filled.drop(RAW_MARKET).fillna({"Buyer_Comments": NO_COMMENT})
     unfilled = {c for f in ALL_FILLS if f not in fills for c in FILLED_COLUMNS[f]}
     return rename_columns(add_features(filled)).select(*[c for c in CURATED_NAMES if c not in unfilled])
 
@@ -189,12 +202,7 @@ def imputation_medians(raw: DataFrame, median_method: str = "exact") -> DataFram
     One row per (target, group_value): ``row_count`` rows in the group, ``value_count`` non-null
     values and the unrounded ``median`` (null when there are none).
     """
-    standardized = standardize_raw(raw)
-    prepared = canonicalize_text(
-        parse_prices(standardized).withColumn(_RAW_MARKET, F.col("Micro_Market"))
-    )
-    fills = [replace(PRICE_FILL, key=_RAW_MARKET), SIZE_FILL, AMENITY_FILL]
-    return group_medians(prepared, fills, median_method)
+    return group_medians(prepare_rows(standardize_raw(raw)), list(KEYED_FILLS.values()), median_method)
 
 
 def recover_sale_dates(raw: DataFrame, formats: Sequence[str] = (ISO_DATE, "DD/MM/YYYY")) -> DataFrame:

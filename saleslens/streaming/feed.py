@@ -8,12 +8,10 @@ order and every micro-batch goes through ``foreachBatch``:
   landed earlier (or earlier in the same batch); records and a manifest of landed files are
   appended;
 * **checks**: the header and record figures of every file are stored beside its records;
-* **state**: the merged raw rows (raw export plus the newest record per Property_ID) are
-  updated, last writer wins by arrival order;
+* **sales**: the stored sales (raw export plus the newest record per Property_ID) are updated in
+  buckets, last writer wins by arrival order. The curated table is read from them;
 * **quarterly counts**: bookings per (quarter, locality) are updated by the difference the
-  batch makes (rows replaced count -1, new rows +1), never by a full recount;
-* **curated**: the curated table is rebuilt from the merged rows (its medians depend on all
-  rows, so every batch recomputes them).
+  batch makes (rows replaced count -1, new rows +1), never by a full recount.
 
 Every output of batch ``n`` is written under ``batch_id=n`` with overwrite, and batch ``n``
 reads only what batch ``n - 1`` committed. Structured Streaming re-runs an unfinished batch with
@@ -31,10 +29,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import LongType, StringType, StructField, StructType, TimestampType
 
-from saleslens.plans.curation import canonicalize_text, curate_standardized, standardize_raw
 from saleslens.functions.calendar import parse_date, quarter_label
 from saleslens.functions.categories import booking_flag
-from saleslens.plans.feed import ARRIVAL_ORDER
+from saleslens.plans.current import CurrentSales
+from saleslens.sources.buckets import hadoop_path
 from saleslens.sources.feed_csv import content_digest, feed_file_checks, read_feed_records
 from saleslens.sources.schema import RAW_NAMES
 
@@ -73,45 +71,29 @@ class FeedOutputs:
 
     @property
     def state(self) -> str:
-        return os.path.join(self.root, "merged_raw")
+        return os.path.join(self.root, "current_sales")
 
     @property
     def counts(self) -> str:
         return os.path.join(self.root, "quarterly_counts")
 
-    @property
-    def curated(self) -> str:
-        return os.path.join(self.root, "curated")
-
 
 def _version(path: str, batch_id: int) -> str:
     return os.path.join(path, f"batch_id={batch_id}")
 
 
 def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.exists(hadoop_path)
-
-
-def _arrival_key_columns() -> list:
-    return [F.lit(None).cast(t).alias(c) for c, t in (("received_at", "timestamp"), ("file_name", "string"), ("record_no", "long"))]
+    found, fs = hadoop_path(spark, path)
+    return fs.exists(found)
 
 
-def initial_state(raw: DataFrame) -> DataFrame:
-    """Merged raw rows before any feed file: the standardized export, with empty arrival keys."""
-    return standardize_raw(raw).select(*RAW_NAMES, *_arrival_key_columns())
-
-
-def booking_cells(rows: DataFrame) -> DataFrame:
-    """(Quarter_Label, Micro_Market, Booking_Flag) of raw rows, computed as curation does.
+def booking_cells(sales: DataFrame) -> DataFrame:
+    """(Quarter_Label, Micro_Market, Booking_Flag) of stored sales, computed as curation does.
 
     None of the three depends on a filled median, so counts never need the full curation.
     """
-    canon = canonicalize_text(rows.select(*RAW_NAMES))
     sale_date = parse_date(F.col("Purchase_Quarter"))
-    return canon.select(
+    return sales.select(
         quarter_label(F.quarter(sale_date), F.year(sale_date)).alias("Quarter_Label"),
         "Micro_Market",
         booking_flag(F.col("Transaction_Type")).alias("Booking_Flag"),
@@ -137,48 +119,46 @@ def _previous(spark: SparkSession, path: str, batch_id: int) -> DataFrame:
 class FeedProcessor:
     """The ``foreachBatch`` function: applies one micro-batch of delivered files.
 
-    ``raw`` is the raw export the state starts from; ``keep_state``, ``keep_counts`` and
-    ``keep_curated`` choose which outputs beyond the landing are maintained.
+    ``raw`` is the raw export the sales start from. The landing is always kept; ``keep_sales`` also
+    keeps the sales current, and ``keep_counts`` the quarterly counts too.
     """
 
-    def __init__(
-        self,
-        raw: DataFrame,
-        outputs: FeedOutputs,
-        keep_state: bool = False,
-        keep_counts: bool = False,
-        keep_curated: bool = False,
-    ):
+    def __init__(self, raw: DataFrame, outputs: FeedOutputs, keep_sales: bool = False, keep_counts: bool = False):
         self.raw = raw
         self.out = outputs
-        self.keep_state = keep_state or keep_counts or keep_curated
+        self.keep_sales = keep_sales or keep_counts
         self.keep_counts = keep_counts
-        self.keep_curated = keep_curated
+        self.sales: CurrentSales | None = None
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         earlier = self._landed_before(spark, batch_id)
-        self._check_files(batch, earlier).write.mode("overwrite").parquet(_version(self.out.checks, batch_id))
+        checks = _version(self.out.checks, batch_id)
+        self._check_files(batch, earlier).write.mode("overwrite").parquet(checks)
         files = self._new_first_copies(batch, earlier)
+        landed = _version(self.out.records, batch_id)
         records = read_feed_records(files, keep=("file_name", "received_at", "delivery_id"))
-        records.select(*LANDED_COLUMNS).write.mode("overwrite").parquet(_version(self.out.records, batch_id))
+        records.select(*LANDED_COLUMNS).write.mode("overwrite").parquet(landed)
         files.select("file_name", "received_at", "delivery_id", "_digest").write.mode("overwrite").parquet(
             _version(self.out.manifest, batch_id)
         )
-        if not self.keep_state:
+        if not self.keep_sales:
             return
-        previous = self._previous_state(spark, batch_id)
         # Files without all columns are landed but held back from the merge.
-        complete = feed_file_checks(files).where(F.size("missing_columns") == 0).select("file_name")
-        merged = records.join(complete, on="file_name", how="left_semi")
-        state, removed, added = self._merge(previous, latest_records_with_arrival(merged))
-        state.write.mode("overwrite").parquet(_version(self.out.state, batch_id))
-        stored = spark.read.parquet(_version(self.out.state, batch_id))
+        complete = spark.read.parquet(checks).where(F.size("missing_columns") == 0).select("file_name")
+        self._update_sales(spark.read.parquet(landed).join(complete, on="file_name", how="left_semi"), batch_id)
+
+    def _update_sales(self, records: DataFrame, batch_id: int) -> None:
+        """Batch ``n`` makes version ``n + 1`` of the sales. A batch that runs again makes it again."""
+        spark = records.sparkSession
+        self.sales = self.sales or CurrentSales(spark, self.out.state)
+        if batch_id == 0:
+            self.sales.start(self.raw)
+        removed, added = self.sales.apply(records, batch_id + 1)
         if self.keep_counts:
-            self._update_counts(spark, batch_id, removed, added)
-        if self.keep_curated:
-            curated = curate_standardized(stored.select(*RAW_NAMES))
-            curated.write.mode("overwrite").parquet(_version(self.out.curated, batch_id))
+            base = _previous(spark, self.out.counts, batch_id) if batch_id else count_bookings(self.sales.sales.read(0))
+            self._update_counts(base, batch_id, removed, added)
+        self.sales.drop_replaced(batch_id + 1)
 
     def _landed_before(self, spark: SparkSession, batch_id: int) -> DataFrame | None:
         """File name and digest of each content landed by earlier batches."""
@@ -204,32 +184,7 @@ class FeedProcessor:
         files = files.join(firsts, on="_digest").where(F.col("file_name") == F.col("_first")).drop("_first")
         return files if earlier is None else files.join(earlier, on="_digest", how="left_anti")
 
-    def _previous_state(self, spark: SparkSession, batch_id: int) -> DataFrame:
-        return _previous(spark, self.out.state, batch_id) if batch_id else initial_state(self.raw)
-
-    @staticmethod
-    def _merge(previous: DataFrame, incoming: DataFrame):
-        """Last writer wins per Property_ID by arrival order; raw rows lose to any feed record.
-
-        Returns the new state, the rows it no longer has and the rows it gained.
-        """
-        ids = incoming.select("Property_ID").distinct()
-        keyed_prev = previous.where(F.col("Property_ID").isNotNull())
-        touched = keyed_prev.join(ids, on="Property_ID", how="left_semi")
-        untouched = keyed_prev.join(ids, on="Property_ID", how="left_anti").unionByName(
-            previous.where(F.col("Property_ID").isNull())
-        )
-        contenders = incoming.unionByName(touched.where(F.col("received_at").isNotNull()))
-        winners = (
-            contenders.groupBy("Property_ID")
-            .agg(F.max_by(F.struct(*RAW_NAMES, *ARRIVAL_ORDER), F.struct(*ARRIVAL_ORDER)).alias("_w"))
-            .select(*[F.col(f"_w.{c}").alias(c) for c in (*RAW_NAMES, *ARRIVAL_ORDER)])
-        )
-        state = untouched.unionByName(winners)
-        return state, touched, winners
-
-    def _update_counts(self, spark: SparkSession, batch_id: int, removed: DataFrame, added: DataFrame) -> None:
-        base = _previous(spark, self.out.counts, batch_id) if batch_id else count_bookings(initial_state(self.raw))
+    def _update_counts(self, base: DataFrame, batch_id: int, removed: DataFrame, added: DataFrame) -> None:
         delta = count_bookings(added, 1).unionByName(count_bookings(removed, -1))
         counts = (
             base.unionByName(delta)
@@ -240,16 +195,6 @@ class FeedProcessor:
         counts.write.mode("overwrite").parquet(_version(self.out.counts, batch_id))
 
 
-def latest_records_with_arrival(records: DataFrame) -> DataFrame:
-    """The newest record per non-null Property_ID in a batch, with its arrival key."""
-    newest = (
-        records.where(F.col("Property_ID").isNotNull())
-        .groupBy("Property_ID")
-        .agg(F.max_by(F.struct(*RAW_NAMES, *ARRIVAL_ORDER), F.struct(*ARRIVAL_ORDER)).alias("_r"))
-    )
-    return newest.select(*[F.col(f"_r.{c}").alias(c) for c in (*RAW_NAMES, *ARRIVAL_ORDER)])
-
-
 def deliveries(spark: SparkSession, drop_dir: str, files_per_batch: int = 1) -> DataFrame:
     """The stream of delivered files in a drop folder, oldest first.
 
@@ -276,7 +221,7 @@ def start_feed_stream(
     available_now: bool = True,
 ) -> StreamingQuery:
     """Start the feed stream; with ``available_now`` it stops once every present file is applied."""
-    processor = FeedProcessor(raw, FeedOutputs(output_dir), keep_counts=keep_counts, keep_curated=keep_curated)
+    processor = FeedProcessor(raw, FeedOutputs(output_dir), keep_curated, keep_counts)
     writer = deliveries(spark, drop_dir, files_per_batch).writeStream.foreachBatch(processor).option(
         "checkpointLocation", checkpoint_location
     )
@@ -306,5 +251,5 @@ def current_counts(spark: SparkSession, output_dir: str) -> DataFrame:
 
 
 def current_curated(spark: SparkSession, output_dir: str) -> DataFrame:
-    """The latest stored curated table."""
-    return _latest_version(spark, FeedOutputs(output_dir).curated)
+    """The curated table as of the last batch."""
+    return CurrentSales(spark, FeedOutputs(output_dir).state).curated()

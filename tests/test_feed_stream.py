@@ -8,10 +8,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from saleslens.plans import feed, reports
-from saleslens.sources.feed_csv import drop_redeliveries
+from saleslens.sources.feed_csv import drop_redeliveries, feed_file_checks
 from saleslens.sources.tables import read_feed_files, read_raw_sales
 from saleslens.streaming import feed as stream
 from tests.conftest import data_dir
+from tests.helpers import rows_of
 
 DAY = 86_400
 
@@ -63,3 +64,17 @@ def test_counts_switched_on_later_fail_instead_of_losing_files(spark, deliveries
     drop(files.where(F.col("file_name") == names[1]), "second", folders[0], 0)
     with pytest.raises(Exception, match="is missing"):
         stream.start_feed_stream(spark, folders[0], raw, *folders[1:], keep_counts=True).awaitTermination()
+
+
+def test_curated_table_and_checks_equal_their_batch_forms(spark, deliveries, tmp_path):
+    files, names = deliveries
+    raw = read_raw_sales(spark, data_dir("sf0.001"))
+    folders = [f"{tmp_path}/{name}" for name in ("drop", "out", "checkpoint")]
+    for part, chosen in (("first", names[:2]), ("rest", names[2:])):
+        drop(files.where(F.col("file_name").isin(chosen)), part, folders[0], 0)
+        stream.start_feed_stream(spark, folders[0], raw, *folders[1:], keep_curated=True).awaitTermination()
+    expected = feed.upsert_feed_into_curated(raw, files)
+    assert rows_of(map(tuple, stream.current_curated(spark, folders[1]).collect())) == rows_of(map(tuple, expected.collect()))
+    expected = feed_file_checks(files, keep=("delivery_id", "received_at"))
+    got = stream.landed_file_checks(spark, folders[1]).select(*expected.columns)
+    assert rows_of(map(tuple, got.collect())) == rows_of(map(tuple, expected.collect()))
