@@ -28,9 +28,11 @@ INSULTS = "clown disgusting dumb fool idiot imbecile jerk loser moron pathetic s
 SECOND_PERSON = frozenset("you your yours yourself du dich dir dein deine tu te toi ton ta vous votre tú ti usted tus".split())
 WORD = re.compile(r"[^\W\d_]+")
 DISGUISE = re.compile(r"[*@$!013457]+(?=[^\W\d_])")
-# A word once its signs are letters again; a star stands for any one letter.
+# A word once its signs are letters again; a star stands for any one letter. Several stars at an end
+# are decoration.
 STARRED = re.compile(r"(?:[^\W\d_]|\*)+")
-INNER = re.compile(r"(?<=[^\W\d_])" + DISGUISE.pattern)
+DECORATION = re.compile(r"^\*{2,}|(?<!\*)\*{2,}$")
+SPACE = re.compile(r"\s")
 PLAIN = str.maketrans("@$!013457", "asioieast")
 STEMS = range(4, 9)
 NEAR = 4
@@ -52,22 +54,45 @@ def next_letters(lexicon: dict[str, float]) -> dict[str, set[str]]:
 
 
 def in_lexicon(word: str, lexicon: dict[str, float], following: dict[str, set[str]]) -> bool:
-    """Whether a word, in which stars stand for any one letter, has an entry in the lexicon."""
+    """Whether a word, in which stars stand for any one letter, has an entry in the lexicon.
+
+    At least half of the entry's letters must be there.
+    """
     if "*" not in word:
         return any(s in lexicon for s in stems(word))
-    starts = {""}
-    for letter in word:
+    starts, stars = {""}, 0
+    for i, letter in enumerate(word, 1):
+        stars += letter == "*"
         starts = {
             start + c
             for start in starts
             for c in following.get(start, ())
             if c == letter or (letter == "*" and c != "$")
         }
-        if any(len(start) in STEMS and start in lexicon for start in starts):
+        if i in STEMS and 2 * stars <= i and any(start in lexicon for start in starts):
             return True
         if not starts:
             return False
-    return any(start + "$" in lexicon for start in starts)
+    return 2 * stars <= len(word) and any(start + "$" in lexicon for start in starts)
+
+
+def disguised_words(text: str) -> Iterator[tuple[str, int]]:
+    """Each stretch without white space that has signs in place of letters, with how many count.
+
+    Signs within a word do. If there are none, those at the start of a word may.
+    """
+    end = 0
+    for match in DISGUISE.finditer(text):
+        start = match.start()
+        if start < end:
+            continue
+        while start and not text[start - 1].isspace():
+            start -= 1
+        after = SPACE.search(text, match.end())
+        end = after.start() if after else len(text)
+        signs = [m.start() for m in DISGUISE.finditer(text, start, end)]
+        inner = sum(at > 0 and text[at - 1].isalpha() for at in signs)
+        yield text[start:end], inner or -len(signs)
 
 
 def text_features(
@@ -87,23 +112,17 @@ def text_features(
     hits = [i for i, w in enumerate(words) if w in weights] if weights else []
     near = sum(not SECOND_PERSON.isdisjoint(words[max(0, i - NEAR) : i + NEAR + 1]) for i in hits)
     disguised = hidden = 0
-    for m in DISGUISE.finditer(lower):
-        start, end = m.span()
-        while start and not lower[start - 1].isspace() and m.start() - start < 30:
-            start -= 1
-        while end < len(lower) and not lower[end].isspace() and end - m.end() < 30:
-            end += 1
-        inner = m.start() > 0 and lower[m.start() - 1].isalpha()
-        if not inner and INNER.search(lower, m.end(), end):
-            continue  # The word counts at its inner signs.
-        # A closing "!" is more often a mark than a letter, so the word is tried without it too.
-        token = lower[start:end]
-        forms = {token.translate(PLAIN), token.rstrip("!").translate(PLAIN)}
-        if following is None and "*" in token:
-            following = next_letters(lexicon)
-        found = any(in_lexicon(w, lexicon, following or {}) for form in forms for w in STARRED.findall(form))
-        hidden += found
-        disguised += found or inner
+    known: dict[str, bool] = {}
+    for token, signs in disguised_words(lower):
+        if token not in known:
+            if following is None and "*" in token:
+                following = next_letters(lexicon)
+            # A closing "!" is more often a mark than a letter, so the word is tried without it too.
+            forms = {token.translate(PLAIN), token.rstrip("!").translate(PLAIN)}
+            starred = {DECORATION.sub("", w) for form in forms for w in STARRED.findall(form)}
+            known[token] = any(in_lexicon(w, lexicon, following or {}) for w in starred)
+        hidden += known[token] * abs(signs)
+        disguised += abs(signs) if known[token] or signs > 0 else 0
     return [
         sum(weights[words[i]] for i in hits) / n,
         math.log1p(len(hits)),
@@ -154,8 +173,10 @@ class ToxicityModel:
     def score(self, docs: DataFrame) -> DataFrame:
         """Add ``toxicity``, the probability from 0 to 1, to rows with a ``text``.
 
-        A null text scores as an empty one. All rows and other columns are kept.
+        A null text scores as an empty one. An existing ``toxicity`` is replaced; all rows and other
+        columns are kept.
         """
+        docs = docs.drop("toxicity")
         if self.trees is None:
             return docs.withColumn("toxicity", F.lit(self.base))
         row = docs.select(F.struct("*").alias("row"), _features(self.lexicon).alias("features"))

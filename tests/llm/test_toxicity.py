@@ -1,5 +1,7 @@
 """The insults are part of what is tested; the texts are made up for the tests."""
 
+import time
+
 from pyspark.sql import functions as F
 
 from saleslens.llm import toxicity
@@ -44,3 +46,19 @@ def test_odd_rows(spark):
         assert scored.columns == [*docs.columns, "toxicity"]
         assert all(0 <= r["toxicity"] <= 1 for r in scored.collect())
         assert model.score(docs.limit(0)).collect() == []
+
+
+def test_stars_hide_letters_but_not_whole_words():
+    lexicon = {"idiot$": 4.0, "achli": 5.0} | {f"{a}{b}{c}x$": 4.0 for a in "abcdefghijklm" for b in "abcdefghijklm" for c in "nopqrstuvwxyz"}
+    hidden = lambda text: toxicity.text_features(text, lexicon)[-1]
+    assert hidden("****hello") == hidden("***") == hidden("i***t") == hidden("**bold**") == 0
+    assert hidden("id*ot") == hidden("**id*ot**") == 1
+    began = time.perf_counter()
+    assert hidden(" ".join(f"****x{i} a*b*{i}c" for i in range(7_000))) == 0
+    assert hidden("a*b" * 30_000) == 0
+    assert time.perf_counter() - began < 1
+
+
+def test_a_column_named_toxicity_is_replaced(spark):
+    docs = documents(spark, ["fine"]).selectExpr("text", "'old' AS toxicity")
+    assert toxicity.ToxicityModel({}, 0.25).score(docs).collect() == [("fine", 0.25)]
