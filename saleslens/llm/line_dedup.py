@@ -91,8 +91,9 @@ def drop_repeated_lines(
 
     A null or empty text is one empty line, and empty lines are never dropped while ``min_chars``
     is at least 1. Each row is a document of its own, repeated rows included. An empty table
-    returns no rows. Other columns, whatever their names, pass through unchanged.
+    returns no rows. An existing ``line_stats`` is replaced; all other columns pass through.
     """
+    docs = docs.drop("line_stats")
     row = F.xxhash64("text")
     prints = stored(
         docs.select(

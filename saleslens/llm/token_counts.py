@@ -131,8 +131,9 @@ def apply_edits(docs: DataFrame, ranks: Broadcast) -> DataFrame:
 
     Edits are applied from the last to the first. Offsets beyond the text mean its end, one that
     reaches into a later edit stops there, and a null ``new`` deletes. Null edits, and
-    edits without both offsets, change nothing.
+    edits without both offsets, change nothing. An existing ``encoded_chars`` is replaced.
     """
+    docs = docs.drop("encoded_chars")
 
     def update(batches: Iterator[tuple[pd.Series, pd.DataFrame, pd.Series]]) -> Iterator[pd.DataFrame]:
         count = token_counter(ranks.value)
