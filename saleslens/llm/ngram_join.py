@@ -30,8 +30,8 @@ from saleslens.sources.tables import read_table
 
 # An n-gram's code: number of documents (capped), fragment, number within the fragment. Codes
 # sort from rare to common.
-FRAGMENT_BITS, NUMBER_BITS = 23, 22
-MOST_DOCS = (1 << 18) - 1
+FRAGMENT_BITS, NUMBER_BITS = 23, 24
+MOST_DOCS = (1 << 16) - 1
 COMMON_FRAGMENT = (1 << FRAGMENT_BITS) - 1
 
 PACKS = "part int, doc_ids binary, counts binary, grams binary, sizes binary"
@@ -193,6 +193,16 @@ def _may_link(threshold: int) -> Column:
     return 100 * common >= threshold * (F.col("x.size") + F.col("y.size") - common)
 
 
+def _light(document: str, threshold: int) -> Column:
+    """Whether a document has few n-grams of its own. In any pair that links, one of the two has.
+
+    All n-grams that only one of them has count against the pair, at most (100 - threshold) for every
+    ``threshold`` in common; so not both can have more than half of that.
+    """
+    own = F.col(f"{document}.size") - F.col(f"{document}.shared")
+    return 2 * threshold * own <= (100 - threshold) * F.col(f"{document}.shared")
+
+
 def _alike(threshold: int) -> Column:
     """Whether a pair's bitmaps are alike enough: every bit that differs is an n-gram that does."""
     differ = sum(F.bit_count(F.col("marks")[i].bitwiseXOR(F.col("other_marks")[i])) for i in range(BITS // 64))
@@ -237,8 +247,13 @@ def link_documents(
     spark = docs.sparkSession
     docs = docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), "text").where("doc_id IS NOT NULL")
     rows, chars = docs.agg(F.count(F.lit(1)), F.sum(F.char_length("text"))).first()
-    # A word has about six characters with its space.
-    fragments = max(int(spark.conf.get("spark.sql.shuffle.partitions")), 1 + (chars or 0) // (6 * fragment_grams))
+    # A word has about six characters with its space. At two, the least possible, a fragment still
+    # has a number for each of its n-grams.
+    if 3 * fragment_grams > (1 << NUMBER_BITS) * 3 // 4:
+        raise ValueError("fragment_grams is too large to number the n-grams of a fragment")
+    fragments = max(int(spark.conf.get("spark.sql.shuffle.partitions")), 1 + (rows + (chars or 0)) // (6 * fragment_grams))
+    if fragments >= COMMON_FRAGMENT:
+        raise ValueError("fragment_grams is too small for a corpus of this size")
     common = spark.sparkContext.broadcast(_common_grams(docs, n, rows))
     packed = docs.mapInArrow(partial(_pack, n=n, fragments=fragments, common=common), PACKS)
     shared = packed.groupBy("part").applyInArrow(_by_group(_shared, groups=fragments), PACKS)
@@ -272,7 +287,10 @@ def link_documents(
     contested = labelled.join(main.where("lo != hi").select("gram", "main"), "gram").join(marks, F.col("x.doc_id") == F.col("of"))
     contested = stored(contested.select("gram", "x", "group", "main", "marks"), "contested-postings")
     others = contested.select("gram", F.col("x").alias("y"), F.col("group").alias("other"), F.col("marks").alias("other_marks"))
-    apart = contested.where("group != main").join(others, "gram").where("group != other")
+    # Pages of one template that each add much text of their own meet only those that don't.
+    outer, light = contested.where("group != main"), _light("x", threshold)
+    apart = outer.where(light).join(others, "gram").unionByName(outer.where(~light).join(others.where(_light("y", threshold)), "gram"))
+    apart = apart.where("group != other")
     rest = apart.where(_may_link(threshold)).where(_alike(threshold)).select(*pair).distinct()
     links = links.union(_linked(rest, sets, threshold, slices)).union(twins)
     groups = connected_components(links)

@@ -1,6 +1,9 @@
 import random
 import re
 
+import numpy as np
+import pyarrow as pa
+
 from saleslens.llm import ngram_join
 from saleslens.llm.components import connected_components
 from tests.conftest import data_dir
@@ -78,3 +81,23 @@ def test_whole_table(spark):
     texts = {r["doc_id"]: r["text"] for r in spark.read.parquet(f"{tables}/documents.parquet").collect()}
     got = ngram_join.near_duplicate_groups(spark, tables).collect()
     assert {r["doc_id"]: (r["n_shingles"], r["component_id"]) for r in got} == groups(texts, 4, 85)
+
+
+def test_every_ngram_of_a_full_fragment_has_its_own_code():
+    grams = np.arange(1, 5_000_001, dtype=np.uint64) << np.uint64(12)
+    both, sizes = np.concatenate([grams, grams]), np.zeros(0)
+    rows = [(3, np.array([1, 2]), np.array([len(grams)] * 2), both, sizes)]
+    shared = ngram_join._shared(pa.table(ngram_join._packs(rows)), groups=1)
+    codes = np.frombuffer(shared["grams"][0].as_buffer(), dtype=np.int64)
+    assert len(np.unique(codes)) == len(grams) and (codes >= 0).all()
+
+
+def test_pages_of_one_template_meet_no_more_than_they_must(spark):
+    rng = random.Random(12)
+    template = words(rng, 170, 10**9)
+    # Each page has enough of the template to be a copy of it, but not of another page.
+    pages = [" ".join(template + words(rng, 40, 10**9)) for _ in range(3000)]
+    alone = ngram_join.link_documents(documents(spark, pages))
+    assert alone.where("doc_id != component").count() == 0
+    joined = ngram_join.link_documents(documents(spark, [*pages[:50], " ".join(template)]))
+    assert joined.where("component != 0").count() == 0
