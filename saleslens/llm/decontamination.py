@@ -17,7 +17,7 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from saleslens.llm.words import ALPHANUMERIC, WordHasher, text_chunks
+from saleslens.llm.words import ALPHANUMERIC, WordHasher, long_ngrams, mixed, text_chunks
 from saleslens.sources.tables import read_table
 
 MATCHES = "struct<n_words:bigint,longest:bigint,spans:array<struct<first:int,last:int>>,items:array<string>>"
@@ -28,29 +28,45 @@ ARROW_MATCHES = pa.struct(
 
 
 class TestSuffixes:
-    """The windows of a block of benchmark items: ``window`` words each, or a shorter item whole."""
+    """The windows of a block of benchmark items: ``window`` words each, or a shorter item whole.
+
+    Everything is held in arrays, about 100 bytes per word of the items, so that tasks can be sent a
+    large benchmark.
+    """
 
     def __init__(self, items: list[tuple[str, str]], window: int):
-        hashes, bounds = WordHasher(ALPHANUMERIC)([text for _, text in items])
-        self.vocabulary, ids = np.unique(hashes, return_inverse=True)
-        owners: dict[tuple[int, ...], set[str]] = {}
-        starts: dict[tuple[int, ...], list[int]] = {}
-        for i, ((name, _), lo, hi) in enumerate(zip(items, bounds[:-1].tolist(), bounds[1:].tolist(), strict=True)):
-            for first in range(lo, max(hi - window, lo) + 1 if hi > lo else lo):
-                words = tuple(ids[first : min(first + window, hi)].tolist())
-                owners.setdefault(words, set()).update([name] if name is not None else [])
-                # The item's number leaves a gap, so no window follows one of another item.
-                starts.setdefault(words, []).append(first + i)
-        self.owners, self.starts = list(owners.values()), list(starts.values())
-        self.lengths = np.array([len(words) for words in owners], dtype=np.int64)
-        self.words = np.full((len(owners), window), -1, dtype=np.int64)
-        for row, words in enumerate(owners):
-            self.words[row, : len(words)] = words
+        self.names = [name for name, _ in items]
+        self.hashes, self.bounds = WordHasher(ALPHANUMERIC)([text for _, text in items])
+        self.vocabulary, ids = np.unique(self.hashes, return_inverse=True)
+        sizes = np.diff(self.bounds)
+        counts = np.where(sizes > 0, np.maximum(sizes - window, 0) + 1, 0)
+        item = np.repeat(np.arange(len(items), dtype=np.int32), counts)
+        starts = np.arange(len(item)) + (self.bounds[:-1] - np.cumsum(counts) + counts)[item]
+        ids = np.append(ids.astype(np.int32), np.full(window, -1, dtype=np.int32))
+        windows = np.empty((len(starts), window), dtype=np.int32)
+        for k in range(window):
+            windows[:, k] = np.where(starts + k < self.bounds[1:][item], ids[starts + k], -1)
+        order = np.lexsort(windows.T[::-1])
+        windows, item = windows[order], item[order]
+        new = np.ones(len(windows), dtype=bool)
+        new[1:] = (windows[1:] != windows[:-1]).any(axis=1)
+        self.words = windows[new]
+        self.lengths = (self.words >= 0).sum(axis=1)
+        # The items that have each window, one after the other.
+        self.owner_cuts, self.owners = np.append(np.flatnonzero(new), len(item)), item
+
+    def __len__(self) -> int:
+        return len(self.words)
+
+    def items_with(self, rows: np.ndarray) -> np.ndarray:
+        """The numbers of all items that have any of the windows."""
+        parts = [self.owners[self.owner_cuts[row] : self.owner_cuts[row + 1]] for row in np.unique(rows).tolist()]
+        return np.unique(np.concatenate(parts)) if parts else self.owners[:0]
 
     def find(self, hashes: np.ndarray, text_of: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Where the windows occur in a shard: word positions, and the window found at each."""
         none = np.empty(0, dtype=np.int64)
-        if not len(self.owners) or not len(hashes):
+        if not len(self) or not len(hashes):
             return none, none
         window, shortest = self.words.shape[1], int(self.lengths.min())
         places = np.minimum(np.searchsorted(self.vocabulary, hashes), len(self.vocabulary) - 1)
@@ -72,24 +88,48 @@ class TestSuffixes:
         steps = np.arange(counts.sum()) - np.repeat(np.cumsum(counts) - counts, counts)
         return at[lo[rows] + steps], rows
 
-    def longest(self, at: np.ndarray, rows: np.ndarray, text_of: np.ndarray) -> dict[int, int]:
+    def longest(self, at: np.ndarray, rows: np.ndarray, hashes: np.ndarray, text_of: np.ndarray) -> dict[int, int]:
         """The most words in a row that each text shares with a single item.
 
-        Takes what ``find`` returns. A match grows while the next window of the text is also the
-        next one of the same item.
+        Takes what ``find`` returns. A longer match than a window shows as windows found at one word
+        after the other. How much of such a run a single item has is found by halving.
         """
+        window = self.words.shape[1]
         longest: dict[int, int] = {}
+        for text, length in zip(text_of[at].tolist(), self.lengths[rows].tolist(), strict=True):
+            longest[text] = max(longest.get(text, 0), length)
+        whole = self.lengths[rows] == window
+        at, rows = at[whole], rows[whole]
         order = np.argsort(at, kind="stable")
-        place, before, here = (-1, -1), {}, {}
-        for text, first, row in zip(text_of[at[order]].tolist(), at[order].tolist(), rows[order].tolist(), strict=True):
-            if (text, first) != place:
-                before, here = here if (text, first - 1) == place else {}, {}
-                place = (text, first)
-            grown = {start: before.get(start - 1, 0) + 1 for start in self.starts[row]}
-            here.update(grown)
-            longest[text] = max(longest.get(text, 0), int(self.lengths[row]) - 1 + max(grown.values()))
+        at, rows = at[order], rows[order]
+        breaks = np.flatnonzero((np.diff(at) > 1) | (np.diff(text_of[at]) != 0)) + 1
+        for lo, hi in zip([0, *breaks.tolist()], [*breaks.tolist(), len(at)], strict=True):
+            if lo == hi:
+                continue
+            text, run = int(text_of[at[lo]]), hashes[at[lo] : at[hi - 1] + window]
+            if len(run) > longest[text]:
+                longest[text] = self._most_shared(run, self.items_with(rows[lo:hi]), longest[text])
         return longest
 
+    def _most_shared(self, run: np.ndarray, items: np.ndarray, known: int) -> int:
+        """The most consecutive words of ``run`` that one of the items has, at least ``known``."""
+        parts = []
+        for i in items.tolist():
+            # A word of its own after each item keeps matches within it.
+            parts += [self.hashes[self.bounds[i] : self.bounds[i + 1]], mixed(np.array([i], dtype=np.uint64))]
+        known_words = np.concatenate(parts)
+        longest_item = int(np.diff(self.bounds)[items].max())
+
+        def shared(n: int) -> bool:
+            return bool(np.isin(long_ngrams(run, n), long_ngrams(known_words, n)).any())
+
+        least, most = known, min(len(run), longest_item)
+        middle = most  # Mostly one item has the whole run.
+        while least < most:
+            least, most = (middle, most) if shared(middle) else (least, middle - 1)
+            middle = (least + most + 1) // 2
+        return least
+
     def _search(self, suffixes: np.ndarray, upper: bool) -> np.ndarray:
         """For each window, the first suffix not below it, or with ``upper`` the first above it."""
         lo, hi = np.zeros(len(self.words), dtype=np.int64), np.full(len(self.words), len(suffixes))
@@ -115,8 +155,8 @@ def merged(spans: list[tuple[int, int]]) -> list[tuple[int, int]]:
     return out
 
 
-def _mark(batches: Iterator[pa.RecordBatch], sent: Broadcast, window: int, keep_text: bool) -> Iterator[pa.RecordBatch]:
-    tests, hasher = TestSuffixes(sent.value, window), WordHasher(ALPHANUMERIC)
+def _mark(batches: Iterator[pa.RecordBatch], sent: Broadcast, keep_text: bool) -> Iterator[pa.RecordBatch]:
+    tests, hasher = sent.value, WordHasher(ALPHANUMERIC)
     for batch in batches:
         texts, earlier = batch["text"].to_pylist(), batch["matches"].to_pylist()
         found = []
@@ -124,12 +164,13 @@ def _mark(batches: Iterator[pa.RecordBatch], sent: Broadcast, window: int, keep_
             hashes, bounds = hasher(texts[start:stop])
             text_of = np.repeat(np.arange(stop - start), np.diff(bounds))
             at, rows = tests.find(hashes, text_of)
-            longest = tests.longest(at, rows, text_of)
+            longest = tests.longest(at, rows, hashes, text_of)
             spans: dict[int, list[tuple[int, int]]] = {}
-            items: dict[int, set[str]] = {}
+            found_in: dict[int, list[int]] = {}
             for text, first, row in zip(text_of[at].tolist(), (at - bounds[text_of[at]]).tolist(), rows.tolist(), strict=True):
                 spans.setdefault(text, []).append((first, first + int(tests.lengths[row]) - 1))
-                items.setdefault(text, set()).update(tests.owners[row])
+                found_in.setdefault(text, []).append(row)
+            items = {text: {tests.names[i] for i in tests.items_with(np.array(rows))} - {None} for text, rows in found_in.items()}
             for i, n in enumerate(np.diff(bounds).tolist()):
                 old = earlier[start + i] or {"longest": 0, "spans": [], "items": []}
                 both = merged([*((s["first"], s["last"]) for s in old["spans"]), *spans.get(i, [])])
@@ -171,8 +212,8 @@ def find_benchmark_passages(
     marked = docs.select("text", F.struct(*(others or [F.lit(0)])).alias("row"), F.lit(None).cast(MATCHES).alias("matches"))
     for block in range(blocks):
         part = items.where(F.pmod(F.xxhash64("id", "text"), F.lit(blocks)) == block)
-        sent = spark.sparkContext.broadcast([tuple(r) for r in part.collect()])
-        mark = partial(_mark, sent=sent, window=window, keep_text=keep_text or block < blocks - 1)
+        sent = spark.sparkContext.broadcast(TestSuffixes([tuple(r) for r in part.collect()], window))
+        mark = partial(_mark, sent=sent, keep_text=keep_text or block < blocks - 1)
         marked = marked.mapInArrow(mark, marked.schema)
     columns = [F.col("text") if c == "text" else F.col("row")[c].alias(c) for c in docs.columns if c != "matches"]
     return marked.select(*columns, "matches")

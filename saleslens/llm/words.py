@@ -68,6 +68,13 @@ def ngrams(words: np.ndarray, n: int) -> np.ndarray:
     return mixed(grams + np.uint64(span))
 
 
+def long_ngrams(words: np.ndarray, n: int) -> np.ndarray:
+    """The hash of every ``n`` consecutive words, at a cost that doesn't grow with ``n``."""
+    sums = np.zeros(len(words) + 1, dtype=np.uint64)
+    np.cumsum(words * _powers(_BASE, len(words))[: len(words)], out=sums[1:])
+    return mixed((sums[n:] - sums[: len(sums) - n]) * _powers(_INVERSE, len(words))[: len(sums) - n])
+
+
 def text_chunks(texts: list[str | None], chars: int = 2_000_000) -> Iterator[tuple[int, int]]:
     """Cut a batch into ranges of about ``chars`` characters, so that buffers stay small."""
     start = size = 0

@@ -1,7 +1,9 @@
 import hashlib
 import random
 import re
+import time
 
+import numpy as np
 import pytest
 
 from saleslens.llm import decontamination as decon
@@ -95,3 +97,26 @@ def test_whole_table(spark):
         r = got[d["doc_id"]]
         digest = hashlib.sha256(",".join(named).encode()).hexdigest()
         assert (r["n_words"], r["n_hit"], r["n_items"], r["items_sha256"], r["contaminated"]) == (n, hit, len(named), digest, hit > 0)
+
+
+def test_repeated_words_take_linear_time():
+    def seconds(size):
+        began = time.perf_counter()
+        tests, hasher = decon.TestSuffixes([("a", "la " * size)], 10), decon.WordHasher(decon.ALPHANUMERIC)
+        hashes, bounds = hasher(["la " * 10 * size, "no la"])
+        text_of = np.repeat([0, 1], np.diff(bounds))
+        at, rows = tests.find(hashes, text_of)
+        assert len(at) == 10 * size - 9
+        assert tests.longest(at, rows, hashes, text_of) == {0: size}
+        return time.perf_counter() - began
+
+    assert seconds(20_000) < 20 * max(seconds(2_000), 0.05)
+
+
+def test_a_large_benchmark_is_small_in_memory():
+    rng = np.random.default_rng(1)
+    items = [(str(i), " ".join(map(str, rng.integers(0, 50_000, 200)))) for i in range(2_000)]
+    tests = decon.TestSuffixes(items, 10)
+    held = sum(x.nbytes for x in vars(tests).values() if isinstance(x, np.ndarray))
+    # A benchmark of 20 million characters is ten times as large.
+    assert held < 50_000_000
