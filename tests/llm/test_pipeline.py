@@ -46,3 +46,22 @@ def test_an_empty_table_passes_every_stage(spark, tmp_path):
     spark.createDataFrame([], "item_id int, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
     spark.createDataFrame([], "doc_id long, quality int, toxic int").write.parquet(f"{tmp_path}/labels.parquet")
     assert corpus_pipeline.run(spark, str(tmp_path)).collect() == []
+
+
+def test_copies_under_one_id_are_still_copies(spark, tmp_path):
+    rng = random.Random(5)
+    copied, other = (" ".join(words(rng, 60, 10**9)) for _ in range(2))
+    docs = documents(spark, [copied, other, None, None])
+    rows = docs.union(docs.where("doc_id = 0")).union(docs.where("doc_id = 0").withColumn("doc_id", F.lit(None).cast("long")))
+    rows = rows.union(docs.where("doc_id = 1").withColumn("text", F.lit(copied))).selectExpr("*", "1 AS component", "'x' AS key")
+    rows.write.parquet(f"{tmp_path}/docs")
+    kept = corpus_pipeline.near_duplicates(spark, spark.read.parquet(f"{tmp_path}/docs"), "")
+    assert kept.columns == rows.columns
+    assert sorted(r["text"] or "" for r in kept.collect()) == sorted(["", "", copied, other])
+
+
+def test_columns_named_like_results_pass_the_stages(spark):
+    docs = documents(spark, [f"line {i}\nshared" for i in range(12)]).selectExpr("*", "1 AS line_stats", "2 AS matches")
+    kept = corpus_pipeline.line_dedup(spark, docs, "")
+    assert kept.columns == docs.columns
+    assert {(r["text"], r["line_stats"], r["n_chars"]) for r in kept.collect()} == {(t := f"line {i}", 1, len(t)) for i in range(12)}
