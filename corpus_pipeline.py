@@ -22,25 +22,41 @@ from saleslens.sources.tables import read_table
 
 
 def quality_filter(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that the quality model rejects."""
+    """Drop the documents that the quality model rejects. Null texts are judged as empty ones."""
     return keep_good_documents(docs, read_table(spark, sf_dir, "labels"))
 
 
 def line_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop lines that ten or more documents share; ``n_chars`` follows the text."""
-    cleaned = drop_repeated_lines(docs, LineRuns(spark, shared_output_dir(spark, "line-runs")))
-    shorter = F.when(F.col("line_stats.n_dropped") > 0, F.char_length("text").cast("long")).otherwise(F.col("n_chars"))
-    return cleaned.withColumn("n_chars", shorter).select(*docs.columns)
+    """Drop lines that ten or more documents share; ``n_chars`` follows the text. All rows stay."""
+    others = F.struct(F.lit(0), *[c for c in docs.columns if c != "text"])
+    rows = docs.select("text", others.alias("doc"))
+    cleaned = drop_repeated_lines(rows, LineRuns(spark, shared_output_dir(spark, "line-runs")))
+    shorter = F.when(F.col("line_stats.n_dropped") > 0, F.char_length("text").cast("long")).otherwise(F.col("doc.n_chars"))
+    changed = {"text": F.col("text"), "n_chars": shorter.alias("n_chars")}
+    return cleaned.select(*[changed.get(c, F.col("doc")[c].alias(c)) for c in docs.columns])
+
+
+def numbered_rows(docs: DataFrame, purpose: str) -> DataFrame:
+    """The rows as ``doc``, each with a ``key`` of its own, whether its doc_id is unique or not."""
+    row = F.monotonically_increasing_id().alias("key")
+    # Row numbers hold only once they are written.
+    return stored(docs.select(F.struct("*").alias("doc"), row), purpose)
 
 
 def near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the first document of each group that shares 80 percent of its five-word n-grams."""
-    extra = link_documents(docs).where("doc_id != component").select("doc_id")
-    return docs.join(extra, "doc_id", "left_anti").select(*docs.columns)
+    """Keep one document of each group that shares 80 percent of its five-word n-grams.
+
+    Every row is a document of its own, also if its doc_id is null or repeated. Texts without words
+    are no copies of each other.
+    """
+    numbered = numbered_rows(docs, "near-duplicate-rows")
+    linked = link_documents(numbered.select(F.col("key").alias("doc_id"), "doc.text"))
+    extra = linked.where("doc_id != component").select(F.col("doc_id").alias("key"))
+    return numbered.join(extra, "key", "left_anti").select("doc.*")
 
 
 def decontamination(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that hold a passage of the benchmark."""
+    """Drop the documents that hold a passage of the benchmark. Texts without words hold none."""
     return decontaminate(docs, read_table(spark, sf_dir, "benchmark"))
 
 
@@ -50,9 +66,7 @@ def source_mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     Every row is a document of its own, also if its doc_id is null or repeated. Columns that are
     named like the new ones are replaced.
     """
-    row = F.monotonically_increasing_id().alias("key")
-    # Row numbers hold only once they are written.
-    numbered = stored(docs.drop("size", "taken").select(F.struct("*").alias("doc"), row), "mix-rows")
+    numbered = numbered_rows(docs.drop("size", "taken"), "mix-rows")
     mix = mix_sources(numbered.select("doc.doc_id", "doc.text", "doc.source", "key"), key="key")
     return numbered.join(mix.where("taken > 0").select("key", "size", "taken"), "key").select("doc.*", "size", "taken")
 
