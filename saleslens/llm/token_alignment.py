@@ -15,6 +15,7 @@ from __future__ import annotations
 
 import hashlib
 import os
+import re
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import cache, partial
@@ -30,6 +31,8 @@ from saleslens.llm.storage import stored
 from saleslens.llm.words import text_chunks
 from saleslens.sources.tables import read_table
 
+# A word has the white space before it. It starts with a space that follows no other white space.
+WORD = re.compile(r" \s*\S*(?:[^\S ]\s*\S*)*")
 BLOCK_CHARS = 4_000_000
 BLOCK_DOCS = 65_536  # Positions within a block fit 16 bits.
 PER_DOC = ("n_a", "n_b", "n_groups", "n_links")
@@ -91,54 +94,100 @@ def pieces(path: str):
     return model, Vocabulary(tokens)
 
 
-def encode(texts: list[str | None], path_a: str, path_b: str) -> list[tuple[list[int], list[int]]]:
-    """The token ids of each text by both tokenizers; none where either doesn't keep its bytes."""
+def pair_code(a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    return a << 32 | b
+
+
+def encode(texts: list[str], path_a: str, path_b: str) -> list[tuple[list[int], list[int]] | None]:
+    """The token ids of texts that begin with a space; None where a tokenizer doesn't keep the bytes."""
     (tokenizer, known_a), (model, known_b) = byte_level(path_a), pieces(path_b)
-    spaced = [" " + text if text else "" for text in texts]
-    ids_a = [e.ids for e in tokenizer.encode_batch_fast(spaced, add_special_tokens=False)]
-    ids_b = model.encode([text or "" for text in texts], num_threads=1)
-    out = []
-    for text, a, b in zip(spaced, ids_a, ids_b, strict=True):
-        data = text.encode()
-        same = all(b"".join(map(v.tokens.__getitem__, ids)) == data for v, ids in ((known_a, a), (known_b, b)))
-        out.append((a, b) if text and same else ([], []))
+    ids_a = [e.ids for e in tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+    # The model puts a space before every text that isn't empty.
+    ids_b = model.encode([text[1:] for text in texts], num_threads=1)
+    out: list[tuple[list[int], list[int]] | None] = []
+    for text, a, b in zip(texts, ids_a, ids_b, strict=True):
+        both, data = (a, b or [model.piece_to_id("▁")]), text.encode()
+        same = all(b"".join(map(v.tokens.__getitem__, ids)) == data for v, ids in zip((known_a, known_b), both, strict=True))
+        out.append(both if same else None)
     return out
 
 
-def align(encoded: list[tuple[list[int], list[int]]], a: Vocabulary, b: Vocabulary) -> dict[str, np.ndarray | list[str]]:
-    """Groups and links of many texts at once, as if they were one: all have a boundary between them.
+def encode_words(words: list[str], path_a: str, path_b: str, at_once: int = 500) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The token ids of all words in a row by both tokenizers, and each word's bytes.
 
-    ``groups`` has each text's groups written out; ``link_text``, ``link_a`` and ``link_b`` have the
-    text and both token ids of every link.
+    Words are encoded many at a time, as one text. A word that a tokenizer changes has no tokens and
+    -1 bytes.
     """
-    cuts_a, cuts_b = (np.cumsum([0, *(len(pair[side]) for pair in encoded)]) for side in (0, 1))
-    ids_a, ids_b = (
-        np.fromiter(chain.from_iterable(pair[side] for pair in encoded), dtype=np.int64, count=cuts[-1])
-        for side, cuts in ((0, cuts_a), (1, cuts_b))
-    )
-    ends_a, ends_b = np.cumsum(a.sizes[ids_a]), np.cumsum(b.sizes[ids_b])
-    # Every stretch between neighbouring ends lies in one token of each side: that is a link.
-    ends = np.union1d(ends_a, ends_b)
-    of_a, of_b = np.searchsorted(ends_a, ends), np.searchsorted(ends_b, ends)
-    shared_a, shared_b = np.isin(ends_a, ends_b, assume_unique=True), np.isin(ends_b, ends_a, assume_unique=True)
-    # A group's tokens are written side by side: a token comes after those of earlier groups.
-    closed_a, closed_b = np.flatnonzero(shared_a) + 1, np.flatnonzero(shared_b) + 1
-    group_a = np.cumsum(shared_a) - shared_a
-    group_b = np.cumsum(shared_b) - shared_b
-    written = np.empty(len(ids_a) + len(ids_b), dtype=object)
-    written[np.arange(len(ids_a)) + np.append(0, closed_b)[group_a]] = np.where(shared_a, a.last_a[ids_a], a.inner[ids_a])
-    written[np.arange(len(ids_b)) + closed_a[group_b]] = np.where(shared_b, b.last_b[ids_b], b.inner[ids_b])
-    written = written.tolist()
-    cuts = (cuts_a + cuts_b).tolist()
-    return {
-        "n_a": np.diff(cuts_a),
-        "n_b": np.diff(cuts_b),
-        "n_groups": np.diff(np.append(0, np.cumsum(shared_a))[cuts_a]),
-        "groups": ["".join(written[i:j])[:-1] for i, j in zip(cuts[:-1], cuts[1:], strict=True)],
-        "link_text": np.searchsorted(cuts_a, of_a, "right") - 1,
-        "link_a": ids_a[of_a],
-        "link_b": ids_b[of_b],
-    }
+    texts: list[list[str]] = [[]]
+    for word in words:
+        texts[-1].append(word)
+        # White space at the end would join with the next word's.
+        if len(texts[-1]) >= at_once or word[-1].isspace():
+            texts.append([])
+    texts = [text for text in texts if text]
+    ids: list[tuple[list[int], list[int]]] = []
+    sizes: list[int] = []
+    for text, found in zip(texts, encode(["".join(text) for text in texts], path_a, path_b), strict=True):
+        each = [found] if found else encode(text, path_a, path_b)
+        ids += [pair for pair in each if pair]
+        sizes += [len(word.encode()) if found or pair else -1 for word, pair in zip(text, each * len(text) if found else each, strict=True)]
+    flat = (np.fromiter(chain.from_iterable(pair[side] for pair in ids), dtype=np.int64) for side in (0, 1))
+    return *flat, np.array(sizes, dtype=np.int64)
+
+
+class Words:
+    """Distinct words with their alignment: tokens, groups and links of each.
+
+    No token of either tokenizer runs from a word into the space before the next, so the alignment of
+    a text is that of its words in a row.
+    """
+
+    def __init__(self, path_a: str, path_b: str):
+        self.paths, self.number = (path_a, path_b), {}
+        self.groups: list[str] = []
+        self.counts = np.zeros((3, 0), dtype=np.int64)
+        self.whole = np.zeros(0, dtype=bool)
+        self.links = np.zeros(0, dtype=np.int64)
+        self.link_cuts = np.zeros(1, dtype=np.int64)
+
+    def numbers(self, texts: list[str | None]) -> list[list[int]]:
+        """The words of each text, as numbers. New ones are aligned first."""
+        known, number = len(self.number), self.number
+        out = [[number.setdefault(word, len(number)) for word in WORD.findall(" " + text)] if text else [] for text in texts]
+        if len(number) > known:
+            self.align(list(number)[known:])
+        return out
+
+    def align(self, words: list[str]) -> None:
+        a, b = byte_level(self.paths[0])[1], pieces(self.paths[1])[1]
+        ids_a, ids_b, sizes = encode_words(words, *self.paths)
+        ends_a, ends_b = np.cumsum(a.sizes[ids_a]), np.cumsum(b.sizes[ids_b])
+        word_ends = np.cumsum(np.maximum(sizes, 0))
+        cuts_a, cuts_b = (np.append(0, np.searchsorted(ends, word_ends, "right")) for ends in (ends_a, ends_b))
+        # Every stretch between neighbouring ends lies in one token of each side: that is a link.
+        ends = np.union1d(ends_a, ends_b)
+        shared_a, shared_b = np.isin(ends_a, ends_b, assume_unique=True), np.isin(ends_b, ends_a, assume_unique=True)
+        # A group's tokens are written side by side: a token comes after those of earlier groups.
+        closed_a, closed_b = np.flatnonzero(shared_a) + 1, np.flatnonzero(shared_b) + 1
+        group_a, group_b = np.cumsum(shared_a) - shared_a, np.cumsum(shared_b) - shared_b
+        written = np.empty(len(ids_a) + len(ids_b), dtype=object)
+        written[np.arange(len(ids_a)) + np.append(0, closed_b)[group_a]] = np.where(shared_a, a.last_a[ids_a], a.inner[ids_a])
+        written[np.arange(len(ids_b)) + closed_a[group_b]] = np.where(shared_b, b.last_b[ids_b], b.inner[ids_b])
+        written, cuts = written.tolist(), (cuts_a + cuts_b).tolist()
+        self.groups += ["".join(written[i:j]) for i, j in zip(cuts[:-1], cuts[1:], strict=True)]
+        n_groups = np.diff(np.append(0, np.cumsum(shared_a))[cuts_a])
+        self.counts = np.hstack([self.counts, [np.diff(cuts_a), np.diff(cuts_b), n_groups]])
+        self.whole = np.append(self.whole, sizes >= 0)
+        link_cuts = np.searchsorted(ends, word_ends, "right")
+        self.link_cuts = np.append(self.link_cuts, self.link_cuts[-1] + link_cuts)
+        pairs = pair_code(ids_a[np.searchsorted(ends_a, ends)], ids_b[np.searchsorted(ends_b, ends)])
+        self.links = np.append(self.links, pairs)
+
+    def links_of(self, words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The pairs linked in each of the words, and the place in ``words`` that each link belongs to."""
+        n = np.diff(self.link_cuts)[words]
+        place = np.repeat(np.arange(len(words)), n)
+        return self.links[np.arange(len(place)) + (self.link_cuts[words] - np.cumsum(n) + n)[place]], place
 
 
 class Postings:
@@ -201,54 +250,70 @@ class Postings:
         return cls(*parts)
 
 
-def pair_code(a: np.ndarray, b: np.ndarray) -> np.ndarray:
-    return a << 32 | b
-
-
 def _text_ranges(texts: list[str | None]) -> Iterator[tuple[int, int]]:
     """Ranges of about half a million characters, or of 10,000 texts if that is less."""
     for start, stop in text_chunks(texts, 500_000):
         yield from ((at, min(at + 10_000, stop)) for at in range(start, stop, 10_000))
 
 
-def _blocks(batches: Iterator[pa.RecordBatch], path_a: str, path_b: str) -> Iterator[pa.RecordBatch]:
-    number = TaskContext.get().partitionId() << 32
-    a, b = byte_level(path_a)[1], pieces(path_b)[1]
-    ids: list[int | None] = []
-    parts: list[dict] = []
-    chars = 0
-
-    def finished() -> pa.RecordBatch:
-        link_text = np.concatenate([part["link_text"] for part in parts])
-        codes = pair_code(*(np.concatenate([part[side] for part in parts]) for side in ("link_a", "link_b")))
-        pairs, place = np.unique(codes, return_inverse=True)
-        entry, count = np.unique(place * len(ids) + link_text, return_counts=True)
-        postings = Postings.build(entry // len(ids), entry % len(ids), count, len(ids))
-        docs, links = postings.totals(len(pairs), len(ids))
-        row = {"block": number, "doc_ids": ids, "groups": [g for part in parts for g in part["groups"]]}
-        row |= {name: np.concatenate([part[name] for part in parts]) for name in PER_DOC[:3]}
-        row |= {"n_links": np.bincount(link_text, minlength=len(ids)), "pairs": pairs, "docs": docs, "links": links}
+class Block:
+    """Documents in a row, up to about ``BLOCK_CHARS`` characters, with the words they have."""
+
+    def __init__(self, number: int, path_a: str, path_b: str):
+        self.number, self.words = number, Words(path_a, path_b)
+        self.doc_ids: list[int | None] = []
+        self.groups: list[str] = []
+        self.word = [np.zeros(0, dtype=np.int64)]
+        self.n_words: list[int] = []
+        self.chars = 0
+
+    def add(self, doc_ids: list[int | None], texts: list[str | None]) -> None:
+        for numbers in self.words.numbers(texts):
+            mine = np.array(numbers, dtype=np.int64)
+            if not self.words.whole[mine].all():
+                numbers, mine = [], mine[:0]
+            written = "".join(map(self.words.groups.__getitem__, numbers))[:-1]
+            self.groups.append(hashlib.sha256(written.encode()).hexdigest() if written else "")
+            self.word.append(mine)
+            self.n_words.append(len(mine))
+        self.doc_ids += doc_ids
+        self.chars += sum(len(text or "") for text in texts)
+
+    def is_full(self, more: int) -> bool:
+        return bool(self.doc_ids) and (self.chars >= BLOCK_CHARS or len(self.doc_ids) + more > BLOCK_DOCS)
+
+    def row(self) -> pa.RecordBatch:
+        n_docs, n_words = len(self.doc_ids), len(self.words.groups)
+        doc = np.repeat(np.arange(n_docs), self.n_words)
+        used, times = np.unique(doc * n_words + np.concatenate(self.word), return_counts=True)
+        doc, word = used // max(n_words, 1), used % max(n_words, 1)
+        codes, place = self.words.links_of(word)
+        pairs, pair = np.unique(codes, return_inverse=True)
+        entry, of_entry = np.unique(pair * n_docs + doc[place], return_inverse=True)
+        count = np.zeros(len(entry), dtype=np.int64)
+        np.add.at(count, of_entry, times[place])
+        postings = Postings.build(entry // n_docs, entry % n_docs, count, n_docs)
+        docs, links = postings.totals(len(pairs), n_docs)
+        row = {"block": self.number, "doc_ids": self.doc_ids, "groups": self.groups}
+        sums = np.zeros((4, n_docs), dtype=np.int64)
+        for total, each in zip(sums, (*self.words.counts, np.diff(self.words.link_cuts)), strict=True):
+            np.add.at(total, doc, times * each[word])
+        row |= dict(zip(PER_DOC, sums, strict=True)) | {"pairs": pairs, "docs": docs, "links": links, "postings": postings.to_bytes()}
         kinds = {"block": pa.int64(), "groups": pa.list_(pa.string()), "postings": pa.binary()}
-        row["postings"] = postings.to_bytes()
         return pa.RecordBatch.from_pydict({k: pa.array([v], kinds.get(k, pa.list_(pa.int64()))) for k, v in row.items()})
 
+
+def _blocks(batches: Iterator[pa.RecordBatch], path_a: str, path_b: str) -> Iterator[pa.RecordBatch]:
+    block = Block(TaskContext.get().partitionId() << 32, path_a, path_b)
     for batch in batches:
-        names, texts = batch["doc_id"].to_pylist(), batch["text"].to_pylist()
+        doc_ids, texts = batch["doc_id"].to_pylist(), batch["text"].to_pylist()
         for start, stop in _text_ranges(texts):
-            if ids and len(ids) + stop - start > BLOCK_DOCS:
-                yield finished()
-                number, ids, parts, chars = number + 1, [], [], 0
-            part = align(encode(texts[start:stop], path_a, path_b), a, b)
-            part["groups"] = [hashlib.sha256(g.encode()).hexdigest() if g else "" for g in part["groups"]]
-            part["link_text"] = part["link_text"] + len(ids)
-            ids += names[start:stop]
-            parts.append(part)
-            chars += sum(len(text or "") for text in texts[start:stop])
-            if chars >= BLOCK_CHARS:
-                yield finished()
-                number, ids, parts, chars = number + 1, [], [], 0
-    if ids:
-        yield finished()
+            if block.is_full(stop - start):
+                yield block.row()
+                block = Block(block.number + 1, path_a, path_b)
+            block.add(doc_ids[start:stop], texts[start:stop])
+    if block.doc_ids:
+        yield block.row()
 
 
 def _scored(key: tuple, block: pa.Table, counts: pa.Table) -> pa.Table:

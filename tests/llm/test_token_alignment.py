@@ -6,7 +6,8 @@ from collections import Counter
 import numpy as np
 import pytest
 
-from saleslens.llm.token_alignment import Postings, align_tokenizers, aligned_documents, byte_level, encode, pieces
+from saleslens.llm import token_alignment
+from saleslens.llm.token_alignment import Postings, align_tokenizers, aligned_documents, byte_level, pieces
 from tests.conftest import data_dir
 from tests.llm.helpers import documents, words
 
@@ -18,6 +19,12 @@ def paths():
     return [os.path.join(os.environ["TOKENIZER_DIR"], name) for name in FILES]
 
 
+def encode(texts, *paths):
+    """Whole texts at once, with a space before them; none if a tokenizer changes their bytes."""
+    found = iter(token_alignment.encode([" " + text for text in texts if text], *paths))
+    return [next(found) or ([], []) if text else ([], []) for text in texts]
+
+
 def spans(ids, vocabulary):
     out, at = [], 0
     for i in ids:
