@@ -19,7 +19,7 @@ def print_all(df: DataFrame) -> None:
 def main(argv: list[str] | None = None) -> None:
     parser = argparse.ArgumentParser(prog="saleslens", description="Curate, store and check the sales table.")
     parser.add_argument("--input", required=True, help="raw sale export (CSV file or folder)")
-    parser.add_argument("--single-line", action="store_true", help="no value holds a line break, so large files can be split")
+    parser.add_argument("--single-line", action="store_true", help="no value holds a line break, which saves a shuffle")
     parser.add_argument("--csv-out", required=True, help="folder for the curated CSV backup")
     parser.add_argument("--clustered-out", required=True, help="folder for the clustered Parquet layout")
     parser.add_argument("--table", default="curated_sales", help="catalog table to replace")

@@ -12,7 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from saleslens.operators.fill import GroupFill
-from saleslens.plans import curation, dashboard, feed, filters, history, insights, keyed_load, measures, quality, refresh, reports
+from saleslens.plans import curation, dashboard, feed, filters, history, insights, keyed_load, measures, quality, refresh, reports, spellings
 from saleslens.plans.curation import ALL_FILLS, AMENITY_FILL, PRICE_FILL, SIZE_FILL
 from saleslens.session import shared_output_dir
 from saleslens.sources import catalog, clustered, csv_files
@@ -359,3 +359,7 @@ READ_CURATED_TABLE_SQL = curation.CURATED_SALES_SQL
 WRITE_CURATED_CSV_SQL = curation.with_curated(
     "SELECT * REPLACE (strftime(Purchase_Quarter, '%Y-%m-%d') AS Purchase_Quarter) FROM curated"
 )
+
+
+def likely_misspellings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return spellings.likely_misspellings(curated(spark, tables_dir, fills=()))

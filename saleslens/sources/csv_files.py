@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from saleslens.functions.calendar import format_iso_date
 from saleslens.sources.schema import CURATED_TEXT_SCHEMA, RAW_SCHEMA, conform
+from saleslens.sources.split_csv import read_split_csv
 
 # Writer and reader options that make a CSV round trip exact: values keep leading and trailing
 # spaces, quotes are doubled, quoted fields may hold line breaks, a null is an empty field and
@@ -53,10 +54,13 @@ def read_raw_csv(spark: SparkSession, path: str, multi_line: bool = True) -> Dat
 
     Every value is read as text and cast by name to the declared raw schema, so header order
     does not matter and a value that does not fit becomes null. A missing path is an error.
-    Files with the same header are read together. Without ``multi_line`` a large file is split
-    over tasks, but no value may then hold a line break.
+    Files are split over tasks, also if values hold line breaks. Where none does, leaving out
+    ``multi_line`` saves a shuffle.
     """
-    reader = spark.read.options(**READ_OPTIONS).option("multiLine", multi_line)
+    if multi_line:
+        frames = read_split_csv(spark, path) or [spark.createDataFrame([], RAW_SCHEMA)]
+        return reduce(DataFrame.unionByName, [conform(rows, RAW_SCHEMA) for rows in frames])
+    reader = spark.read.options(**READ_OPTIONS).option("multiLine", False)
     same_header = defaultdict(list)
     for file in reader.csv(path).inputFiles():
         same_header[tuple(reader.csv(file).columns)].append(file)
