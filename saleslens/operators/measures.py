@@ -42,17 +42,6 @@ def rounded_mean(column: str = PRICE, places: int = 2) -> Column:
     return ratio_half_up(exact_sum(column), F.count(F.col(column)), places, numerator_scale=4)
 
 
-def unrounded_sum(column: str = PRICE) -> Column:
-    """Exact sum as the nearest double; null when the group has no value."""
-    return exact_sum(column).cast("double")
-
-
-def unrounded_mean(column: str) -> Column:
-    """Mean of the non-null values as a double, from an exact decimal sum; null when none."""
-    total = exact_sum(column).try_cast("decimal(28,4)")
-    return F.try_divide(total, F.count(F.col(column)).cast("decimal(20,0)")).cast("double")
-
-
 def rate_pct(places: int, flag: str = FLAG) -> Column:
     """100 x primary rows / rows, exactly rounded half away from zero."""
     return percent_half_up(primary_count(flag), rows(), places)

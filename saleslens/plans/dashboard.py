@@ -1,6 +1,7 @@
 """Datasets behind the sales dashboard: headline cards and the data of every chart.
 
-Each function takes the curated table. Revenue is the exact sum of prices rounded to 0 places,
+Each function takes the curated table, or totals of it by at least the columns that the dataset
+groups by (:mod:`saleslens.operators.totals`). Revenue is the exact sum of prices rounded to 0 places,
 average price the mean of non-null prices to 2 places; percentages use 1 place unless stated.
 A null group value forms its own group, and every breakdown sums back to the headline totals.
 """
@@ -10,51 +11,58 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from saleslens.functions.numeric import percent_half_up, round_half_up
+from saleslens.operators.measures import all_pairs, top_k, with_share
+from saleslens.operators.totals import (
+    NRI,
+    PRIMARY,
+    REVENUE,
+    SCORE,
+    SCORE_BUCKET,
+    UNITS,
+    primary_pct,
+    primary_share,
+    rounded_average,
+    rounded_total,
+    totals,
+    with_score_bucket,
+)
 from saleslens.plans.curation import with_curated
 from saleslens.plans.sqltext import mean_half_up_sql as _mean
 from saleslens.plans.sqltext import pct_half_up_sql as _pct
 from saleslens.plans.sqltext import sum_half_up_sql as _sum
-from saleslens.operators.measures import (
-    PRICE,
-    all_pairs,
-    amenity_bucket,
-    conversion_fraction,
-    exact_sum,
-    percent_half_up,
-    primary_count,
-    rate_pct,
-    rounded_mean,
-    rounded_sum,
-    rows,
-    top_k,
-    with_share,
-)
+from saleslens.session import materialize
 
 
 def kpi_summary(t: DataFrame) -> DataFrame:
     """One row of headline figures: units, revenue, average price, primary sales and rate,
     average amenity score and the number of builders and localities."""
-    return t.agg(
-        rows().alias("total_units"),
-        rounded_sum(PRICE, 0).alias("total_revenue"),
-        rounded_mean(PRICE, 2).alias("avg_price"),
-        primary_count().alias("primary_sales"),
-        rate_pct(1).alias("conv_rate"),
-        rounded_mean("Amenity_Score", 1).alias("avg_amenity"),
-        F.countDistinct("Builder").alias("builders"),
-        F.countDistinct("Micro_Market").alias("markets"),
+    # Distinct counts repeat every row they read, so they read one row per builder and locality.
+    cells = totals(t, ["Builder", "Micro_Market"])
+    distinct = [F.countDistinct("Builder").alias("builders"), F.countDistinct("Micro_Market").alias("markets")]
+    return totals(cells, [], *distinct).select(
+        F.col(UNITS).alias("total_units"),
+        rounded_total().alias("total_revenue"),
+        rounded_average().alias("avg_price"),
+        F.col(PRIMARY).alias("primary_sales"),
+        primary_pct().alias("conv_rate"),
+        rounded_average(SCORE, 1).alias("avg_amenity"),
+        "builders",
+        "markets",
     )
 
 
 def quarterly_trend(t: DataFrame) -> DataFrame:
     """Bookings, revenue and primary share per quarter, in calendar order (undated last)."""
+    quarter = ["Quarter_Label", "Year", "Quarter_Number"]
     return (
-        t.groupBy("Quarter_Label", "Year", "Quarter_Number")
-        .agg(
-            rows().alias("Bookings"),
-            rounded_sum(PRICE, 0).alias("Revenue"),
-            primary_count().alias("PrimaryCount"),
-            rate_pct(1).alias("Primary_Pct"),
+        totals(t, quarter)
+        .select(
+            *quarter,
+            F.col(UNITS).alias("Bookings"),
+            rounded_total().alias("Revenue"),
+            F.col(PRIMARY).alias("PrimaryCount"),
+            primary_pct().alias("Primary_Pct"),
         )
         .orderBy(F.col("Year").asc_nulls_last(), F.col("Quarter_Number").asc_nulls_last(), "Quarter_Label")
     )
@@ -62,11 +70,12 @@ def quarterly_trend(t: DataFrame) -> DataFrame:
 
 def market_share(t: DataFrame) -> DataFrame:
     """Each locality's share of all sales, with primary count, rate and revenue."""
-    per_market = t.groupBy("Micro_Market").agg(
-        rows().alias("Total"),
-        primary_count().alias("PrimaryCount"),
-        rate_pct(1).alias("ConvPct"),
-        rounded_sum(PRICE, 0).alias("Revenue"),
+    per_market = totals(t, ["Micro_Market"]).select(
+        "Micro_Market",
+        F.col(UNITS).alias("Total"),
+        F.col(PRIMARY).alias("PrimaryCount"),
+        primary_pct().alias("ConvPct"),
+        rounded_total().alias("Revenue"),
     )
     return (
         with_share(per_market, "Total", "Share_Pct", 1)
@@ -75,55 +84,46 @@ def market_share(t: DataFrame) -> DataFrame:
     )
 
 
-def _builder_figures(t: DataFrame) -> DataFrame:
-    return t.groupBy("Builder").agg(
-        rows().alias("Units"),
-        exact_sum(PRICE).alias("_revenue_exact"),
-        rounded_sum(PRICE, 0).alias("Revenue"),
-        rounded_mean(PRICE, 2).alias("AvgPrice"),
-        primary_count().alias("PrimaryCount"),
-        rate_pct(1).alias("ConvPct"),
-    )
-
-
 def builder_scorecard(t: DataFrame) -> DataFrame:
     """Units, revenue, average price, primary count and rate per builder, by revenue."""
     return (
-        _builder_figures(t)
-        .orderBy(F.col("_revenue_exact").desc_nulls_last(), F.col("Builder").asc_nulls_last())
-        .select("Builder", "Units", "Revenue", "AvgPrice", "PrimaryCount", "ConvPct")
+        totals(t, ["Builder"])
+        .orderBy(F.col(REVENUE).desc_nulls_last(), F.col("Builder").asc_nulls_last())
+        .select(
+            "Builder",
+            F.col(UNITS).alias("Units"),
+            rounded_total().alias("Revenue"),
+            rounded_average().alias("AvgPrice"),
+            F.col(PRIMARY).alias("PrimaryCount"),
+            primary_pct().alias("ConvPct"),
+        )
     )
 
 
 def builder_quarter_matrix(t: DataFrame) -> DataFrame:
     """Builder rows by quarter-label columns of revenue (0 places), quarters in calendar order.
 
-    The quarter labels become columns, so they are read first (a small distinct scan).
+    The quarter labels become columns, so the sales are first added up per builder and quarter.
+    The labels and the matrix both come from these totals.
     """
-    labels = [
-        r[0]
-        for r in t.select("Quarter_Label", "Year", "Quarter_Number")
-        .distinct()
-        .orderBy(F.col("Year").asc_nulls_last(), F.col("Quarter_Number").asc_nulls_last())
-        .collect()
-    ]
-    return (
-        t.groupBy("Builder")
-        .pivot("Quarter_Label", labels)
-        .agg(rounded_sum(PRICE, 0))
-        .orderBy(F.col("Builder").asc_nulls_last())
-    )
+    quarter = ["Quarter_Label", "Year", "Quarter_Number"]
+    cells = materialize(totals(t, ["Builder", *quarter]).select("Builder", *quarter, REVENUE))
+    in_order = cells.select(*quarter).distinct().orderBy(F.col("Year").asc_nulls_last(), F.col("Quarter_Number").asc_nulls_last())
+    labels = [r["Quarter_Label"] for r in in_order.collect()]
+    revenue = round_half_up(F.sum(REVENUE), 0)
+    return cells.groupBy("Builder").pivot("Quarter_Label", labels).agg(revenue).orderBy(F.col("Builder").asc_nulls_last())
 
 
 def amenity_tier_summary(t: DataFrame) -> DataFrame:
     """Average score, units, primary count and rate (2 places) per amenity tier."""
     return (
-        t.groupBy("Amenity_Tier")
-        .agg(
-            rounded_mean("Amenity_Score", 2).alias("AvgScore"),
-            rows().alias("Total"),
-            primary_count().alias("PrimaryCount"),
-            rate_pct(2).alias("ConvPct"),
+        totals(t, ["Amenity_Tier"])
+        .select(
+            "Amenity_Tier",
+            rounded_average(SCORE).alias("AvgScore"),
+            F.col(UNITS).alias("Total"),
+            F.col(PRIMARY).alias("PrimaryCount"),
+            primary_pct(2).alias("ConvPct"),
         )
         .orderBy(F.col("AvgScore").desc_nulls_last(), "Amenity_Tier")
     )
@@ -131,41 +131,38 @@ def amenity_tier_summary(t: DataFrame) -> DataFrame:
 
 def builder_amenity(t: DataFrame) -> DataFrame:
     """Average amenity score per builder (2 places)."""
-    return (
-        t.groupBy("Builder")
-        .agg(rounded_mean("Amenity_Score", 2).alias("Avg_Amenity_Score"))
-        .orderBy(F.col("Builder").asc_nulls_last())
-    )
+    averages = totals(t, ["Builder"]).select("Builder", rounded_average(SCORE).alias("Avg_Amenity_Score"))
+    return averages.orderBy(F.col("Builder").asc_nulls_last())
 
 
 def market_status_split(t: DataFrame) -> DataFrame:
     """Primary and secondary (every other status) sales per locality, as counts and shares."""
-    counts = t.groupBy("Micro_Market").agg(rows().alias("_rows"), primary_count().alias("Primary"))
-    secondary = F.col("_rows") - F.col("Primary")
+    secondary = F.col(UNITS) - F.col(PRIMARY)
     return (
-        counts.withColumn("Secondary", secondary)
-        .withColumn("Primary_Pct", percent_half_up(F.col("Primary"), F.col("_rows"), 1))
-        .withColumn("Secondary_Pct", percent_half_up(F.col("Secondary"), F.col("_rows"), 1))
-        .select("Micro_Market", "Primary", "Secondary", "Primary_Pct", "Secondary_Pct")
+        totals(t, ["Micro_Market"])
+        .select(
+            "Micro_Market",
+            F.col(PRIMARY).alias("Primary"),
+            secondary.alias("Secondary"),
+            primary_pct().alias("Primary_Pct"),
+            percent_half_up(secondary, F.col(UNITS), 1).alias("Secondary_Pct"),
+        )
         .orderBy(F.col("Micro_Market").asc_nulls_last())
     )
 
 
 def top_builder_conversion(t: DataFrame, k: int = 5) -> DataFrame:
     """Primary booking rate of the ``k`` builders with the most (unrounded) revenue."""
-    ranked = top_k(
-        _builder_figures(t),
-        k,
-        [F.col("_revenue_exact").desc_nulls_last(), F.col("Builder").asc_nulls_last()],
-    )
-    return ranked.select("Builder", "Revenue", "ConvPct")
+    order = [F.col(REVENUE).desc_nulls_last(), F.col("Builder").asc_nulls_last()]
+    ranked = top_k(totals(t, ["Builder"]), k, order)
+    return ranked.select("Builder", rounded_total().alias("Revenue"), primary_pct().alias("ConvPct"))
 
 
 def buyer_distribution(t: DataFrame) -> DataFrame:
     """Units and revenue per buyer type, most units first."""
     return (
-        t.groupBy("Buyer_Type")
-        .agg(rows().alias("Units"), rounded_sum(PRICE, 0).alias("Revenue"))
+        totals(t, ["Buyer_Type"])
+        .select("Buyer_Type", F.col(UNITS).alias("Units"), rounded_total().alias("Revenue"))
         .orderBy(F.col("Units").desc(), F.col("Buyer_Type").asc_nulls_last())
     )
 
@@ -173,28 +170,29 @@ def buyer_distribution(t: DataFrame) -> DataFrame:
 def configuration_summary(t: DataFrame) -> DataFrame:
     """Units and average price per unit type, most units first."""
     return (
-        t.groupBy("Configuration")
-        .agg(rows().alias("Count"), rounded_mean(PRICE, 2).alias("AvgPrice"))
+        totals(t, ["Configuration"])
+        .select("Configuration", F.col(UNITS).alias("Count"), rounded_average().alias("AvgPrice"))
         .orderBy(F.col("Count").desc(), F.col("Configuration").asc_nulls_last())
     )
 
 
 def channel_status_split(t: DataFrame) -> DataFrame:
     """Sales for every (channel, booking status) pair, absent pairs 0, with the share of the channel."""
-    counts = t.groupBy("Sales_Channel", "Booking_Status").agg(rows().alias("_count"))
+    pair = ["Sales_Channel", "Booking_Status"]
+    counts = totals(t, pair).select(*pair, F.col(UNITS).alias("_count"))
     channel_rows = F.sum("Count").over(Window.partitionBy("Sales_Channel"))
     return (
-        all_pairs(counts, "Sales_Channel", "Booking_Status")
+        all_pairs(counts, *pair)
         .withColumn("Count", F.coalesce(F.col("_count"), F.lit(0).cast("long")))
         .withColumn("Pct_Of_Channel", percent_half_up(F.col("Count"), channel_rows, 1))
-        .select("Sales_Channel", "Booking_Status", "Count", "Pct_Of_Channel")
-        .orderBy("Sales_Channel", "Booking_Status")
+        .select(*pair, "Count", "Pct_Of_Channel")
+        .orderBy(*pair)
     )
 
 
 def channel_share(t: DataFrame) -> DataFrame:
     """Units and share of all sales per channel, most units first."""
-    per_channel = t.groupBy("Sales_Channel").agg(rows().alias("Units"))
+    per_channel = totals(t, ["Sales_Channel"]).select("Sales_Channel", F.col(UNITS).alias("Units"))
     return with_share(per_channel, "Units", "Share_Pct", 1).orderBy(
         F.col("Units").desc(), F.col("Sales_Channel").asc_nulls_last()
     )
@@ -202,57 +200,50 @@ def channel_share(t: DataFrame) -> DataFrame:
 
 def channel_nri_split(t: DataFrame) -> DataFrame:
     """Non-resident and resident (everyone else) buyers per channel."""
-    nri = F.coalesce(F.sum(F.col("NRI_Buyer_Flag").cast("long")), F.lit(0).cast("long"))
     return (
-        t.groupBy("Sales_Channel")
-        .agg(nri.alias("NRI"), (rows() - nri).alias("Resident"))
+        totals(t, ["Sales_Channel"])
+        .select("Sales_Channel", F.col(NRI).alias("NRI"), (F.col(UNITS) - F.col(NRI)).alias("Resident"))
         .orderBy(F.col("Sales_Channel").asc_nulls_last())
     )
 
 
 def possession_buyer_matrix(t: DataFrame) -> DataFrame:
     """Sales and revenue for every (buyer type, possession status) pair; absent pairs show 0."""
-    cells = t.groupBy("Buyer_Type", "Possession_Status").agg(
-        rows().alias("_count"), rounded_sum(PRICE, 0).alias("_revenue")
-    )
-    grid = all_pairs(cells, "Buyer_Type", "Possession_Status")
+    pair = ["Buyer_Type", "Possession_Status"]
+    cells = totals(t, pair).select(*pair, F.col(UNITS).alias("_count"), rounded_total().alias("_rounded"))
     absent = F.col("_count").isNull()
     return (
-        grid.withColumn("Count", F.coalesce(F.col("_count"), F.lit(0).cast("long")))
-        .withColumn("Revenue", F.when(absent, F.lit(0.0)).otherwise(F.col("_revenue")))
-        .select("Buyer_Type", "Possession_Status", "Count", "Revenue")
-        .orderBy("Buyer_Type", "Possession_Status")
+        all_pairs(cells, *pair)
+        .withColumn("Count", F.coalesce(F.col("_count"), F.lit(0).cast("long")))
+        .withColumn("Revenue", F.when(absent, F.lit(0.0)).otherwise(F.col("_rounded")))
+        .select(*pair, "Count", "Revenue")
+        .orderBy(*pair)
     )
 
 
 def possession_status_split(t: DataFrame) -> DataFrame:
     """Primary and secondary sales per possession status."""
     return (
-        t.groupBy("Possession_Status")
-        .agg(primary_count().alias("Primary"), (rows() - primary_count()).alias("Secondary"))
+        totals(t, ["Possession_Status"])
+        .select("Possession_Status", F.col(PRIMARY).alias("Primary"), (F.col(UNITS) - F.col(PRIMARY)).alias("Secondary"))
         .orderBy(F.col("Possession_Status").asc_nulls_last())
     )
 
 
 def possession_revenue(t: DataFrame) -> DataFrame:
     """Revenue (0 places) per possession status."""
-    return (
-        t.groupBy("Possession_Status")
-        .agg(rounded_sum(PRICE, 0).alias("Revenue"))
-        .orderBy(F.col("Possession_Status").asc_nulls_last())
-    )
+    revenue = totals(t, ["Possession_Status"]).select("Possession_Status", rounded_total().alias("Revenue"))
+    return revenue.orderBy(F.col("Possession_Status").asc_nulls_last())
 
 
 def amenity_scatter(t: DataFrame) -> DataFrame:
     """Primary share (unrounded), distinct projects and units per amenity score bucket."""
+    # The only wide distinct count: one row per project and bucket, counted without repeating rows.
+    projects = totals(with_score_bucket(t), [SCORE_BUCKET, "Project_Name"])
     return (
-        t.groupBy(amenity_bucket().alias("Amenity_Score_Bucket"))
-        .agg(
-            conversion_fraction().alias("Conversion_Rate"),
-            F.countDistinct("Project_Name").alias("Project_Count"),
-            rows().alias("Units"),
-        )
-        .orderBy(F.col("Amenity_Score_Bucket").asc_nulls_last())
+        totals(projects, [SCORE_BUCKET], F.count("Project_Name").alias("Project_Count"))
+        .select(SCORE_BUCKET, primary_share().alias("Conversion_Rate"), "Project_Count", F.col(UNITS).alias("Units"))
+        .orderBy(F.col(SCORE_BUCKET).asc_nulls_last())
     )
 
 

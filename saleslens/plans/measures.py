@@ -1,8 +1,9 @@
 """The dashboard's measures, evaluated at any grain.
 
-Measures are unrounded. Each takes the curated table and the grouping columns; slicers are
-applied by the caller with :func:`saleslens.operators.selection.slice_sales` before a measure,
-except where a measure must see rows that a selection hides (year over year, the tier override).
+Measures are unrounded. Each takes the curated table, or totals of it by finer groups, and the
+grouping columns; slicers are applied by the caller with
+:func:`saleslens.operators.selection.slice_sales` before a measure, except where a measure must see
+rows that a selection hides (year over year, the tier override).
 """
 
 from __future__ import annotations
@@ -12,37 +13,32 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from saleslens.operators.measures import PRICE, conversion_fraction, exact_sum, unrounded_mean, unrounded_sum
+from saleslens.operators.totals import PREMIUM, PREMIUM_PRIMARY, REVENUE, SQFT_PRICE, TIER, average, primary_share, totals
 from saleslens.plans.curation import with_curated
 from saleslens.plans.sqltext import exact_sum_sql
 
-TIER = "Amenity_Tier"
-
 
 def measure_conversion_rate(t: DataFrame, by: Sequence[str] = ("Micro_Market", "Quarter_Label")) -> DataFrame:
     """Primary rows / all rows per group; blank (null) when a group has no primary sale."""
-    return t.groupBy(*by).agg(conversion_fraction().alias("Conversion_Rate"))
+    return totals(t, by).select(*by, primary_share().alias("Conversion_Rate"))
 
 
 def measure_total_revenue(t: DataFrame, by: Sequence[str] = ("Builder", "Year")) -> DataFrame:
     """Sum of ticket prices in crores per group, unrounded; null when all are null."""
-    return t.groupBy(*by).agg(unrounded_sum(PRICE).alias("Total_Revenue"))
+    return totals(t, by).select(*by, F.col(REVENUE).cast("double").alias("Total_Revenue"))
 
 
 def measure_avg_price_per_sqft(
     t: DataFrame, by: Sequence[str] = ("Micro_Market", "Configuration")
 ) -> DataFrame:
     """Mean of the rows' price per square foot (a mean of ratios), unrounded."""
-    return t.groupBy(*by).agg(unrounded_mean("Price_Per_Sqft_L").alias("Avg_Price_Per_Sqft"))
+    return totals(t, by).select(*by, average(SQFT_PRICE).alias("Avg_Price_Per_Sqft"))
 
 
 def quarterly_revenue(t: DataFrame, by: Sequence[str] = ("Builder",)) -> DataFrame:
     """Exact revenue per group, year and calendar quarter; undated rows are left out."""
-    return (
-        t.where(F.col("Year").isNotNull())
-        .groupBy(*by, "Year", "Quarter_Number")
-        .agg(exact_sum(PRICE).alias("_revenue"))
-    )
+    keys = [*by, "Year", "Quarter_Number"]
+    return totals(t.where(F.col("Year").isNotNull()), keys).select(*keys, REVENUE)
 
 
 def year_over_year(revenue: DataFrame, by: Sequence[str]) -> DataFrame:
@@ -91,15 +87,11 @@ def measure_high_amenity_conversion(
     for column, values in (selection or {}).items():
         if column != TIER:
             t = t.where(F.col(column).isin(list(values)))
-    premium = F.col(TIER) == F.lit("Premium")
-    parts = t.groupBy(*by).agg(
-        F.count_if(premium).alias("_premium"), F.count_if(premium & (F.col("Booking_Flag") == F.lit(1))).alias("_primary")
-    )
+    parts = totals(t, by).select(*by, PREMIUM, PREMIUM_PRIMARY)
     if TIER in by:
         others = Window.partitionBy(*[c for c in by if c != TIER])
-        parts = parts.withColumns({c: F.sum(c).over(others) for c in ("_premium", "_primary")})
-    value = F.when(F.col("_primary") > 0, F.col("_primary") / F.col("_premium"))
-    return parts.select(*by, value.alias("High_Amenity_Conversion"))
+        parts = parts.withColumns({c: F.sum(c).over(others) for c in (PREMIUM, PREMIUM_PRIMARY)})
+    return parts.select(*by, primary_share(PREMIUM_PRIMARY, PREMIUM).alias("High_Amenity_Conversion"))
 
 
 # Reference SQL (DuckDB) for each measure at its default grain, over the raw export.

@@ -110,8 +110,8 @@ def dataset_summary(t: DataFrame) -> DataFrame:
         rows().alias("rows"),
         F.lit(len(t.columns)).alias("columns"),
         null_cells.alias("null_cells"),
-        F.countDistinct("Builder").alias("distinct_builders"),
-        F.countDistinct("Micro_Market").alias("distinct_markets"),
+        F.size(F.collect_set("Builder")).cast("long").alias("distinct_builders"),
+        F.size(F.collect_set("Micro_Market")).cast("long").alias("distinct_markets"),
         distinct_sorted("Builder").alias("builders"),
         distinct_sorted("Micro_Market").alias("markets"),
         distinct_sorted("Configuration").alias("configurations"),

@@ -8,6 +8,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from saleslens.operators.totals import SCORE_BUCKET, totals_by_each, with_score_bucket
 from saleslens.plans import dashboard, measures
 
 # The eighteen chart datasets and five measures, in dashboard order.
@@ -38,21 +39,40 @@ DATASETS: tuple[tuple[str, Callable[[DataFrame], DataFrame]], ...] = (
 )
 
 
+# What the sales are added up by. Every dataset needs columns of one grouping only.
+GROUPINGS: dict[str, tuple[str, ...]] = {
+    "place": ("Builder", "Micro_Market", "Configuration", "Quarter_Label", "Year", "Quarter_Number"),
+    "buyer": ("Sales_Channel", "Booking_Status", "Buyer_Type", "Possession_Status"),
+    "amenity": ("Amenity_Tier", SCORE_BUCKET, "Project_Name"),
+}
+BY_BUYER = {
+    "buyer_distribution",
+    "channel_status_split",
+    "channel_share",
+    "channel_nri_split",
+    "possession_buyer_matrix",
+    "possession_status_split",
+    "possession_revenue",
+}
+BY_AMENITY = {"amenity_tier_summary", "amenity_scatter"}
+
+
 def dashboard_refresh(t: DataFrame, output_dir: str) -> DataFrame:
     """Write every dashboard dataset and measure under ``output_dir/<name>`` and list them.
 
-    The curated table is written once as Parquet under ``output_dir/curated_sales`` and read
-    back, so the 23 aggregations neither redo the curation nor read more than the columns each
-    one uses. Returns one row per dataset: ``dataset``, ``rows`` and ``path``.
+    The sales are read once. They are added up by three groupings, written under
+    ``output_dir/totals``, and each dataset is worked out from the totals of one grouping. Returns
+    one row per dataset: ``dataset``, ``rows`` and ``path``.
     """
-    curated_path = os.path.join(output_dir, "curated_sales")
-    t.write.mode("overwrite").parquet(curated_path)
-    stored = t.sparkSession.read.parquet(curated_path)
+    spark, totals_path = t.sparkSession, os.path.join(output_dir, "totals")
+    totals_by_each(with_score_bucket(t), GROUPINGS).write.mode("overwrite").partitionBy("grouping").parquet(totals_path)
+    stored = spark.read.parquet(totals_path)
     listing = None
     for name, build in DATASETS:
+        grouping = "buyer" if name in BY_BUYER else "amenity" if name in BY_AMENITY else "place"
         path = os.path.join(output_dir, name)
-        build(stored).write.mode("overwrite").parquet(path)
-        entry = t.sparkSession.read.parquet(path).agg(
+        build(stored.where(F.col("grouping") == grouping)).write.mode("overwrite").parquet(path)
+        entry = spark.read.parquet(path).agg(
             F.lit(name).alias("dataset"), F.count(F.lit(1)).alias("rows"), F.lit(path).alias("path")
         )
         listing = entry if listing is None else listing.unionByName(entry)

@@ -6,6 +6,7 @@ import tempfile
 import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
+from saleslens.operators.totals import totals_by_each, with_score_bucket
 from saleslens.plans import refresh, reports, run
 from saleslens.sources import catalog, clustered, csv_files
 from tests.helpers import rows_of
@@ -57,6 +58,18 @@ def test_refresh_writes_every_dataset_as_built(spark, odd, tmp_path):
     t.unpersist()
 
 
+def test_refresh_reads_the_sales_once(spark, sf001):
+    # Plans shorten long paths, so the folder has a short one.
+    folder = tempfile.mkdtemp(prefix="sales-")
+    # The totals take one scan of the stored sales, and all datasets read the totals only.
+    run.curated(spark, sf001).limit(500).write.parquet(f"{folder}/housing_sales_raw")
+    sales = spark.read.parquet(f"{folder}/housing_sales_raw")
+    assert _raw_scans_in_final_plan(totals_by_each(with_score_bucket(sales), refresh.GROUPINGS)) == 1
+    refresh.dashboard_refresh(sales, f"{folder}/out")
+    cells = spark.read.parquet(f"{folder}/out/totals")
+    assert {r[0]: r[1] for r in cells.groupBy("grouping").agg(F.sum("_units")).collect()} == dict.fromkeys(refresh.GROUPINGS, 500)
+
+
 def test_catalog_replace_then_append(spark, sf001):
     t = run.curated(spark, sf001)
     name = "curated_sales_test_table"
