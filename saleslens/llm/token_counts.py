@@ -60,15 +60,18 @@ class TokenTree:
 
     @staticmethod
     def build(text: str, count: Counter) -> TokenTree:
-        parts = cut(text)
-        width = 1 << (len(parts) - 1).bit_length()
-        tree = TokenTree(np.zeros(2 * width, dtype=np.int32), np.zeros(2 * width, dtype=np.int32))
-        for i, part in enumerate(parts):
-            tree.chars[width + i], tree.tokens[width + i] = len(part), count(part)
-        for sums in (tree.chars, tree.tokens):
-            for i in range(width - 1, 0, -1):
-                sums[i] = sums[2 * i] + sums[2 * i + 1]
-        return tree
+        return TokenTree.of_leaves([(len(part), count(part)) for part in cut(text)])
+
+    @staticmethod
+    def of_leaves(leaves: list[tuple[int, int]]) -> TokenTree:
+        """A tree over leaves of (characters, tokens), padded with empty ones to a power of two."""
+        width = 1 << (len(leaves) - 1).bit_length()
+        sums = np.zeros((2, 2 * width), dtype=np.int32)
+        sums[:, width : width + len(leaves)] = np.array(leaves).T
+        while width > 1:
+            width //= 2
+            sums[:, width : 2 * width] = sums[:, 2 * width : 4 * width : 2] + sums[:, 2 * width + 1 : 4 * width : 2]
+        return TokenTree(*sums)
 
     def find(self, offset: int) -> tuple[int, int]:
         """The leaf that holds a character, and where the leaf starts; the last one at the end."""
@@ -88,6 +91,13 @@ class TokenTree:
                 sums[i] += change
                 i //= 2
 
+    def grow(self, first: int, last: int, leaves: list[tuple[int, int]]) -> None:
+        """Put more leaves in the place of some. The others keep their counts; none is encoded."""
+        old = list(zip(self.chars[self.leaves :].tolist(), self.tokens[self.leaves :].tolist(), strict=True))
+        kept = [leaf for leaf in old[:first] if leaf[0]], [leaf for leaf in old[last + 1 :] if leaf[0]]
+        grown = TokenTree.of_leaves([*kept[0], *leaves, *kept[1]])
+        self.chars, self.tokens, self.leaves = grown.chars, grown.tokens, grown.leaves
+
     def replace(self, text: str, start: int, stop: int, new: str, count: Counter) -> tuple[str, int]:
         """Replace a span of ``text``; returns the new text and how much of it was encoded."""
         first, at = self.find(start)
@@ -102,8 +112,10 @@ class TokenTree:
                 end = begin + int(self.chars[last + self.leaves])
             else:
                 break
-        slots = last - first + 1
-        parts = cut(region, max(LEAF_CHARS, -(-len(region) // slots)))
+        slots, parts = last - first + 1, cut(region)
+        if len(parts) > slots:
+            self.grow(first, last, [(len(part), count(part)) for part in parts])
+            return text[:at] + region + text[end:], len(region)
         for i in range(slots):
             self.set(first + i, parts[i] if i < len(parts) else "", count)
         return text[:at] + region + text[end:], len(region)

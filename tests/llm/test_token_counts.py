@@ -39,6 +39,16 @@ def test_only_the_edited_part_is_encoded(ranks):
     assert encoded < 2000 and tree.tokens[1] == count(text)
 
 
+def test_leaves_split_when_a_text_grows(ranks):
+    count = tc.token_counter(ranks.value)
+    tree = tc.TokenTree.build("", count)
+    text, encoded = tree.replace("", 0, 0, "some plain words " * 20_000, count)
+    assert encoded == len(text)
+    for place in (0, 170_000, len(text)):
+        text, encoded = tree.replace(text, place, place + 3, "new", count)
+        assert encoded < 2000 and tree.tokens[1] == count(text) and tree.chars[1] == len(text)
+
+
 def test_rows_with_odd_edits(spark, ranks):
     count = tc.token_counter(ranks.value)
     docs = documents(spark, ["some text here", None, "", "no edits", "no edits", "abcdef"])
