@@ -47,12 +47,6 @@ def rate_pct(places: int, flag: str = FLAG) -> Column:
     return percent_half_up(primary_count(flag), rows(), places)
 
 
-def conversion_fraction(flag: str = FLAG) -> Column:
-    """Primary rows / rows, unrounded; null (blank) when the group has no primary sale."""
-    booked = primary_count(flag)
-    return F.when(booked > 0, booked.cast("double") / rows().cast("double"))
-
-
 def with_share(df: DataFrame, count_col: str, share_col: str, places: int) -> DataFrame:
     """Append each group's share of the total of ``count_col`` (a percentage, rounded).
 
