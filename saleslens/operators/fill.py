@@ -10,7 +10,14 @@ from pyspark.sql import functions as F
 
 from saleslens.functions.numeric import round_half_even
 from saleslens.operators.joins import CheckedLookup
-from saleslens.operators.median import approx_group_medians, exact_group_medians
+from saleslens.operators.median import (
+    approx_group_medians,
+    exact_group_medians,
+    medians_from_counts,
+    value_counts,
+    values_at_ranks,
+)
+from saleslens.session import materialize
 
 
 @dataclass(frozen=True)
@@ -73,3 +80,36 @@ def apply_group_fills(df: DataFrame, fills: Sequence[GroupFill], medians: DataFr
         filled = round_half_even(F.coalesce(F.col(f.column), F.col(median_col)), f.places)
         out = out.withColumn(f.column, filled).drop(key_col, median_col)
     return out.select(*df.columns)
+
+
+def fill_errors(df: DataFrame, fills: Sequence[GroupFill]) -> DataFrame:
+    """How far each fill misses: every known value is hidden in turn and filled from the others.
+
+    Per ``target`` and ``group_value``: the values tested, the nulls that the fill replaces, and
+    the mean and exact median of the absolute errors, unrounded. A group with one value tests
+    none. Hiding a value moves the median by one place at most, so three values from the middle
+    of a group give the fill for all of its values, and equal values are worked out once.
+    """
+    keys = ["target", "group_value"]
+    counts = materialize(value_counts(fill_values_long(df, fills), keys, "value"))
+    around = {f"_{i}": lambda n, i=i: F.call_function("div", n, F.lit(2)) + F.lit(i) for i in range(3)}
+    lookup = CheckedLookup(values_at_ranks(counts, keys, "value", around).where("_n > 1"))
+
+    value, below, middle, above = (F.col(c) for c in ("value", "_0", "_1", "_2"))
+    even = F.when(value <= below, middle).otherwise(below)
+    odd = F.when(value <= below, (middle + above) / 2).when(value == middle, (below + above) / 2).otherwise((below + middle) / 2)
+    error = F.abs(F.when(F.col("_n") % 2 == 0, even).otherwise(odd) - value)
+    tested = counts.where("value IS NOT NULL").join(lookup.side(lookup.table), keys)
+    errors = materialize(tested.groupBy(*keys, error.alias("error")).agg(F.sum("_cnt").alias("_cnt")))
+
+    means = errors.groupBy(*keys).agg((F.sum(F.col("error") * F.col("_cnt")) / F.sum("_cnt")).alias("Mean_Error"))
+    medians = medians_from_counts(errors, keys, "error").withColumnRenamed("median", "Median_Error")
+    known = F.sum(F.when(F.col("value").isNotNull(), F.col("_cnt")))
+    groups = counts.groupBy(*keys).agg(F.when(known > 0, F.sum("_cnt") - known).alias("_filled"))
+    return groups.join(medians, keys, "left").join(means, keys, "left").select(
+        *keys,
+        F.coalesce("value_count", F.lit(0).cast("long")).alias("Tested_Count"),
+        F.coalesce("_filled", F.lit(0).cast("long")).alias("Filled_Count"),
+        "Mean_Error",
+        "Median_Error",
+    )

@@ -19,7 +19,7 @@ The (group, value) counts are materialised once, so the input is read a single t
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Mapping, Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
@@ -78,11 +78,16 @@ def exact_group_medians(df: DataFrame, keys: Sequence[str], value: str) -> DataF
     return medians_from_counts(materialize(value_counts(df, keys, value)), keys, value)
 
 
-def medians_from_counts(counts: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
-    """The same result from the stored output of :func:`value_counts`, or a sum of such counts."""
-    keys = list(keys)
-    sizes = _group_sizes(counts, keys, value)
+def values_at_ranks(
+    counts: DataFrame, keys: Sequence[str], value: str, ranks: Mapping[str, Callable[[Column], Column]]
+) -> DataFrame:
+    """The values at chosen places of each group's sorted values, without sorting a whole group.
 
+    ``counts`` is the stored output of :func:`value_counts`. ``ranks`` maps each result column to
+    its rank (from 1) as an expression of the group's number of values, ``_n``, which is returned
+    too. A rank outside the group gives null; groups without any value are left out.
+    """
+    keys = list(keys)
     present = counts.where(F.col(value).isNotNull()).withColumn("_bucket", order_bucket(F.col(value)))
     per_bucket = present.groupBy(*keys, "_bucket").agg(F.sum("_cnt").alias("_bcnt"))
     running = Window.partitionBy(*keys).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, Window.currentRow)
@@ -90,18 +95,14 @@ def medians_from_counts(counts: DataFrame, keys: Sequence[str], value: str) -> D
     per_bucket = per_bucket.withColumn("_bcum", F.sum("_bcnt").over(running)).withColumn(
         "_n", F.sum("_bcnt").over(whole)
     )
-    # 1-based ranks of the middle pair; equal when the count is odd.
-    low_rank = F.call_function("div", F.col("_n") + F.lit(1), F.lit(2))
-    high_rank = F.call_function("div", F.col("_n"), F.lit(2)) + F.lit(1)
-    per_bucket = per_bucket.withColumn("_lo", low_rank).withColumn("_hi", high_rank)
     start = F.col("_bcum") - F.col("_bcnt")
+    wanted = {name: rank(F.col("_n")) for name, rank in ranks.items()}
 
     def covers(rank: Column, first: Column, last: Column) -> Column:
         return (first < rank) & (rank <= last)
 
-    targets = per_bucket.where(
-        covers(F.col("_lo"), start, F.col("_bcum")) | covers(F.col("_hi"), start, F.col("_bcum"))
-    ).select(*keys, "_bucket", start.alias("_offset"), "_lo", "_hi")
+    holds_one = reduce(lambda a, b: a | b, [covers(rank, start, F.col("_bcum")) for rank in wanted.values()])
+    targets = per_bucket.where(holds_one).select(*keys, "_bucket", start.alias("_offset"), "_n")
 
     candidates = present.join(targets, on=[*keys, "_bucket"], how="inner")
     within = (
@@ -111,11 +112,23 @@ def medians_from_counts(counts: DataFrame, keys: Sequence[str], value: str) -> D
     )
     candidates = candidates.withColumn("_cum", F.col("_offset") + F.sum("_cnt").over(within))
     first = F.col("_cum") - F.col("_cnt")
-    picked = candidates.groupBy(*keys).agg(
-        F.max(F.when(covers(F.col("_lo"), first, F.col("_cum")), F.col(value))).alias("_low"),
-        F.max(F.when(covers(F.col("_hi"), first, F.col("_cum")), F.col(value))).alias("_high"),
+    return candidates.groupBy(*keys).agg(
+        F.max("_n").alias("_n"),
+        *[F.max(F.when(covers(rank, first, F.col("_cum")), F.col(value))).alias(name) for name, rank in wanted.items()],
     )
+
+
+def medians_from_counts(counts: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
+    """The same result from the stored output of :func:`value_counts`, or a sum of such counts."""
+    keys = list(keys)
+    # The ranks of the middle pair are equal when the count is odd.
+    middle = {
+        "_low": lambda n: F.call_function("div", n + F.lit(1), F.lit(2)),
+        "_high": lambda n: F.call_function("div", n, F.lit(2)) + F.lit(1),
+    }
+    picked = values_at_ranks(counts, keys, value, middle)
     medians = picked.select(*keys, ((F.col("_low") + F.col("_high")) / F.lit(2.0)).alias("median"))
+    sizes = _group_sizes(counts, keys, value)
     return sizes.join(medians, on=keys, how="left").select(*keys, "row_count", "value_count", "median")
 
 

@@ -20,7 +20,7 @@ from saleslens.functions.calendar import ISO_DATE, parse_date, quarter_label
 from saleslens.functions.categories import amenity_tier, booking_flag, nri_flag, price_segment
 from saleslens.functions.numeric import nan_to_null, plain_number, price_number_text, round_half_even
 from saleslens.functions.text import canonical_configuration, canonical_label, null_if_token, strip
-from saleslens.operators.fill import GroupFill, apply_group_fills, group_medians
+from saleslens.operators.fill import GroupFill, apply_group_fills, fill_errors, group_medians
 from saleslens.plans.sqltext import NULL_TOKENS_SQL, WS, round_even_sql, strip_sql, title_sql
 from saleslens.sources.schema import CURATED_NAMES, FEATURE_COLUMNS, RAW_NAMES, RAW_SCHEMA, RENAMES, conform
 
@@ -78,13 +78,16 @@ RAW_MARKET = "_raw_market"
 KEYED_FILLS = {PRICE_FILL: replace(PRICE_FILL, key=RAW_MARKET), SIZE_FILL: SIZE_FILL, AMENITY_FILL: AMENITY_FILL}
 
 
-def standardize_raw(raw: DataFrame) -> DataFrame:
-    """Bind the 18 raw columns by name and type; null tokens and NaN become null."""
+def standardize_raw(raw: DataFrame, untouched: Sequence[str] = ()) -> DataFrame:
+    """Bind the 18 raw columns by name and type; null tokens and NaN become null.
+
+    Text columns named in ``untouched`` keep their null tokens.
+    """
     df = conform(raw, RAW_SCHEMA)
     cols = []
     for f in RAW_SCHEMA.fields:
         c = F.col(f.name)
-        if isinstance(f.dataType, StringType):
+        if isinstance(f.dataType, StringType) and f.name not in untouched:
             c = null_if_token(c)
         elif isinstance(f.dataType, DoubleType):
             c = nan_to_null(c)
@@ -205,6 +208,11 @@ def imputation_medians(raw: DataFrame, median_method: str = "exact") -> DataFram
     return group_medians(prepare_rows(standardize_raw(raw)), list(KEYED_FILLS.values()), median_method)
 
 
+def imputation_backtest(raw: DataFrame) -> DataFrame:
+    """How far the fills for missing prices, sizes and scores miss, by hiding known values in turn."""
+    return fill_errors(prepare_rows(standardize_raw(raw)), list(KEYED_FILLS.values()))
+
+
 def recover_sale_dates(raw: DataFrame, formats: Sequence[str] = (ISO_DATE, "DD/MM/YYYY")) -> DataFrame:
     """The sales whose date text the curation can't read, with the date that ``formats`` give.
 
@@ -323,6 +331,19 @@ SELECT l.target AS target, l.g AS group_value, count(*) AS row_count, count(l.v)
 FROM long_values l LEFT JOIN med m ON m.target = l.target AND m.g = l.g
 WHERE l.g IS NOT NULL
 GROUP BY l.target, l.g"""
+# With value number rn hidden, the k-th of the others is number k, or k + 1 from rn on.
+IMPUTATION_BACKTEST_SQL = f"""WITH {_curation_ctes()},
+errors AS (
+  SELECT r.target, r.g, abs((a.v + b.v) / 2 - r.v) AS e
+  FROM (SELECT *, n // 2 AS k1, (n - 1) // 2 + 1 AS k2 FROM ranked WHERE n > 1) r
+  JOIN ranked a ON a.target = r.target AND a.g = r.g AND a.rn = r.k1 + CASE WHEN r.k1 >= r.rn THEN 1 ELSE 0 END
+  JOIN ranked b ON b.target = r.target AND b.g = r.g AND b.rn = r.k2 + CASE WHEN r.k2 >= r.rn THEN 1 ELSE 0 END
+),
+tests AS (SELECT target, g, count(*) AS n, avg(e) AS mean_e, median(e) AS median_e FROM errors GROUP BY ALL),
+sizes AS (SELECT target, g, count(*) AS n, count(v) AS known FROM long_values WHERE g IS NOT NULL GROUP BY ALL)
+SELECT s.target AS target, s.g AS group_value, coalesce(t.n, 0) AS Tested_Count,
+  CASE WHEN s.known > 0 THEN s.n - s.known ELSE 0 END AS Filled_Count, mean_e AS Mean_Error, median_e AS Median_Error
+FROM sizes s LEFT JOIN tests t ON t.target = s.target AND t.g = s.g"""
 RECOVER_SALE_DATES_SQL = f"""WITH {_curation_ctes()},
 recovered AS (
   SELECT Property_ID, Purchase_Quarter, CAST(CASE

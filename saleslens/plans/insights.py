@@ -1,13 +1,14 @@
-"""Analyses across dimensions: builder prices against comparable sales, and booking drivers."""
+"""Analyses across dimensions: builder prices against comparable sales, booking drivers and buyer personas."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from saleslens.operators.joins import CheckedLookup
 from saleslens.operators.median import exact_group_medians
-from saleslens.plans.curation import with_curated
-from saleslens.session import store_table
+from saleslens.plans.curation import NO_COMMENT, with_curated
+from saleslens.session import materialize, store_table
 
 PER_SQFT = "Price_Per_Sqft_L"
 BOOKING_FACTORS = (
@@ -21,6 +22,17 @@ BOOKING_FACTORS = (
     "Amenity_Tier",
     "Price_Segment",
 )
+PERSONA_ATTRIBUTES = (
+    "Micro_Market",
+    "Builder",
+    "Configuration",
+    "Booking_Status",
+    "Possession_Status",
+    "Sales_Channel",
+    "Amenity_Tier",
+    "Price_Segment",
+)
+WORD = r"[\p{L}\p{M}]+"
 
 
 def builder_price_benchmark(t: DataFrame) -> DataFrame:
@@ -74,6 +86,33 @@ def booking_drivers(t: DataFrame) -> DataFrame:
     )
 
 
+def buyer_personas(t: DataFrame) -> DataFrame:
+    """What each buyer type buys, where, how, and which words its comments use.
+
+    Per buyer type, attribute and value: the sales, their share of the buyer type's sales, and
+    ``Lift``, that share against the share among all sales (2: twice as common as usual). Null is
+    a value of its own. Comment words are runs of letters in lower case, once per sale.
+
+    The sales are read once and counted per buyer type, attribute and value. What follows grows
+    with the number of different values and words.
+    """
+    comment = F.lower("Buyer_Comments")
+    words = F.when(comment != NO_COMMENT.lower(), F.array_distinct(F.regexp_extract_all(comment, F.lit(f"({WORD})"))))
+    values = [F.struct(F.lit(a).alias("Attribute"), F.col(a).alias("Value")) for a in PERSONA_ATTRIBUTES]
+    spoken = F.transform(F.coalesce(words, F.array().cast("array<string>")), lambda w: F.struct(F.lit("Comment_Word").alias("Attribute"), w.alias("Value")))
+    entries = t.select("Buyer_Type", F.inline(F.concat(F.array(*values), spoken)))
+    cells = materialize(entries.groupBy("Buyer_Type", "Attribute", "Value").agg(F.count(F.lit(1)).alias("Units")))
+
+    # Every sale has exactly one value of each attribute but the words.
+    buyers = cells.where(F.col("Attribute") == PERSONA_ATTRIBUTES[0]).groupBy("Buyer_Type").agg(F.sum("Units").alias("_buyer"))
+    buyers = CheckedLookup(buyers.withColumn("_all", F.sum("_buyer").over(Window.partitionBy())))
+    everyone = F.sum("Units").over(Window.partitionBy("Attribute", "Value")) / F.col("_all")
+    share = F.col("Units") / F.col("_buyer")
+    return cells.join(buyers.side(buyers.table), "Buyer_Type").select(
+        "Buyer_Type", "Attribute", "Value", "Units", share.alias("Share"), (share / everyone).alias("Lift")
+    )
+
+
 # Reference SQL (DuckDB), over the raw export.
 BUILDER_PRICE_BENCHMARK_SQL = with_curated(
     """SELECT Builder, Configuration, count(*) AS Units, median(Price_Per_Sqft_L) AS Median_Price_Per_Sqft_L,
@@ -95,3 +134,12 @@ BOOKING_DRIVERS_SQL = with_curated(
     )
     + ") GROUP BY Factor"
 )
+BUYER_PERSONAS_SQL = with_curated(
+    "SELECT Buyer_Type, Attribute, Value, count(*) AS Units, count(*) / any_value(buyer) AS Share, "
+    "count(*) / any_value(buyer) / (any_value(everyone) / any_value(n)) AS Lift FROM ("
+    "SELECT e.*, b.buyer, (SELECT count(*) FROM curated) AS n, count(*) OVER (PARTITION BY Attribute, Value) AS everyone FROM ("
+    + " UNION ALL ".join(f"SELECT Buyer_Type, '{a}' AS Attribute, {a} AS Value FROM curated" for a in PERSONA_ATTRIBUTES)
+    + " UNION ALL SELECT Buyer_Type, 'Comment_Word', unnest(list_distinct(regexp_extract_all(lower(Buyer_Comments), "
+    f"'{WORD}'))) FROM curated WHERE lower(Buyer_Comments) <> 'no comment'"
+    ") e JOIN (SELECT Buyer_Type, count(*) AS buyer FROM curated GROUP BY ALL) b USING (Buyer_Type)) GROUP BY ALL"
+)

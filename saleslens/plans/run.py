@@ -12,7 +12,22 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from saleslens.operators.fill import GroupFill
-from saleslens.plans import curation, dashboard, feed, filters, history, insights, keyed_load, measures, quality, refresh, reports, spellings
+from saleslens.plans import (
+    curation,
+    dashboard,
+    feed,
+    filters,
+    history,
+    insights,
+    keyed_load,
+    measures,
+    price_estimate,
+    quality,
+    refresh,
+    reports,
+    spellings,
+    value_audit,
+)
 from saleslens.plans.curation import ALL_FILLS, AMENITY_FILL, PRICE_FILL, SIZE_FILL
 from saleslens.session import shared_output_dir
 from saleslens.sources import catalog, clustered, csv_files
@@ -62,6 +77,10 @@ def imputation_medians(spark: SparkSession, tables_dir: str) -> DataFrame:
     return curation.imputation_medians(read_raw_sales(spark, tables_dir))
 
 
+def imputation_backtest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return curation.imputation_backtest(read_raw_sales(spark, tables_dir))
+
+
 def recover_sale_dates(spark: SparkSession, tables_dir: str) -> DataFrame:
     return curation.recover_sale_dates(read_raw_sales(spark, tables_dir))
 
@@ -222,6 +241,14 @@ def booking_drivers(spark: SparkSession, tables_dir: str) -> DataFrame:
     return insights.booking_drivers(curated(spark, tables_dir, fills=[PRICE_FILL, AMENITY_FILL]))
 
 
+def buyer_personas(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return insights.buyer_personas(curated(spark, tables_dir, fills=[PRICE_FILL, AMENITY_FILL]))
+
+
+def estimate_sale_prices(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return price_estimate.estimate_sale_prices(read_raw_sales(spark, tables_dir))
+
+
 # Slicers and saved selections.
 def slice_sales(spark: SparkSession, tables_dir: str) -> DataFrame:
     """With no selection a slice is the whole curated table."""
@@ -282,6 +309,10 @@ def constraint_violations(spark: SparkSession, tables_dir: str) -> DataFrame:
     return quality.constraint_violations(curated(spark, tables_dir, fills=()))
 
 
+def audit_sale_values(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return value_audit.audit_sale_values(curated(spark, tables_dir))
+
+
 def post_load_checks(spark: SparkSession, tables_dir: str) -> DataFrame:
     return quality.post_load_checks(curated(spark, tables_dir))
 

@@ -2,10 +2,10 @@
 
 import pytest
 
-from saleslens.plans import curation, dashboard, filters, insights, keyed_load, measures, quality, reports, run
+from saleslens.plans import curation, dashboard, filters, insights, keyed_load, measures, quality, reports, run, value_audit
 from tests.helpers import assert_same
 
-MODULES = (curation, reports, dashboard, measures, quality, filters, insights, keyed_load, run)
+MODULES = (curation, reports, dashboard, measures, quality, filters, insights, keyed_load, value_audit, run)
 
 
 def reference_statements():
@@ -36,6 +36,9 @@ ODD_CHECKED = (
     "recover_sale_dates",
     "builder_price_benchmark",
     "booking_drivers",
+    "audit_sale_values",
+    "buyer_personas",
+    "imputation_backtest",
 )
 
 
