@@ -1,10 +1,11 @@
 """Removing lines that many documents share, against levelled sorted runs of line fingerprints.
 
-The seen lines live in *runs*: Parquet folders of (fingerprint, number of documents), each sorted
-by fingerprint. A new batch of documents adds one run at level 0. When a level holds ``fanout``
-runs they are merged into one run of the next level, so a store of N batches has O(log N) runs and
-every fingerprint is rewritten O(log N) times. Frequent fingerprints are found by summing over the
-runs, and a batch loses its frequent lines by a merge join on the fingerprint.
+The seen lines live in *runs*: Parquet folders of (fingerprint, number of documents), sorted by
+fingerprint, with the lines already known to be frequent in a part of their own. A new batch of
+documents is anti-joined with those parts, so a frequent line is never counted again, and the
+lines that are left become one run at level 0. When a level holds ``fanout`` runs they are merged
+into one run of the next level, so a store of N batches has O(log N) runs and every fingerprint is
+rewritten O(log N) times.
 """
 
 from __future__ import annotations
@@ -44,46 +45,56 @@ def line_fingerprint(line: Column, min_chars: int) -> Column:
 class LineRuns:
     """A store of seen lines: sorted runs by level.
 
-    ``runs`` lists (level, path) of the live runs and is all the state there is; pass it to a
-    later session's ``LineRuns`` to go on with the same store. Merged runs are left in place for
-    readers that still use them.
+    A line is frequent once ``min_docs`` documents hold it. ``runs`` lists (level, path) of the live
+    runs; pass both to a later session's ``LineRuns`` to go on with the same store. Merged runs are
+    left in place for readers that still use them.
     """
 
     spark: SparkSession
     folder: str
     fanout: int = 4
     runs: list[tuple[int, str]] = field(default_factory=list)
+    min_docs: int = 10
 
-    def _write(self, counts: DataFrame, level: int) -> None:
+    def _write(self, totals: DataFrame, level: int) -> None:
         path = f"{self.folder}/level={level}/run-{uuid.uuid4().hex}"
-        counts.groupBy("line").agg(F.sum("docs").alias("docs")).sortWithinPartitions("line").write.parquet(path)
+        parted = totals.withColumn("frequent", F.col("docs") >= self.min_docs)
+        parted.sortWithinPartitions("frequent", "line").write.partitionBy("frequent").parquet(path)
         self.runs.append((level, path))
 
     def _read(self, runs: list[tuple[int, str]]) -> DataFrame:
-        schema = f"line {FINGERPRINT}, docs bigint"
+        schema = f"line {FINGERPRINT}, docs bigint, frequent boolean"
         parts = [self.spark.read.schema(schema).parquet(path) for _, path in runs]
         return reduce(DataFrame.union, parts or [self.spark.createDataFrame([], schema)])
 
+    def _totals(self, runs: list[tuple[int, str]]) -> DataFrame:
+        return self._read(runs).groupBy("line").agg(F.sum("docs").alias("docs"))
+
     def add(self, prints: DataFrame) -> None:
-        """Add a batch (a column ``lines`` of fingerprints per document) as a run, then compact."""
-        seen = prints.select(F.explode(F.array_distinct("lines")).alias("line")).where("line IS NOT NULL")
-        self._write(seen.withColumn("docs", F.lit(1).cast("bigint")), 0)
+        """Add a batch (a column ``lines`` of fingerprints per document) as a run, then compact.
+
+        The count of a line stops when it is known to be frequent; until then it is exact.
+        """
+        # Sorted to find repeats within a document: array_distinct compares all pairs of structs.
+        ordered = prints.select(F.sort_array("lines").alias("lines"))
+        firsts = F.filter("lines", lambda line, i: ~line.eqNullSafe(F.get(F.col("lines"), i - 1)))
+        seen = ordered.select(F.explode(firsts).alias("line")).where("line IS NOT NULL")
+        # Counted first, so that a line of many documents is one row in the join.
+        counts = seen.groupBy("line").agg(F.count(F.lit(1)).alias("docs"))
+        self._write(counts.join(self._read(self.runs).where("frequent"), "line", "left_anti"), 0)
         level = 0
         while len(full := [run for run in self.runs if run[0] == level]) >= self.fanout:
-            self._write(self._read(full), level + 1)
+            self._write(self._totals(full), level + 1)
             self.runs = [run for run in self.runs if run not in full]
             level += 1
 
-    def frequent(self, min_docs: int) -> DataFrame:
+    def frequent(self) -> DataFrame:
         """Fingerprints of lines found in at least ``min_docs`` documents over all runs."""
-        totals = self._read(self.runs).groupBy("line").agg(F.sum("docs").alias("docs"))
-        return totals.where(F.col("docs") >= min_docs).select("line")
+        return self._totals(self.runs).where(F.col("docs") >= self.min_docs).select("line")
 
 
-def drop_repeated_lines(
-    docs: DataFrame, runs: LineRuns, min_docs: int = 10, min_chars: int = 1, batches: int = 4
-) -> DataFrame:
-    """Drop every line that occurs in at least ``min_docs`` documents, from all of ``docs``.
+def drop_repeated_lines(docs: DataFrame, runs: LineRuns, min_chars: int = 1, batches: int = 4) -> DataFrame:
+    """Drop every line that occurs in at least ``runs.min_docs`` documents, from all of ``docs``.
 
     Takes a frame with ``text``, adds its documents to ``runs`` in ``batches`` and returns all
     input columns, with ``text`` holding the kept lines joined by newlines, plus ``line_stats``
@@ -104,25 +115,32 @@ def drop_repeated_lines(
     )
     for batch in range(batches):
         runs.add(prints.where(F.pmod("key", F.lit(batches)) == batch))
+    # Written first, so that Spark knows their size: it sends them to all tasks while they are few,
+    # and otherwise splits the documents that share a very common line.
+    frequent = stored(runs.frequent(), "frequent-lines")
     hits = (
-        prints.select("key", F.explode(F.array_distinct("lines")).alias("line"))
+        prints.select("key", F.posexplode("lines").alias("place", "line"))
         .where("line IS NOT NULL")
-        .distinct()
-        .join(runs.frequent(min_docs), "line", "left_semi")
+        .join(frequent, "line", "left_semi")
         .groupBy("key")
-        .agg(F.collect_set("line").alias("hit"))
+        .agg(F.sort_array(F.collect_set("place")).alias("dropped"))
     )
     joined = docs.select(F.struct("*").alias("doc"), row.alias("key")).join(hits, "key", "left")
-    lines = text_lines(F.col("doc.text"))
-
-    def stays(line: Column) -> Column:
-        return ~F.coalesce(F.array_contains("hit", line_fingerprint(line, min_chars)), F.lit(False))
-
-    kept = F.when(F.col("hit").isNull(), lines).otherwise(F.filter(lines, stays))
-    result = joined.select("doc", F.size(lines).cast("bigint").alias("n_lines"), kept.alias("kept"))
-    fields = [F.col("doc")[c].alias(c) if c != "text" else F.array_join("kept", "\n").alias("text") for c in docs.columns]
-    stats = F.struct("n_lines", (F.col("n_lines") - F.size("kept")).alias("n_dropped"))
-    return result.select(*fields, stats.alias("line_stats"))
+    split = joined.select("doc", "dropped", text_lines(F.col("doc.text")).alias("lines"))
+    # What stays are the stretches between dropped lines, so the work is linear in the text.
+    ends = F.concat(F.array(F.lit(-1)), "dropped", F.array(F.size("lines")))
+    split = split.select("*", F.size("lines").cast("bigint").alias("n_lines"), ends.alias("ends"))
+
+    def stretch(end: Column, i: Column) -> Column:
+        length = F.get(F.col("ends"), i + 1) - end - 1
+        return F.slice("lines", end + 2, F.coalesce(length, F.lit(0)))
+
+    kept = F.array_join(F.flatten(F.transform("ends", stretch)), "\n")
+    text = F.when(F.col("dropped").isNull(), F.coalesce("doc.text", F.lit(""))).otherwise(kept)
+    fields = [text.alias(c) if c == "text" else F.col("doc")[c].alias(c) for c in docs.columns]
+    n_dropped = F.when(F.col("dropped").isNull(), 0).otherwise(F.size("dropped")).cast("bigint")
+    stats = F.struct("n_lines", n_dropped.alias("n_dropped"))
+    return split.select(*fields, stats.alias("line_stats"))
 
 
 def repeated_lines(spark: SparkSession, tables_dir: str) -> DataFrame:

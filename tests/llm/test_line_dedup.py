@@ -1,5 +1,7 @@
 import hashlib
 
+from pyspark.sql import functions as F
+
 from saleslens.llm import line_dedup
 from saleslens.session import shared_output_dir
 from tests.conftest import data_dir
@@ -19,9 +21,9 @@ def expected(texts, min_docs, min_chars=1):
     return [[line for line in (t or "").split("\n") if key(line) not in bad] for t in texts]
 
 
-def clean(spark, docs, **options):
-    runs = line_dedup.LineRuns(spark, shared_output_dir(spark, "test-runs"), fanout=2)
-    return line_dedup.drop_repeated_lines(docs, runs, **options), runs
+def clean(spark, docs, min_docs=10):
+    runs = line_dedup.LineRuns(spark, shared_output_dir(spark, "test-runs"), fanout=2, min_docs=min_docs)
+    return line_dedup.drop_repeated_lines(docs, runs), runs
 
 
 def test_frequent_lines_go_from_every_document(spark):
@@ -39,14 +41,36 @@ def test_frequent_lines_go_from_every_document(spark):
 
 
 def test_later_batches_are_held_against_earlier_ones(spark):
-    runs = line_dedup.LineRuns(spark, shared_output_dir(spark, "test-runs"))
+    runs = line_dedup.LineRuns(spark, shared_output_dir(spark, "test-runs"), min_docs=3)
     first = documents(spark, ["a line\nx", "a line\ny"])
-    assert [r["text"] for r in line_dedup.drop_repeated_lines(first, runs, min_docs=3).orderBy("doc_id").collect()] == ["a line\nx", "a line\ny"]
-    reopened = line_dedup.LineRuns(spark, runs.folder, runs=list(runs.runs))
-    later = line_dedup.drop_repeated_lines(documents(spark, ["a line\nz"]), reopened, min_docs=3)
+    assert [r["text"] for r in line_dedup.drop_repeated_lines(first, runs).orderBy("doc_id").collect()] == ["a line\nx", "a line\ny"]
+    reopened = line_dedup.LineRuns(spark, runs.folder, runs=list(runs.runs), min_docs=3)
+    later = line_dedup.drop_repeated_lines(documents(spark, ["a line\nz"]), reopened)
     assert [r["text"] for r in later.collect()] == ["z"]
 
 
+def test_frequent_lines_are_not_counted_again(spark):
+    runs = line_dedup.LineRuns(spark, shared_output_dir(spark, "test-runs"), min_docs=3)
+
+    def added(texts):
+        lines = F.transform(line_dedup.text_lines(F.col("text")), lambda line: line_dedup.line_fingerprint(line, 1))
+        runs.add(documents(spark, texts).select(lines.alias("lines")))
+        return sorted(r["docs"] for r in spark.read.parquet(runs.runs[-1][1]).collect())
+
+    assert added(["menu\nfooter", "menu", "menu\nown"]) == [1, 1, 3]
+    # Of the second batch only the footer is counted, which becomes frequent with the third.
+    assert added(["menu\nfooter", "menu"]) == [1]
+    assert runs.frequent().count() == 1
+    assert added(["footer\nmenu"]) == [1]
+    assert runs.frequent().count() == 2
+
+
+def test_very_long_text(spark):
+    long = "\n".join(f"line {i}" for i in range(200_000))
+    got, _ = clean(spark, documents(spark, [long, "line 5\nx", "line 5"]), min_docs=3)
+    assert sorted(r["line_stats"]["n_dropped"] for r in got.collect()) == [1, 1, 1]
+
+
 def test_empty_table_and_clashing_names(spark):
     docs = documents(spark, ["a\nb"]).selectExpr("doc_id", "text", "1 AS key", "2 AS hit", "3 AS doc", "4 AS kept", "5 AS n_lines")
     got, _ = clean(spark, docs)
