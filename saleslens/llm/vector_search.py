@@ -126,13 +126,14 @@ def top_inner_products(
         return blocks.select("dims", "lane", *[F.col(c).alias(f"{name}_{c}") for c in ("n", "ids", "vectors", "pivots")])
 
     # Every block of queries meets every block of vectors of the same length. The vectors are
-    # dealt over lanes, and each lane gets all the queries, so no task holds all of either.
+    # dealt over lanes, and each lane gets all the queries, so no task holds all of either. The copies
+    # for the lanes make the queries far larger than their files, so they must not be broadcast.
     lanes = int(spark.conf.get("spark.sql.shuffle.partitions"))
     candidates = stored(rows.mapInArrow(pack, BLOCK), "vector-blocks")
     candidates = candidates.withColumn("lane", F.pmod(F.xxhash64("ids"), F.lit(lanes)).cast("int"))
     queries = stored(asked.mapInArrow(pack, BLOCK), "query-blocks")
     queries = queries.withColumn("lane", F.explode(F.sequence(F.lit(0), F.lit(lanes - 1))))
-    pairs = side(candidates, "v").join(side(queries, "q"), ["dims", "lane"])
+    pairs = side(candidates, "v").join(side(queries, "q").hint("merge"), ["dims", "lane"])
     found = pairs.mapInArrow(partial(_search, k=k), FOUND)
     order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     ranked = found.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)

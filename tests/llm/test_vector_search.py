@@ -37,6 +37,12 @@ def test_empty_table(spark):
     assert vector_search.top_inner_products(spark.createDataFrame([], SCHEMA)).collect() == []
 
 
+def test_queries_are_not_broadcast(spark):
+    vectors = spark.createDataFrame([(i, [float(i), 1.0], 0) for i in range(300)], SCHEMA)
+    found = vector_search.top_inner_products(vectors)
+    assert "Broadcast" not in found._jdf.queryExecution().executedPlan().toString()
+
+
 def test_whole_table(spark):
     tables = data_dir("sf0.01")
     rows = [(r["vec_id"], r["embedding"]) for r in spark.read.parquet(f"{tables}/embeddings.parquet").collect()]
