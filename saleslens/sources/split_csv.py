@@ -3,7 +3,7 @@
 Spark can split a text file over tasks by lines, but whether a line begins a record depends on all
 quotes before it. A record that spans lines begins and ends with a line that has an odd number of
 quotes, and the lines between have an even number. So it is enough to count the odd lines per
-block of the file, add these counts up over the blocks, and go on counting within each block.
+piece of the file, add these counts up over the pieces, and go on counting within each piece.
 """
 
 from __future__ import annotations
@@ -22,6 +22,9 @@ FIELD_OPTIONS = {
 }
 
 
+# A piece is at most this many lines of a block, so no task gets a large share of a file. It is a
+# power of two, so that it divides the first line number of every task.
+PIECE_LINES = 1 << 16
 # A byte-order mark before the header, and the rest of a CRLF after it.
 FILE_EDGES = "^\ufeff|\r$"
 
@@ -45,23 +48,24 @@ def csv_records(spark: SparkSession, path: str) -> DataFrame:
     Quotes within a value must be doubled and the value quoted. Line ends may be LF or CRLF, and a
     byte-order mark is dropped. Empty lines between records are skipped. A missing path is an error.
     """
-    lines = _lines(spark, path)
-    blocks = lines.groupBy("file", "block").agg(F.sum("odd").alias("odd"), F.min_by("value", "line").alias("first"))
-    earlier = Window.partitionBy("file").orderBy("block")
+    lines = _lines(spark, path).withColumn("piece", F.floor(F.col("line") / PIECE_LINES))
+    pieces = lines.groupBy("file", "block", "piece").agg(F.sum("odd").alias("odd"), F.min_by("value", "line").alias("first"))
+    earlier = Window.partitionBy("file").orderBy("block", "piece")
     header = F.first("first").over(earlier)
     before = F.coalesce(F.sum("odd").over(earlier.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
-    blocks = blocks.select(
+    pieces = pieces.select(
         F.col("file").alias("of_file"),
         F.col("block").alias("of_block"),
+        F.col("piece").alias("of_piece"),
         F.regexp_replace(header, FILE_EDGES, "").alias("header"),
         before.alias("before"),
+        (F.row_number().over(earlier) == 1).alias("leads"),
     )
-    within = Window.partitionBy("file", "block").orderBy("line")
+    within = Window.partitionBy("file", "block", "piece").orderBy("line")
     so_far = F.coalesce(F.sum("odd").over(within.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
-    first_line = (F.col("block") == 0) & (F.row_number().over(within) == 1)
-    counted = lines.withColumns({"so_far": so_far, "is_header": first_line}).where("NOT is_header")
-    same_block = (F.col("file") == F.col("of_file")) & (F.col("block") == F.col("of_block"))
-    placed = counted.join(blocks, same_block).withColumn("n", F.col("before") + F.col("so_far"))
+    counted = lines.withColumns({"so_far": so_far, "place": F.row_number().over(within)})
+    same_piece = [F.col(c) == F.col(f"of_{c}") for c in ("file", "block", "piece")]
+    placed = counted.join(pieces, same_piece).where("NOT (leads AND place = 1)").withColumn("n", F.col("before") + F.col("so_far"))
     inside = (F.col("n") % 2 == 1) | (F.col("odd") == 1)
     # Only records of several lines are brought together.
     parts = placed.where(inside).groupBy("file", "header", F.floor(F.col("n") / 2)).agg(

@@ -5,6 +5,7 @@ import random
 
 import pytest
 
+from saleslens.sources import split_csv
 from saleslens.sources.split_csv import read_split_csv
 
 
@@ -47,3 +48,12 @@ def test_files_with_other_headers_and_missing_files(spark, tmp_path):
     assert frames == {("a", "b"): [("1", "2"), ("3\n4", "5")], ("b", "a"): [("6", "7")]}
     with pytest.raises(Exception, match="PATH_NOT_FOUND|does not exist"):
         read_split_csv(spark, str(tmp_path / "none.csv"))
+
+
+def test_records_over_many_pieces_of_one_block(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(split_csv, "PIECE_LINES", 4)
+    written = [[str(i), "line\n" * (i % 7), 'a "b"'] for i in range(200)]
+    with open(tmp_path / "export.csv", "w", newline="") as f:
+        csv.writer(f).writerows([["id", "lines", "note"], *written])
+    (frame,) = read_split_csv(spark, str(tmp_path / "export.csv"))
+    assert rows(frame) == sorted(map(tuple, written))
