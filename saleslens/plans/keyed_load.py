@@ -5,7 +5,7 @@ The rules: Project_ID is the primary key, and locality and builder are required.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from saleslens.plans.curation import with_curated
@@ -13,22 +13,29 @@ from saleslens.session import store_table
 from saleslens.sources import catalog
 from saleslens.sources.schema import CURATED_NAMES
 
-# Copies of one repeated row that a task writes out.
-COPIES_PER_TASK = 100_000
+def _digest() -> Column:
+    """A hash of all columns. Rows with one Project_ID that differ in it differ; nulls count by their place."""
+    return F.xxhash64(*CURATED_NAMES, *[F.col(name).isNull() for name in CURATED_NAMES])
 
 
 def split_by_rules(t: DataFrame) -> tuple[DataFrame, DataFrame]:
     """The loadable rows and the quarantined rows, each with its ``broken_rules``.
 
     Rows that differ but share a Project_ID are all quarantined, since nothing tells which is
-    right. Of rows that repeat and break no rule, one is loaded. Rows are first counted per
-    distinct row, so repeats combine before any shuffle; only the quarantine writes copies out
-    again, in chunks that spread over tasks.
+    right. Of rows that repeat and break no rule, one is loaded. Which IDs occur more than once
+    is found from the IDs and a hash of each row, so that whole rows are not grouped.
     """
-    distinct = store_table(t.groupBy(*CURATED_NAMES).agg(F.count(F.lit(1)).alias("_copies")), "distinct-sales")
-    keyed, unkeyed = distinct.where("Project_ID IS NOT NULL"), distinct.where("Project_ID IS NULL")
-    conflicts = keyed.groupBy("Project_ID").agg((F.count(F.lit(1)) > 1).alias("_conflict")).where("_conflict")
-    rows = keyed.join(conflicts, "Project_ID", "left").unionByName(unkeyed.withColumn("_conflict", F.lit(False)))
+    sales = store_table(t.select(*CURATED_NAMES, F.monotonically_increasing_id().alias("_row")), "numbered-sales")
+    keyed, unkeyed = sales.where("Project_ID IS NOT NULL"), sales.where("Project_ID IS NULL")
+    shared = (
+        keyed.select("Project_ID", "_row", _digest().alias("_digest"))
+        .groupBy("Project_ID")
+        .agg(F.min("_row").alias("_first"), F.max("_row").alias("_last"), F.min("_digest").alias("_low"), F.max("_digest").alias("_high"))
+        .where("_first < _last")
+        .select("Project_ID", "_first", (F.col("_low") < F.col("_high")).alias("_conflict"))
+    )
+    none = {"_first": F.lit(None).cast("long"), "_conflict": F.lit(None).cast("boolean")}
+    rows = keyed.join(shared, "Project_ID", "left").unionByName(unkeyed.withColumns(none))
     broken = F.array_compact(
         F.array(
             F.when(F.col("_conflict"), F.lit("conflicting_id")),
@@ -37,21 +44,10 @@ def split_by_rules(t: DataFrame) -> tuple[DataFrame, DataFrame]:
             F.when(F.col("Micro_Market").isNull(), F.lit("null_market")),
         )
     )
-    rows = rows.select(*CURATED_NAMES, "_copies", broken.alias("broken_rules"))
-    valid = F.size("broken_rules") == 0
-    loaded = rows.where(valid).select(*CURATED_NAMES, "broken_rules")
-
-    left = F.col("_copies") - valid.cast("long")
-    rules = F.when(valid, F.array(F.lit("repeat"))).otherwise(F.col("broken_rules"))
-    chunks = rows.where(left > 0).select(
-        *CURATED_NAMES,
-        rules.alias("broken_rules"),
-        left.alias("_left"),
-        F.explode(F.sequence(F.lit(0).cast("long"), left - 1, F.lit(COPIES_PER_TASK).cast("long"))).alias("_start"),
-    )
-    copies = F.least(F.col("_left") - F.col("_start"), F.lit(COPIES_PER_TASK)).cast("int")
-    quarantined = chunks.repartition("Project_ID", "_start").withColumn("_copy", F.explode(F.sequence(F.lit(1), copies)))
-    return loaded, quarantined.select(*CURATED_NAMES, "broken_rules")
+    repeat = (F.size(broken) == 0) & (F.col("_row") > F.col("_first"))
+    rules = F.when(repeat, F.array(F.lit("repeat"))).otherwise(broken)
+    rows = store_table(rows.select(*CURATED_NAMES, rules.alias("broken_rules")), "checked-sales")
+    return rows.where(F.size("broken_rules") == 0), rows.where(F.size("broken_rules") > 0)
 
 
 def load_keyed_table(t: DataFrame, table: str, quarantine_table: str) -> DataFrame:

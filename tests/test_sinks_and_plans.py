@@ -1,5 +1,6 @@
 """Sinks round-trip the curated table exactly, and the physical plans have the intended shape."""
 
+import csv
 import os
 import tempfile
 
@@ -7,8 +8,9 @@ import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
 from saleslens.operators.totals import totals_by_each, with_score_bucket
-from saleslens.plans import refresh, reports, run
+from saleslens.plans import keyed_load, refresh, reports, run
 from saleslens.sources import catalog, clustered, csv_files
+from saleslens.sources.schema import CURATED_SCHEMA
 from tests.helpers import rows_of
 
 
@@ -24,6 +26,13 @@ def test_csv_round_trip_and_replace(spark, odd):
     assert same(csv_files.read_curated_csv(spark, path), csv_files.as_text_table(t))
 
 
+def test_csv_files_are_small_enough_for_one_task(spark, odd, tmp_path):
+    t = run.curated(spark, odd).limit(25).coalesce(1)
+    csv_files.write_curated_csv(t, f"{tmp_path}/out", rows_per_file=10)
+    sizes = [len(list(csv.DictReader(file.open(newline="", encoding="utf-8")))) for file in tmp_path.glob("out/part-*.csv")]
+    assert sorted(sizes) == [5, 10, 10]
+
+
 def test_clustered_layout_prunes_quarters(spark, odd):
     t = run.curated(spark, odd)
     path = os.path.join(tempfile.mkdtemp(prefix="clustered-"), "out")
@@ -120,3 +129,25 @@ def test_multi_part_reports_read_the_sales_once(spark, sf001):
     for job in (run.post_load_checks, run.sliced_kpis, run.sliced_yoy_growth):
         assert _raw_scans_in_final_plan(job(spark, sf001)) == 0
     assert _raw_scans_in_final_plan(run.slicer_values(spark, sf001)) == 1
+
+
+def test_table_rules_are_worked_out_once(spark):
+    def sale(key, market="Hebbal", builder="Sobha", **others):
+        return {"Project_ID": key, "Micro_Market": market, "Builder": builder, **others}
+
+    sales = [sale("one"), sale("copy"), sale("copy"), sale("copy"), sale(None), sale(None, None), sale("bare", None), sale("bare", None)]
+    # The same text in another column makes another sale.
+    sales += [sale("two", Buyer_Type="NRI"), sale("two", Sales_Channel="NRI")]
+    rows = [tuple(s.get(name) for name in CURATED_SCHEMA.names) for s in sales]
+    loaded, quarantined = keyed_load.split_by_rules(spark.createDataFrame(rows, CURATED_SCHEMA))
+    assert sorted(r["Project_ID"] for r in loaded.collect()) == ["copy", "one"]
+    rules = sorted((r["Project_ID"] or "", *r["broken_rules"]) for r in quarantined.collect())
+    assert rules == [
+        ("", "null_id"),
+        ("", "null_id", "null_market"),
+        *[("bare", "null_market")] * 2,
+        *[("copy", "repeat")] * 2,
+        *[("two", "conflicting_id")] * 2,
+    ]
+    for part in (loaded, quarantined):
+        assert "Exchange" not in part._jdf.queryExecution().executedPlan().toString()
