@@ -33,12 +33,14 @@ def as_text_table(t: DataFrame) -> DataFrame:
     return t.withColumn("Purchase_Quarter", format_iso_date(F.col("Purchase_Quarter")))
 
 
-def write_curated_csv(t: DataFrame, path: str) -> None:
+def write_curated_csv(t: DataFrame, path: str, rows_per_file: int = 250_000) -> None:
     """Write the curated table as CSV with a header and no index, replacing earlier output.
 
-    The output is a folder of part files, one per partition, written in parallel.
+    The output is a folder of part files, written in parallel. Since one task reads a whole file
+    back, none holds more than ``rows_per_file`` rows.
     """
-    as_text_table(t).write.mode("overwrite").options(**CSV_OPTIONS).csv(path)
+    writer = as_text_table(t).write.mode("overwrite").options(**CSV_OPTIONS)
+    writer.option("maxRecordsPerFile", rows_per_file).csv(path)
 
 
 def read_curated_csv(spark: SparkSession, path: str) -> DataFrame:
