@@ -17,6 +17,10 @@ Every output of batch ``n`` is written under ``batch_id=n`` with overwrite, and
 reads only what batch ``n - 1`` committed. Structured Streaming re-runs an unfinished batch with
 the same id and the same files after a restart, so a replay rewrites exactly what it wrote
 before: nothing is lost or applied twice.
+
+A file that arrives alone is applied alone. Files that wait together, as after a stop, are applied
+together up to a number of bytes, so catching up takes a time that follows their size, not their
+number.
 """
 
 from __future__ import annotations
@@ -48,6 +52,8 @@ FEED_FILE_SCHEMA = StructType(
 LANDED_COLUMNS = ("file_name", "received_at", "record_no", *RAW_NAMES, "delivery_id")
 FILE_KEYS = ("delivery_id", "received_at")
 CHECK_COLUMNS = ("file_name", *FILE_KEYS, "records", "missing_columns", "extra_columns", "short_records", "duplicate_of")
+# Waiting files that one batch takes, as stored.
+BYTES_PER_BATCH = 1 << 30
 COUNT_KEYS = ("Quarter_Label", "Micro_Market")
 
 
@@ -195,14 +201,16 @@ class FeedProcessor:
         counts.write.mode("overwrite").parquet(_version(self.out.counts, batch_id))
 
 
-def deliveries(spark: SparkSession, drop_dir: str, files_per_batch: int = 1) -> DataFrame:
+def deliveries(spark: SparkSession, drop_dir: str, bytes_per_batch: int = BYTES_PER_BATCH) -> DataFrame:
     """The stream of delivered files in a drop folder, oldest first.
 
+    A batch takes the waiting files up to ``bytes_per_batch``, and at least one.
+
     Files may arrive with any date: by default Spark skips those a week older than the newest.
     """
     return (
         spark.readStream.schema(FEED_FILE_SCHEMA)
-        .option("maxFilesPerTrigger", files_per_batch)
+        .option("maxBytesPerTrigger", bytes_per_batch)
         .option("latestFirst", "false")
         .option("maxFileAge", "36500d")
         .parquet(drop_dir)
@@ -217,12 +225,12 @@ def start_feed_stream(
     checkpoint_location: str,
     keep_counts: bool = False,
     keep_curated: bool = False,
-    files_per_batch: int = 1,
+    bytes_per_batch: int = BYTES_PER_BATCH,
     available_now: bool = True,
 ) -> StreamingQuery:
     """Start the feed stream; with ``available_now`` it stops once every present file is applied."""
     processor = FeedProcessor(raw, FeedOutputs(output_dir), keep_curated, keep_counts)
-    writer = deliveries(spark, drop_dir, files_per_batch).writeStream.foreachBatch(processor).option(
+    writer = deliveries(spark, drop_dir, bytes_per_batch).writeStream.foreachBatch(processor).option(
         "checkpointLocation", checkpoint_location
     )
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")

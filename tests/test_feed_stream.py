@@ -78,3 +78,19 @@ def test_curated_table_and_checks_equal_their_batch_forms(spark, deliveries, tmp
     expected = feed_file_checks(files, keep=("delivery_id", "received_at"))
     got = stream.landed_file_checks(spark, folders[1]).select(*expected.columns)
     assert rows_of(map(tuple, got.collect())) == rows_of(map(tuple, expected.collect()))
+
+
+def test_waiting_files_are_applied_together(spark, deliveries, tmp_path):
+    files, names = deliveries
+    folders = [f"{tmp_path}/{name}" for name in ("drop", "out", "checkpoint")]
+    for age, name in enumerate(reversed(names)):
+        drop(files.where(F.col("file_name") == name), f"file-{age}", folders[0], age)
+    raw = read_raw_sales(spark, data_dir("sf0.001"))
+    stream.start_feed_stream(spark, folders[0], raw, *folders[1:]).awaitTermination()
+    assert [f for f in os.listdir(stream.FeedOutputs(folders[1]).checks) if f.startswith("batch_id=")] == ["batch_id=0"]
+    one_by_one = [folders[0], f"{tmp_path}/out-1", f"{tmp_path}/checkpoint-1"]
+    stream.start_feed_stream(spark, one_by_one[0], raw, *one_by_one[1:], bytes_per_batch=1).awaitTermination()
+    assert len([f for f in os.listdir(stream.FeedOutputs(one_by_one[1]).checks) if f.startswith("batch_id=")]) == len(names)
+    for read in (stream.landed_records, stream.landed_file_checks):
+        together, apart = (read(spark, out).collect() for out in (folders[1], one_by_one[1]))
+        assert rows_of(map(tuple, together)) == rows_of(map(tuple, apart))
