@@ -20,7 +20,8 @@ before: nothing is lost or applied twice.
 
 A file that arrives alone is applied alone. Files that wait together, as after a stop, are applied
 together up to a number of bytes, so catching up takes a time that follows their size, not their
-number.
+number. What each of them changes is stored too, so the curated table can be read as it was after every
+file.
 """
 
 from __future__ import annotations
@@ -28,7 +29,7 @@ from __future__ import annotations
 import os
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import LongType, StringType, StructField, StructType, TimestampType
@@ -243,6 +244,15 @@ def _latest_version(spark: SparkSession, path: str) -> DataFrame:
     return stored.where(F.col("batch_id") == last).drop("batch_id")
 
 
+def _arrival(spark: SparkSession, output_dir: str, file_name: str) -> tuple[int, Column]:
+    """The batch that took a file, and the file's arrival time and name as a struct."""
+    files = spark.read.parquet(FeedOutputs(output_dir).checks).where(F.col("file_name") == file_name)
+    found = files.select("batch_id", F.unix_micros("received_at")).first()
+    if found is None:
+        raise ValueError(f"{file_name} has not landed")
+    return found[0], F.struct(F.timestamp_micros(F.lit(found[1])).alias("received_at"), F.lit(file_name).alias("file_name"))
+
+
 def landed_records(spark: SparkSession, output_dir: str) -> DataFrame:
     """Every record landed so far, one row per (file_name, record_no)."""
     return spark.read.parquet(FeedOutputs(output_dir).records).select(*LANDED_COLUMNS)
@@ -258,6 +268,13 @@ def current_counts(spark: SparkSession, output_dir: str) -> DataFrame:
     return _latest_version(spark, FeedOutputs(output_dir).counts).select(*COUNT_KEYS, "Booking_Count", "Primary_Bookings")
 
 
-def current_curated(spark: SparkSession, output_dir: str) -> DataFrame:
-    """The curated table as of the last batch."""
-    return CurrentSales(spark, FeedOutputs(output_dir).state).curated()
+def current_curated(spark: SparkSession, output_dir: str, after: str | None = None) -> DataFrame:
+    """The curated table as of the last file, or as it was after the file named ``after``.
+
+    Files of the last two batches can be named.
+    """
+    sales = CurrentSales(spark, FeedOutputs(output_dir).state)
+    if after is None:
+        return sales.curated()
+    batch_id, arrival = _arrival(spark, output_dir, after)
+    return sales.curated(batch_id + 1, arrival)

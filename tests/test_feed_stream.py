@@ -1,5 +1,6 @@
 """The feed stream against the batch merge, with files that arrive late or incomplete."""
 
+import datetime
 import os
 import shutil
 import time
@@ -94,3 +95,37 @@ def test_waiting_files_are_applied_together(spark, deliveries, tmp_path):
     for read in (stream.landed_records, stream.landed_file_checks):
         together, apart = (read(spark, out).collect() for out in (folders[1], one_by_one[1]))
         assert rows_of(map(tuple, together)) == rows_of(map(tuple, apart))
+
+
+def corrections(spark, raw):
+    """Made-up files that correct the same sales again and again, in the order in which they land."""
+    ids = [r[0] for r in raw.where("Property_ID IS NOT NULL").select("Property_ID").distinct().orderBy("Property_ID").limit(2).collect()]
+    header = ",".join(raw.columns)
+
+    def content(*sales):
+        lines = [f"{i},{area},P,B,1500,3BHK,{price},Primary,NRI,{date},5,6,Launch,Online,yes,7,30,ok" for i, area, price, date in sales]
+        return "\n".join([header, *lines, ""])
+
+    files = [
+        ("f2", 2, content((ids[0], "Hebbal", "2 Cr", "2024-03-31"), ("new", "Hebbal", "3 Cr", "2024-03-31"))),
+        ("f1", 1, content((ids[0], "Late", "8 Cr", "2024-03-31"), (ids[1], "Late", "9 Cr", "2024-06-30"))),
+        ("f3", 3, content((ids[0], "Yelahanka", "", "2024-06-30"), ("new", "Hebbal", "4 Cr", "2024-06-30"), ("new", "Hebbal", "5 Cr", "2024-06-30"))),
+        ("f4", 4, content((ids[0], "Hebbal", "6 Cr", "2024-09-30"), (ids[1], "Hebbal", "7 Cr", "2024-06-30"))),
+    ]
+    rows = [(name, day, datetime.datetime(2024, 10, day), len(text), text) for name, day, text in files]
+    return spark.createDataFrame(rows, stream.FEED_FILE_SCHEMA), [name for name, *_ in files]
+
+
+def test_waiting_files_leave_a_curated_table_after_each(spark, tmp_path):
+    raw = read_raw_sales(spark, data_dir("sf0.001"))
+    files, names = corrections(spark, raw)
+    folders = [f"{tmp_path}/{name}" for name in ("drop", "out", "checkpoint")]
+    for part, chosen in (("first", names[:1]), ("rest", names[1:])):
+        drop(files.where(F.col("file_name").isin(chosen)), part, folders[0], 0)
+        stream.start_feed_stream(spark, folders[0], raw, *folders[1:], keep_curated=True).awaitTermination()
+    for count, name in enumerate(names, 1):
+        expected = feed.upsert_feed_into_curated(raw, files.where(F.col("file_name").isin(names[:count])))
+        got = stream.current_curated(spark, folders[1], after=name)
+        assert rows_of(map(tuple, got.collect())) == rows_of(map(tuple, expected.collect())), name
+    with pytest.raises(ValueError, match="has not landed"):
+        stream.current_curated(spark, folders[1], after="none")
