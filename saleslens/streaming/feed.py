@@ -10,8 +10,8 @@ order and every micro-batch goes through ``foreachBatch``:
 * **checks**: the header and record figures of every file are stored beside its records;
 * **sales**: the stored sales (raw export plus the newest record per Property_ID) are updated in
   buckets, last writer wins by arrival order. The curated table is read from them;
-* **quarterly counts**: bookings per (quarter, locality) are updated by the difference the
-  batch makes (rows replaced count -1, new rows +1), never by a full recount.
+* **quarterly counts**: bookings per (quarter, locality) are updated by the difference that each
+  file makes (rows replaced count -1, new rows +1), never by a full recount.
 
 Every output of batch ``n`` is written under ``batch_id=n`` with overwrite, and batch ``n``
 reads only what batch ``n - 1`` committed. Structured Streaming re-runs an unfinished batch with
@@ -20,14 +20,15 @@ before: nothing is lost or applied twice.
 
 A file that arrives alone is applied alone. Files that wait together, as after a stop, are applied
 together up to a number of bytes, so catching up takes a time that follows their size, not their
-number. What each of them changes is stored too, so the curated table can be read as it was after every
-file.
+number. What each of them changes is stored too, so the curated table and the counts can be read as
+they were after every file.
 """
 
 from __future__ import annotations
 
 import os
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -36,7 +37,7 @@ from pyspark.sql.types import LongType, StringType, StructField, StructType, Tim
 
 from saleslens.functions.calendar import parse_date, quarter_label
 from saleslens.functions.categories import booking_flag
-from saleslens.plans.current import CurrentSales
+from saleslens.plans.current import FILE, CurrentSales
 from saleslens.sources.buckets import hadoop_path
 from saleslens.sources.feed_csv import content_digest, feed_file_checks, read_feed_records
 from saleslens.sources.schema import RAW_NAMES
@@ -56,6 +57,7 @@ CHECK_COLUMNS = ("file_name", *FILE_KEYS, "records", "missing_columns", "extra_c
 # Waiting files that one batch takes, as stored.
 BYTES_PER_BATCH = 1 << 30
 COUNT_KEYS = ("Quarter_Label", "Micro_Market")
+COUNTS = ("Booking_Count", "Primary_Bookings")
 
 
 @dataclass(frozen=True)
@@ -84,6 +86,10 @@ class FeedOutputs:
     def counts(self) -> str:
         return os.path.join(self.root, "quarterly_counts")
 
+    @property
+    def count_changes(self) -> str:
+        return os.path.join(self.root, "quarterly_count_changes")
+
 
 def _version(path: str, batch_id: int) -> str:
     return os.path.join(path, f"batch_id={batch_id}")
@@ -94,27 +100,40 @@ def _exists(spark: SparkSession, path: str) -> bool:
     return fs.exists(found)
 
 
-def booking_cells(sales: DataFrame) -> DataFrame:
+def booking_cells(sales: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """(Quarter_Label, Micro_Market, Booking_Flag) of stored sales, computed as curation does.
 
     None of the three depends on a filled median, so counts never need the full curation.
     """
     sale_date = parse_date(F.col("Purchase_Quarter"))
     return sales.select(
+        *keep,
         quarter_label(F.quarter(sale_date), F.year(sale_date)).alias("Quarter_Label"),
         "Micro_Market",
         booking_flag(F.col("Transaction_Type")).alias("Booking_Flag"),
     )
 
 
-def count_bookings(rows: DataFrame, sign: int = 1) -> DataFrame:
-    cells = booking_cells(rows)
-    return cells.groupBy(*COUNT_KEYS).agg(
+def count_bookings(rows: DataFrame, sign: int = 1, per: tuple[str, ...] = ()) -> DataFrame:
+    return booking_cells(rows, per).groupBy(*per, *COUNT_KEYS).agg(
         (F.count(F.lit(1)) * F.lit(sign)).alias("Booking_Count"),
         (F.coalesce(F.sum("Booking_Flag").cast("long"), F.lit(0).cast("long")) * F.lit(sign)).alias("Primary_Bookings"),
     )
 
 
+def count_changes(changes: DataFrame) -> DataFrame:
+    """By how much each file (arrival time and name) changes the counts, given the rows it brought and replaced."""
+    brought = changes.where("is_new").withColumn("file", F.struct(*FILE))
+    replaced = changes.where("replaced_by IS NOT NULL").withColumn("file", F.col("replaced_by"))
+    return count_bookings(brought, 1, ("file",)).unionByName(count_bookings(replaced, -1, ("file",)))
+
+
+def add_counts(*parts: DataFrame) -> DataFrame:
+    """The sum of counts and changes. Groups without bookings disappear."""
+    every = reduce(DataFrame.unionByName, [part.select(*COUNT_KEYS, *COUNTS) for part in parts])
+    return every.groupBy(*COUNT_KEYS).agg(*[F.sum(c).alias(c) for c in COUNTS]).where("Booking_Count > 0")
+
+
 def _previous(spark: SparkSession, path: str, batch_id: int) -> DataFrame:
     """What the batch before wrote. Starting afresh without it would lose all earlier files."""
     last = _version(path, batch_id - 1)
@@ -161,10 +180,10 @@ class FeedProcessor:
         self.sales = self.sales or CurrentSales(spark, self.out.state)
         if batch_id == 0:
             self.sales.start(self.raw)
-        removed, added = self.sales.apply(records, batch_id + 1)
+        self.sales.apply(records, batch_id + 1)
         if self.keep_counts:
             base = _previous(spark, self.out.counts, batch_id) if batch_id else count_bookings(self.sales.sales.read(0))
-            self._update_counts(base, batch_id, removed, added)
+            self._update_counts(base, batch_id)
         self.sales.drop_replaced(batch_id + 1)
 
     def _landed_before(self, spark: SparkSession, batch_id: int) -> DataFrame | None:
@@ -191,14 +210,10 @@ class FeedProcessor:
         files = files.join(firsts, on="_digest").where(F.col("file_name") == F.col("_first")).drop("_first")
         return files if earlier is None else files.join(earlier, on="_digest", how="left_anti")
 
-    def _update_counts(self, base: DataFrame, batch_id: int, removed: DataFrame, added: DataFrame) -> None:
-        delta = count_bookings(added, 1).unionByName(count_bookings(removed, -1))
-        counts = (
-            base.unionByName(delta)
-            .groupBy(*COUNT_KEYS)
-            .agg(F.sum("Booking_Count").alias("Booking_Count"), F.sum("Primary_Bookings").alias("Primary_Bookings"))
-            .where(F.col("Booking_Count") > 0)
-        )
+    def _update_counts(self, base: DataFrame, batch_id: int) -> None:
+        changes = _version(self.out.count_changes, batch_id)
+        count_changes(self.sales.changes(batch_id + 1)).write.mode("overwrite").parquet(changes)
+        counts = add_counts(base, base.sparkSession.read.parquet(changes))
         counts.write.mode("overwrite").parquet(_version(self.out.counts, batch_id))
 
 
@@ -263,9 +278,15 @@ def landed_file_checks(spark: SparkSession, output_dir: str) -> DataFrame:
     return spark.read.parquet(FeedOutputs(output_dir).checks).select(*CHECK_COLUMNS)
 
 
-def current_counts(spark: SparkSession, output_dir: str) -> DataFrame:
-    """The latest quarterly booking counts per (quarter, locality)."""
-    return _latest_version(spark, FeedOutputs(output_dir).counts).select(*COUNT_KEYS, "Booking_Count", "Primary_Bookings")
+def current_counts(spark: SparkSession, output_dir: str, after: str | None = None) -> DataFrame:
+    """The latest quarterly booking counts per (quarter, locality), or those after the file named ``after``."""
+    out = FeedOutputs(output_dir)
+    if after is None:
+        return _latest_version(spark, out.counts).select(*COUNT_KEYS, *COUNTS)
+    batch_id, arrival = _arrival(spark, output_dir, after)
+    later = spark.read.parquet(_version(out.count_changes, batch_id)).where(F.col("file") > arrival)
+    undone = later.select(*COUNT_KEYS, *[(-F.col(c)).alias(c) for c in COUNTS])
+    return add_counts(spark.read.parquet(_version(out.counts, batch_id)), undone)
 
 
 def current_curated(spark: SparkSession, output_dir: str, after: str | None = None) -> DataFrame:

@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from saleslens.plans import feed, reports
+from saleslens.plans.curation import curate_standardized
 from saleslens.sources.feed_csv import drop_redeliveries, feed_file_checks
 from saleslens.sources.tables import read_feed_files, read_raw_sales
 from saleslens.streaming import feed as stream
@@ -129,3 +130,17 @@ def test_waiting_files_leave_a_curated_table_after_each(spark, tmp_path):
         assert rows_of(map(tuple, got.collect())) == rows_of(map(tuple, expected.collect())), name
     with pytest.raises(ValueError, match="has not landed"):
         stream.current_curated(spark, folders[1], after="none")
+
+
+def test_waiting_files_leave_counts_after_each(spark, tmp_path):
+    raw = read_raw_sales(spark, data_dir("sf0.001"))
+    files, names = corrections(spark, raw)
+    folders = [f"{tmp_path}/{name}" for name in ("drop", "out", "checkpoint")]
+    for part, chosen in (("first", names[:1]), ("rest", names[1:])):
+        drop(files.where(F.col("file_name").isin(chosen)), part, folders[0], 0)
+        stream.start_feed_stream(spark, folders[0], raw, *folders[1:], keep_counts=True).awaitTermination()
+    for count, name in enumerate(names, 1):
+        merged = feed.merged_raw_rows(raw, files.where(F.col("file_name").isin(names[:count])))
+        expected = reports.quarterly_market_bookings(curate_standardized(merged))
+        got = stream.current_counts(spark, folders[1], after=name).select(*expected.columns)
+        assert rows_of(map(tuple, got.collect())) == rows_of(map(tuple, expected.collect())), name
